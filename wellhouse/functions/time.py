@@ -46,7 +46,7 @@ def parse_iso_utc(col: Column | str) -> Column:
             * (F.substring(digits, 1, 2).cast("int") * 60 + F.coalesce(F.substring(digits, 3, 2).try_cast("int"), F.lit(0)))
         )
     )
-    utc = F.timestampadd("MINUTE", -minutes, local)
+    utc = F.timestamp_add("MINUTE", -minutes, local)
     return F.when(ok, utc)
 
 

@@ -21,24 +21,31 @@ def first_per_group(df: DataFrame, group: list[str], order: list[Column]) -> Dat
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "POSITION",
-                partitions: int | None = None) -> DataFrame:
-    """Number all rows 1, 2, ... along a total order without a one-task window.
+                sums: dict[str, Column] | None = None, partitions: int | None = None) -> DataFrame:
+    """Number all rows 1, 2, ... along a total order, with optional running
+    sums, without funnelling the rows through one task.
 
-    Rows are range-partitioned on the order, counted per partition, and each
-    partition's offset is the sum of the counts before it (a table with one
-    row per partition).  The order must be total for the numbering to be
-    deterministic.
+    Rows are range-partitioned on the order and numbered inside each
+    partition; each partition's offsets are the totals of the partitions
+    before it (a table with one row per partition).  The lineage is cut with
+    a reliable checkpoint so that the partition ids stay fixed.  The order
+    must be total for the result to be deterministic.
     """
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = (df.repartitionByRange(int(n), *order).sortWithinPartitions(*order)
-              .withColumn("_pid", F.spark_partition_id()))
-    ranged = ranged.checkpoint()
-    local = ranged.withColumn("_n", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_c").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_n")).cast("long"))
-            .drop("_pid", "_n", "_off"))
+    sums = sums or {}
+    n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    flags = {k: v.cast("long").alias(f"_v_{k}") for k, v in sums.items()}
+    ranged = (df.select("*", *flags.values()).repartitionByRange(n, *order)
+              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = ranged.select("*", F.count(F.lit(1)).over(inside).alias("_n"),
+                          *[F.sum(f"_v_{k}").over(inside).alias(f"_r_{k}") for k in sums])
+    totals = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"),
+                                        *[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+                            *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in sums])
+    out = local.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_n")).cast("long"))
+    for k in sums:
+        out = out.withColumn(k, (F.col(f"_o_{k}") + F.coalesce(F.col(f"_r_{k}"), F.lit(0))).cast("long"))
+    drop = ["_pid", "_n", "_off"] + [f"_{p}_{k}" for k in sums for p in ("v", "r", "o")]
+    return out.drop(*drop)
