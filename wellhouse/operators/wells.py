@@ -137,13 +137,14 @@ def enriched_before_conform(master: DataFrame, locations: DataFrame) -> DataFram
 
 
 def conform(df: DataFrame, schema: StructType = schemas.WELL_INFORMATION,
-            sources: dict[str, Column] | None = None) -> DataFrame:
-    """Columns in the declared order and type; missing ones are typed nulls."""
+            sources: dict[str, str] | None = None) -> DataFrame:
+    """Columns in the declared order and type; missing ones are typed nulls.
+    ``sources`` names the column feeding a target column of another name."""
     sources = sources or {}
     cols = []
     for f in schema.fields:
         if f.name in sources:
-            c = sources[f.name]
+            c = F.col(sources[f.name])
         elif f.name in df.columns:
             c = F.col(f.name)
         else:
@@ -152,7 +153,7 @@ def conform(df: DataFrame, schema: StructType = schemas.WELL_INFORMATION,
     return df.select(*cols)
 
 
-ENRICHED_SOURCES = {"PRIMARY_FLUID": F.col("PRIMARY_FLUID_NUM")}
+ENRICHED_SOURCES = {"PRIMARY_FLUID": "PRIMARY_FLUID_NUM"}
 
 
 def well_master_enriched(master: DataFrame, locations_src: DataFrame) -> DataFrame:
