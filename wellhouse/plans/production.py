@@ -41,9 +41,10 @@ def history_frame(inputs: Inputs, as_of=DEFAULT_AS_OF, areas=DEFAULT_AREAS, grai
 
 
 def load_history(store: TableStore, history: DataFrame) -> DataFrame:
-    """Drop and recreate the history table, then append the rows."""
-    store.create(HISTORY, with_month(store.spark.createDataFrame([], PRODUCTION_HISTORY)).schema, MONTH)
-    store.append(HISTORY, with_month(history), partition_by=MONTH)
+    """Drop the history table and load the rebuilt rows in one overwrite.
+    The rows are computed from the readings only, never from the table, so
+    no staging copy is needed."""
+    store.replace(HISTORY, with_month(history), partition_by=MONTH, cluster_by=["WELL_KEY"], staged=False)
     return read_history(store)
 
 

@@ -75,6 +75,18 @@ class _FileSystem:
                       if s.isFile() and s.getPath().getName().endswith(suffix))
 
 
+def clustered(df: DataFrame, partition_by: str | None, cluster_by: list[str] | None = None) -> DataFrame:
+    """Range-partition rows on the table's partition column (then the given
+    keys) before a partitioned write: each task writes a few contiguous
+    partitions instead of a file for every partition it happens to hold,
+    and a large partition is still split across tasks."""
+    if not partition_by:
+        return df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c) for c in [partition_by, *(cluster_by or [])]]
+    return df.repartitionByRange(n, *cols)
+
+
 class TableStore:
     """Parquet tables under ``root``; each table is the folder ``root/name``."""
 
@@ -127,14 +139,22 @@ class TableStore:
         """Create (or empty) a table with a declared schema."""
         self.truncate(name, schema, partition_by)
 
-    def replace(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Drop the table and recreate it from the frame."""
-        stage = self._stage(name, df)
-        writer = self.spark.read.parquet(stage).write.mode("overwrite")
+    def replace(self, name: str, df: DataFrame, partition_by: str | None = None,
+                cluster_by: list[str] | None = None, staged: bool = True) -> DataFrame:
+        """Drop the table and recreate it from the frame.
+
+        The frame is staged first so that a frame reading this very table
+        never overwrites its own input; ``staged=False`` skips that copy for
+        frames that do not read the table.
+        """
+        stage = self._stage(name, df) if staged else None
+        source = self.spark.read.parquet(stage) if staged else df
+        writer = clustered(source, partition_by, cluster_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
-        self._finish(stage)
+        if stage:
+            self._finish(stage)
         return self.read(name)
 
     def truncate(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
@@ -144,7 +164,8 @@ class TableStore:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
 
-    def append(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(self, name: str, df: DataFrame, partition_by: str | None = None,
+               cluster_by: list[str] | None = None) -> DataFrame:
         """Stage the batch, then append it; returns the staged batch.
 
         Plain appends are not repeatable; loads that must survive a restart
@@ -152,7 +173,7 @@ class TableStore:
         """
         stage = self._stage(name, df)
         batch = self.spark.read.parquet(stage)
-        writer = batch.write.mode("append")
+        writer = clustered(batch, partition_by, cluster_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
@@ -184,7 +205,7 @@ class TableStore:
             merged = changes
         # materialise before overwriting partitions of the table being read
         redo = self._stage(name + "__merge", merged)
-        (self.spark.read.parquet(redo).write.mode("overwrite")
+        (clustered(self.spark.read.parquet(redo), partition_by, keys).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
          .parquet(self.path(name)))
         self._finish(redo)
