@@ -19,8 +19,10 @@ HISTORY_KEYS = ["WELL_KEY", "DATE_TIME"]
 
 
 def with_month(df: DataFrame) -> DataFrame:
-    """Adds the partition column of the history table (calendar month)."""
-    return df.withColumn(MONTH, F.date_format("DATE_TIME", "yyyy-MM"))
+    """Adds the partition column of the history table: the calendar month
+    as the integer yyyymm (an integer, so reading the folder names back never
+    re-types it)."""
+    return df.withColumn(MONTH, (F.year("DATE_TIME") * 100 + F.month("DATE_TIME")).cast("int"))
 
 
 def read_history(store: TableStore, name: str = HISTORY) -> DataFrame:

@@ -69,6 +69,12 @@ class _FileSystem:
         p, fs = self._path(path)
         fs.setTimes(p, millis, -1)
 
+    def names(self, path: str) -> list[str]:
+        p, fs = self._path(path)
+        if not fs.exists(p):
+            return []
+        return [str(s.getPath().getName()) for s in fs.listStatus(p)]
+
     def files(self, path: str, suffix: str) -> list[str]:
         p, fs = self._path(path)
         return sorted(str(s.getPath().toString()) for s in fs.listStatus(p)
@@ -105,7 +111,13 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self.fs.exists(f"{self.path(name)}/_SUCCESS")
+        """A table exists once a write committed into its folder: a job
+        marker, a data file or a partition folder.  (Writes with dynamic
+        partition overwrite leave no marker at the table's root.)"""
+        path = self.path(name)
+        if self.fs.exists(f"{path}/_SUCCESS"):
+            return True
+        return any(not n.startswith(("_", ".")) or "=" in n for n in self.fs.names(path))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
