@@ -54,3 +54,16 @@ def test_replace_reading_its_own_table(spark):
     store.replace("t", spark.range(5).withColumnRenamed("id", "x"))
     store.replace("t", store.read("t").withColumn("x", F.col("x") * 10))
     assert sorted(r[0] for r in store.read("t").collect()) == [0, 10, 20, 30, 40]
+
+
+def test_half_finished_append_is_repaired_by_the_next_run(spark):
+    """A stopped increment whose rows were partly appended but never marked
+    committed ends, after the next run, as exactly one copy of its rows."""
+    store = TableStore.for_run(spark, "test")
+    store.upsert("h", _rows(spark, [("w1", dt.date(2021, 3, 1), 1.0)]), KEYS, "_M")
+    increment = _rows(spark, [("w1", dt.date(2021, 3, 2), 2.0), ("w1", dt.date(2021, 4, 1), 3.0)])
+    store._stage("h", increment)
+    increment.where("_M = 202103").write.mode("append").partitionBy("_M").parquet(store.path("h"))
+    store.append_new_keys("h", _rows(spark, [("w2", dt.date(2021, 5, 1), 4.0)]), KEYS, "_M")
+    assert _table(store) == [("w1", dt.date(2021, 3, 1), 1.0), ("w1", dt.date(2021, 3, 2), 2.0),
+                             ("w1", dt.date(2021, 4, 1), 3.0), ("w2", dt.date(2021, 5, 1), 4.0)]

@@ -162,14 +162,17 @@ def replay_daily_loads(readings: DataFrame, well_keys: DataFrame, first_run, las
 
 
 def prefix_match_counts(readings: DataFrame, wells: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """Per well: readings matched by its ENERTIA_CODE and distinct keys among them."""
+    """Per well: readings matched by its ENERTIA_CODE and distinct keys among
+    them, counted in two aggregation levels (per key, then per well) so that
+    no distinct-expansion of the readings is needed."""
     matched = match_by_prefix(readings.select("WELL_KEY"), wells, "ENERTIA_CODE", lengths)
-    counts = matched.groupBy("WELL_KEY").agg(
-        F.count(F.lit(1)).alias("MATCHED_ROWS"), F.count_distinct("READING_KEY").alias("MATCHED_KEYS"))
+    per_key = matched.groupBy("WELL_KEY", "READING_KEY").agg(F.count(F.lit(1)).alias("_n"))
+    counts = per_key.groupBy("WELL_KEY").agg(
+        F.sum("_n").alias("MATCHED_ROWS"), F.count(F.lit(1)).alias("MATCHED_KEYS"))
     return wells.select("WELL_KEY", "ENERTIA_CODE").join(counts, "WELL_KEY", "left").select(
         "WELL_KEY", "ENERTIA_CODE",
-        F.coalesce("MATCHED_ROWS", F.lit(0)).alias("MATCHED_ROWS"),
-        F.coalesce("MATCHED_KEYS", F.lit(0)).alias("MATCHED_KEYS"))
+        F.coalesce("MATCHED_ROWS", F.lit(0)).cast("long").alias("MATCHED_ROWS"),
+        F.coalesce("MATCHED_KEYS", F.lit(0)).cast("long").alias("MATCHED_KEYS"))
 
 
 def wells_without_production(master: DataFrame, readings: DataFrame, as_of, lengths: Sequence[int]) -> DataFrame:
@@ -196,15 +199,26 @@ def orphan_keys(readings: DataFrame, completions: DataFrame) -> DataFrame:
 READING_COLUMNS = ("WELL_KEY", "DATE_TIME", *MEASURES, "RECORDED_AT")
 
 
+def repeated_times(readings: DataFrame) -> DataFrame:
+    """Readings of (WELL_KEY, DATE_TIME) pairs that occur more than once.
+
+    Only the two key columns and a count are shuffled to find the pairs;
+    the full rows of the few repeated pairs are then picked out by a
+    semi-join, so the wide rows of the whole table never cross the network.
+    """
+    pairs = readings.groupBy("WELL_KEY", "DATE_TIME").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    return readings.join(pairs.select("WELL_KEY", "DATE_TIME"), ["WELL_KEY", "DATE_TIME"], "left_semi")
+
+
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Sets of identical rows (nulls equal) delivered at least twice."""
-    return (readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("COPIES"))
+    return (repeated_times(readings).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("COPIES"))
             .where(F.col("COPIES") > 1))
 
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
     """Readings of one completion and time that exist in several versions."""
-    distinct_rows = readings.select(*READING_COLUMNS).distinct()
+    distinct_rows = repeated_times(readings).select(*READING_COLUMNS).distinct()
     out = distinct_rows.groupBy("WELL_KEY", "DATE_TIME").agg(
         F.count(F.lit(1)).alias("VERSIONS"),
         F.min("RECORDED_AT").alias("FIRST_RECORDED_AT"), F.max("RECORDED_AT").alias("LAST_RECORDED_AT"),

@@ -76,16 +76,17 @@ def production_rollup_by_timestamp(spark: SparkSession, base_dir: str, as_of=DEF
 def incremental_load(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF, areas=DEFAULT_AREAS) -> DataFrame:
     """Append to ``store``'s history the settled days each well lacks.
 
-    Marks are read from the target, the increment is staged in full, and
-    the commit is an idempotent upsert, so a rerun or a restart after a stop
-    leaves the target as one clean run would.  Returns the appended rows.
+    Marks are read from the target and the increment is staged in full
+    before it is appended; a stopped commit is redone as an idempotent
+    upsert by the next run, so a rerun or a restart leaves the target as one
+    clean run would.  Returns the appended rows.
     """
     wells = basic_master(inputs, areas)
     store.recover(HISTORY, HISTORY_KEYS, MONTH)
     history = read_history(store) if store.exists(HISTORY) else spark_empty(store)
     increment = ops.incremental_rows(inputs.completion_production, wells, history, as_of,
                                      code_lengths(wells, "ENERTIA_CODE"))
-    staged = store.upsert(HISTORY, with_month(increment), HISTORY_KEYS, MONTH)
+    staged = store.append_new_keys(HISTORY, with_month(increment), HISTORY_KEYS, MONTH)
     return staged.drop(MONTH)
 
 

@@ -192,6 +192,23 @@ class TableStore:
         self.fs.touch(f"{stage}/{_COMMITTED}")
         return batch
 
+    def append_new_keys(self, name: str, df: DataFrame, keys: list[str], partition_by: str) -> DataFrame:
+        """Append rows whose keys the table does not hold yet (an increment).
+
+        The batch is staged, appended in one write, then marked committed.
+        If a run stops between staging and the mark, the next write redoes
+        the commit as an upsert of the staged rows, which also removes any
+        rows a half-finished append left behind, so the table ends as one
+        clean run would leave it.
+        """
+        self.recover(name, keys, partition_by)
+        stage = self._stage(name, df)
+        batch = self.spark.read.parquet(stage)
+        (clustered(batch, partition_by, keys).write.mode("append").partitionBy(partition_by)
+         .parquet(self.path(name)))
+        self.fs.touch(f"{stage}/{_COMMITTED}")
+        return batch
+
     def upsert(self, name: str, df: DataFrame, keys: list[str], partition_by: str,
                schema: StructType | None = None) -> DataFrame:
         """Insert or replace rows by key; only touched partitions are rewritten.
