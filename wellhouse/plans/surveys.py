@@ -60,7 +60,8 @@ def survey_headers(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> D
     configuration table."""
     rows = ops.headers(classified(Inputs(spark, base_dir)), as_of)
     store = TableStore.for_run(spark, "surveys")
-    return store.append(CONFIG_TABLE, rows)
+    store.append(CONFIG_TABLE, rows, staged=False)
+    return store.read(CONFIG_TABLE)
 
 
 def survey_coverage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -87,7 +88,7 @@ def import_surveys(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF) -> di
     try:
         heads = store.append(CONFIG_TABLE, ops.headers(graded, as_of))
         details = store.append(DETAILS_TABLE, ops.stations(graded))
-        report = store.replace("survey_coverage_report", ops.coverage(graded))
+        report = store.replace("survey_coverage_report", ops.coverage(graded), staged=False)
     finally:
         graded.unpersist()
     return {"headers": heads, "stations": details, "coverage": report, "responses": spark.read.parquet(store.path(RESPONSES_TABLE))}

@@ -40,7 +40,7 @@ def well_master_basic(spark: SparkSession, base_dir: str, areas=DEFAULT_AREAS) -
     master = basic_master(Inputs(spark, base_dir), areas)
     store = TableStore.for_run(spark, "wells")
     store.truncate(WELL_TABLE, master.schema)
-    store.append(WELL_TABLE, master)
+    store.append(WELL_TABLE, master, staged=False)
     return store.read(WELL_TABLE)
 
 
@@ -123,5 +123,5 @@ def bootstrap_sample_production(spark: SparkSession, base_dir: str, size: int =
         *schemas.MEASURES)
     store = TableStore.for_run(spark, "bootstrap")
     store.truncate("production_history", rows.schema)
-    store.append("production_history", rows)
+    store.append("production_history", rows, staged=False)
     return store.read("production_history")

@@ -177,20 +177,24 @@ class TableStore:
         writer.parquet(self.path(name))
 
     def append(self, name: str, df: DataFrame, partition_by: str | None = None,
-               cluster_by: list[str] | None = None) -> DataFrame:
-        """Stage the batch, then append it; returns the staged batch.
+               cluster_by: list[str] | None = None, staged: bool = True) -> DataFrame:
+        """Append a batch; returns the appended rows.
 
-        Plain appends are not repeatable; loads that must survive a restart
-        use ``upsert``, whose commit can be redone safely.
+        The batch is staged first so that a frame reading this table is
+        computed completely before the table changes; ``staged=False`` skips
+        that copy for frames that do not read the table.  Plain appends are
+        not repeatable; increments use ``append_new_keys``.
         """
-        stage = self._stage(name, df)
-        batch = self.spark.read.parquet(stage)
+        stage = self._stage(name, df) if staged else None
+        batch = self.spark.read.parquet(stage) if staged else df
         writer = clustered(batch, partition_by, cluster_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
-        self.fs.touch(f"{stage}/{_COMMITTED}")
-        return batch
+        if stage:
+            self.fs.touch(f"{stage}/{_COMMITTED}")
+            return batch
+        return self.read(name) if not partition_by else batch
 
     def append_new_keys(self, name: str, df: DataFrame, keys: list[str], partition_by: str) -> DataFrame:
         """Append rows whose keys the table does not hold yet (an increment).
