@@ -25,6 +25,6 @@ def typed_attributes(attrs: DataFrame, marker: str = "NA") -> DataFrame:
 
 def read_attribute_csv(spark: SparkSession, path: str, marker: str = "NA") -> DataFrame:
     """Read the headed attribute CSV as text columns (keys keep their zeros)."""
-    raw = spark.read.csv(path, header=True, schema=schemas.INPUTS["well_attributes"],
-                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    raw = spark.read.csv(path, header=True, schema=schemas.INPUTS["well_attributes"], nullValue=marker,
+                         emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
     return typed_attributes(raw, marker)
