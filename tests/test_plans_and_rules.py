@@ -175,3 +175,12 @@ def test_export_layout_cases(spark):
                        (7, "500000000001", "PRODUCTION", 2, "GAS", "1644.2 X M/D 111.1 MOS B/0.5000 61.3", None)]
     bad = {r["LINE_NO"]: r["REASON"] for r in ops.export_quarantine(lines).collect()}
     assert bad == {1: "orphan", 5: "layout"}
+
+
+def test_number_rows_per_group_splits_a_hot_group(spark):
+    rows = [("hot", i) for i in range(3000)] + [("cold", i) for i in range(5)] + [(None, 1), (None, 2)]
+    df = spark.createDataFrame(rows, "g string, i int").repartition(3)
+    out = number_rows(df, [F.col("i")], name="SEQ", group=["g"], partitions=6).collect()
+    assert len(out) == len(rows)
+    for r in out:
+        assert r["SEQ"] == (r["i"] + 1 if r["g"] in ("hot", "cold") else r["i"])

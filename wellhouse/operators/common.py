@@ -21,31 +21,39 @@ def first_per_group(df: DataFrame, group: list[str], order: list[Column]) -> Dat
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str = "POSITION",
-                sums: dict[str, Column] | None = None, partitions: int | None = None) -> DataFrame:
-    """Number all rows 1, 2, ... along a total order, with optional running
-    sums, without funnelling the rows through one task.
+                sums: dict[str, Column] | None = None, partitions: int | None = None,
+                group: list[str] | None = None) -> DataFrame:
+    """Number rows 1, 2, ... along a total order (restarting per ``group``),
+    with optional running sums, without funnelling a group through one task.
 
-    Rows are range-partitioned on the order and numbered inside each
-    partition; each partition's offsets are the totals of the partitions
-    before it (a table with one row per partition).  The lineage is cut with
-    a reliable checkpoint so that the partition ids stay fixed.  The order
-    must be total for the result to be deterministic.
+    Rows are range-partitioned on (group, order) and numbered inside each
+    partition; the offsets of a partition are the totals of the earlier
+    partitions of the same group (a small table with one row per partition
+    and group).  So a group holding a large share of the rows is split
+    across tasks like any other range.  The lineage is cut with a reliable
+    checkpoint so that partition ids stay fixed.  The order must be total
+    within a group for the result to be deterministic.
     """
-    sums = sums or {}
+    sums, group = sums or {}, list(group or [])
     n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    flags = {k: v.cast("long").alias(f"_v_{k}") for k, v in sums.items()}
-    ranged = (df.select("*", *flags.values()).repartitionByRange(n, *order)
+    flags = [v.cast("long").alias(f"_v_{k}") for k, v in sums.items()]
+    ranged = (df.select("*", *flags).repartitionByRange(n, *[F.col(g) for g in group], *order)
               .withColumn("_pid", F.spark_partition_id()).checkpoint())
-    inside = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inside = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", F.count(F.lit(1)).over(inside).alias("_n"),
                           *[F.sum(f"_v_{k}").over(inside).alias(f"_r_{k}") for k in sums])
-    totals = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"),
-                                        *[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
-                            *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in sums])
-    out = local.join(F.broadcast(offsets), "_pid").withColumn(name, (F.col("_off") + F.col("_n")).cast("long"))
+    totals = ranged.groupBy("_pid", *group).agg(F.count(F.lit(1)).alias("_c"),
+                                                *[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in sums])
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        F.col("_pid").alias("_opid"), *[F.col(g).alias(f"_og_{i}") for i, g in enumerate(group)],
+        F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"),
+        *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in sums])
+    cond = [F.col("_pid") == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(f"_og_{i}")) for i, g in enumerate(group)]
+    out = local.join(offsets if group else F.broadcast(offsets), cond).withColumn(
+        name, (F.col("_off") + F.col("_n")).cast("long"))
     for k in sums:
         out = out.withColumn(k, (F.col(f"_o_{k}") + F.coalesce(F.col(f"_r_{k}"), F.lit(0))).cast("long"))
-    drop = ["_pid", "_n", "_off"] + [f"_{p}_{k}" for k in sums for p in ("v", "r", "o")]
+    drop = ["_pid", "_opid", "_n", "_off"] + [f"_og_{i}" for i in range(len(group))]
+    drop += [f"_{p}_{k}" for k in sums for p in ("v", "r", "o")]
     return out.drop(*drop)

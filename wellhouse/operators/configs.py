@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from wellhouse.functions.text import is_numeric_text, whole_number
 from wellhouse.functions.time import iso_utc_text
-from wellhouse.operators.common import first_per_group
+from wellhouse.operators.common import first_per_group, number_rows
 from wellhouse.schemas import WELLBORE_CONFIG
 
 NAME_LIMIT = 20
@@ -72,9 +71,9 @@ def register(requests: DataFrame, registry: DataFrame, as_of) -> DataFrame:
     """Accepted submissions numbered per well after its highest existing id,
     in request_id order."""
     accepted = accepted_values(requests, as_of)
-    w = Window.partitionBy("WELL_KEY").orderBy("request_id")
-    numbered = accepted.join(current_ids(registry), "WELL_KEY", "left").withColumn(
-        "WB_CONFIG_ID", (F.coalesce(F.col("_BASE"), F.lit(0)) + F.row_number().over(w)).cast("decimal(18,0)"))
+    sequenced = number_rows(accepted, [F.col("request_id")], name="_SEQ", group=["WELL_KEY"])
+    numbered = sequenced.join(current_ids(registry), "WELL_KEY", "left").withColumn(
+        "WB_CONFIG_ID", (F.coalesce(F.col("_BASE"), F.lit(0)) + F.col("_SEQ")).cast("decimal(18,0)"))
     return numbered.select("request_id", *[f.name for f in WELLBORE_CONFIG.fields])
 
 
