@@ -184,3 +184,16 @@ def test_number_rows_per_group_splits_a_hot_group(spark):
     assert len(out) == len(rows)
     for r in out:
         assert r["SEQ"] == (r["i"] + 1 if r["g"] in ("hot", "cold") else r["i"])
+
+
+def test_no_query_plans_a_nested_loop_or_python_outside_the_fetch(spark):
+    from wellhouse.plans import surveys
+    base = str(data_root() / "sf0.001")
+    jobs = [production.production_history_rebuild, production.incremental_daily_catchup,
+            production.parent_well_prefix_match, production.wells_without_production,
+            surveys.survey_running_coverage, surveys.survey_classification, configs.current_wellbore_config,
+            configs.wellbore_config_registration, declines.forecast_export_ingest, wells.well_master_enriched]
+    for job in jobs:
+        plan = _plan(job(spark, base))
+        for bad in ("NestedLoopJoin", "CartesianProduct", "EvalPython", "InPandas"):
+            assert bad not in plan, (job.__name__, bad)

@@ -197,10 +197,8 @@ def coverage(classified: DataFrame) -> DataFrame:
 
 def running_coverage(classified: DataFrame) -> DataFrame:
     """Progress after each well in WELL_KEY order."""
-    numbered = number_rows(classified.select("WELL_KEY", "STATUS"), [F.col("WELL_KEY")],
-                           sums={"EMPTY": F.col("STATUS") != "usable"})
-    total = classified.agg(F.count(F.lit(1)).alias("_N"))
-    out = numbered.crossJoin(F.broadcast(total))
+    out = number_rows(classified.select("WELL_KEY", "STATUS"), [F.col("WELL_KEY")],
+                      sums={"EMPTY": F.col("STATUS") != "usable"}, total="_N")
     return out.select(
         "POSITION", "WELL_KEY", F.col("POSITION").alias("TOTAL"), "EMPTY",
         _ratio(F.col("EMPTY"), F.col("POSITION"), 2).cast("double").alias("RATIO"),

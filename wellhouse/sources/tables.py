@@ -123,6 +123,11 @@ class TableStore:
         reader = self.spark.read if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
+    def columns(self, name: str) -> StructType:
+        """The target's columns in their stored order and types, for putting
+        a frame in the target's layout (see ``operators.wells.conform``)."""
+        return self.read(name).schema
+
     def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
         if self.exists(name):
             return self.read(name).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
