@@ -166,3 +166,19 @@ def test_coverage_is_consistent(spark, scale):
         assert (r["POSITION"], r["TOTAL"], r["EMPTY"]) == (i, i, empty)
     heads = jobs.survey_headers(spark, base).count()
     assert heads == sum(r["STATUS"] == "usable" for r in cls)
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_survey_import_rerun_loads_nothing_new(spark, scale):
+    from wellhouse.plans.common import Inputs
+    from wellhouse.sources.tables import TableStore
+    store = TableStore.for_run(spark, "test")
+    inputs = Inputs(spark, str(data_root() / scale))
+    first = jobs.import_surveys(store, inputs)
+    n_stations, n_heads = first["stations"].count(), first["headers"].count()
+    second = jobs.import_surveys(store, inputs)
+    assert second["stations"].count() == 0 and second["headers"].count() == 0
+    assert store.read(jobs.DETAILS_TABLE).count() == n_stations
+    assert store.read(jobs.CONFIG_TABLE).count() == n_heads
+    report = store.read("survey_coverage_report").first()
+    assert report["TRIED"] >= 0 and (report["RATIO"] is None or 0 <= report["RATIO"] <= 1)
