@@ -10,7 +10,7 @@ from wellhouse.operators import production as ops
 from wellhouse.operators import wells as well_ops
 from wellhouse.plans.common import Inputs, code_lengths
 from wellhouse.plans.wells import basic_master
-from wellhouse.schemas import MEASURES, PRODUCTION_HISTORY
+from wellhouse.schemas import PRODUCTION_HISTORY
 from wellhouse.sources.tables import TableStore
 
 HISTORY = "production_history"
