@@ -197,3 +197,14 @@ def test_no_query_plans_a_nested_loop_or_python_outside_the_fetch(spark):
         plan = _plan(job(spark, base))
         for bad in ("NestedLoopJoin", "CartesianProduct", "EvalPython", "InPandas"):
             assert bad not in plan, (job.__name__, bad)
+
+
+def test_incremental_scan_starts_after_the_lowest_mark(spark):
+    from wellhouse.operators import production as ops
+    from wellhouse.plans.wells import basic_master
+    inputs = Inputs(spark, str(data_root() / "sf0.01"))
+    history = production.history_frame(inputs, "2024-07-01")
+    rows = ops.incremental_rows(inputs.completion_production, basic_master(inputs), history, "2024-12-31",
+                                [12, 15], lowest_mark="2024-06-29")
+    import re
+    assert re.search(r"FileScan parquet \[WELL_KEY#\d+,DATE_TIME#\d+,[^\n]*DATE_TIME#\d+ >= 2024-06-30", _plan(rows))

@@ -99,12 +99,20 @@ def high_water_marks(wells: DataFrame, history: DataFrame, as_of) -> DataFrame:
 
 
 def incremental_rows(readings: DataFrame, wells: DataFrame, history: DataFrame, as_of,
-                     lengths: Sequence[int]) -> DataFrame:
+                     lengths: Sequence[int], lowest_mark=None) -> DataFrame:
     """Days each well does not have yet: rows matched by the well's
-    ENERTIA_CODE, dated after its mark and settled on ``as_of``."""
+    ENERTIA_CODE, dated after its mark and settled on ``as_of``.
+
+    ``lowest_mark`` (the smallest mark of the wells to load, as a constant)
+    lets the scan skip everything on or before it; each well's own mark is
+    still applied after the join.
+    """
     marks = high_water_marks(wells, history, as_of).where(~F.col("SKIP"))
     todo = wells.select("WELL_KEY", "ENERTIA_CODE").join(marks, "WELL_KEY")
-    matched = match_by_prefix(settled_rows(readings, as_of), todo, "ENERTIA_CODE", lengths,
+    rows = settled_rows(readings, as_of)
+    if lowest_mark is not None:
+        rows = rows.where(F.col("DATE_TIME") >= F.date_add(_date(lowest_mark), 1).cast("timestamp_ntz"))
+    matched = match_by_prefix(rows, todo, "ENERTIA_CODE", lengths,
                               ("WELL_KEY", "ENERTIA_CODE", "MARK"))
     fresh = matched.where(F.to_date("DATE_TIME") > F.col("MARK"))
     out = daily_rollup(fresh, keys=("WELL_KEY", "ENERTIA_CODE"))

@@ -84,8 +84,11 @@ def incremental_load(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF, are
     wells = basic_master(inputs, areas)
     store.recover(HISTORY, HISTORY_KEYS, MONTH)
     history = read_history(store) if store.exists(HISTORY) else spark_empty(store)
+    # the lowest mark is one scalar; as a constant it prunes the scan
+    lowest = (ops.high_water_marks(wells, history, as_of).where(~F.col("SKIP"))
+              .agg(F.min("MARK")).first()[0])
     increment = ops.incremental_rows(inputs.completion_production, wells, history, as_of,
-                                     code_lengths(wells, "ENERTIA_CODE"))
+                                     code_lengths(wells, "ENERTIA_CODE"), lowest_mark=lowest)
     staged = store.append_new_keys(HISTORY, with_month(increment), HISTORY_KEYS, MONTH)
     return staged.drop(MONTH)
 
