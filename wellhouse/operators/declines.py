@@ -166,3 +166,21 @@ def export_quarantine(lines: DataFrame) -> DataFrame:
               | ((F.col("KIND") == "entry") & (F.col("API").isNull() | F.col("SECTION").isNull())))
     reason = F.when(F.col("KIND") == "layout", F.lit("layout")).when(orphan, F.lit("orphan"))
     return lines.select("FILE_NAME", "LINE_NO", "LINE", reason.alias("REASON")).where(F.col("REASON").isNotNull())
+
+
+def forecast_vs_actual(imported: DataFrame, history: DataFrame) -> DataFrame:
+    """Per well and scenario: the forecast's start month and initial gas rate
+    (RATE_START of its first GAS line by SEQUENCE) beside the well's actual
+    average daily gas over the reported days of that month, and their ratio.
+    Monthly actuals are aggregated before the join, so the join is between
+    two tables of one row per well and month or scenario."""
+    per_line = typed_expressions(imported).withColumn("SCENARIO", F.upper(F.rtrim("QUALIFIER")))
+    first_gas = F.when(F.col("KEYWORD") == "GAS", F.struct(
+        F.col("SEQUENCE").isNull().alias("n"), "SEQUENCE", "EXPRESSION", "RATE_START"))
+    forecasts = per_line.groupBy("WELL_KEY", "SCENARIO").agg(
+        F.min("START_MONTH").alias("START_MONTH"), F.min(first_gas)["RATE_START"].alias("FORECAST_RATE"))
+    monthly = history.groupBy("WELL_KEY", F.trunc("DATE_TIME", "month").alias("START_MONTH")).agg(
+        F.avg("GAS_PRODUCTION_VOLUME").alias("ACTUAL_RATE"))
+    out = forecasts.join(monthly, ["WELL_KEY", "START_MONTH"], "left")
+    return out.select("WELL_KEY", "SCENARIO", "START_MONTH", "FORECAST_RATE", "ACTUAL_RATE",
+                      F.try_divide(F.col("ACTUAL_RATE"), F.col("FORECAST_RATE")).alias("ACTUAL_TO_FORECAST"))

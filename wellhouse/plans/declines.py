@@ -3,6 +3,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wellhouse import DEFAULT_AS_OF
 from wellhouse.operators import declines as ops
 from wellhouse.plans.common import Inputs
 from wellhouse.sources.tables import TableStore
@@ -56,3 +57,12 @@ def forecast_export_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_export_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines of the forecast export files that fit no layout."""
     return ops.export_quarantine(ops.export_lines(Inputs(spark, base_dir).forecast_exports))
+
+
+def forecast_vs_actual_gas(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each imported forecast's initial gas rate against the well's actual
+    average daily gas in the forecast's start month."""
+    from wellhouse.plans.production import history_frame
+    i = Inputs(spark, base_dir)
+    imported = ops.decline_analyses(i.econ_properties, i.decline_lines)
+    return ops.forecast_vs_actual(imported, history_frame(i, as_of))
