@@ -119,23 +119,37 @@ def incremental_rows(readings: DataFrame, wells: DataFrame, history: DataFrame,
     return out.select("WELL_KEY", "DATE_TIME", "ENERTIA_CODE", *MEASURES)
 
 
-def late_merge_changes(readings: DataFrame, well_keys: DataFrame, target: DataFrame, since, as_of,
-                       lengths: Sequence[int]) -> DataFrame:
-    """Well-days to upsert: every day of the full rollup missing from the
-    target ('insert') or holding a reading recorded on or after ``since``
-    ('update'), with the full rollup's values."""
-    matched = match_by_prefix(settled_rows(readings, as_of), well_keys, "WELL_KEY", lengths)
-    flagged = matched.withColumn("_NEW", (F.col("RECORDED_AT") >= _date(since).cast("timestamp_ntz")).cast("int"))
-    t = F.to_date("DATE_TIME").alias("DATE_TIME")
-    aggs = ([F.sum(v).alias(v) for v in VOLUMES] + [F.max(p).alias(p) for p in PRESSURES]
-            + [F.max("_NEW").alias("_NEW")])
-    full = flagged.groupBy("WELL_KEY", t).agg(*aggs)
+def affected_days(readings: DataFrame, well_keys: DataFrame, target: DataFrame, since, as_of,
+                  lengths: Sequence[int]) -> DataFrame:
+    """Well-days of the settled readings that the target lacks ('insert') or
+    that hold a reading recorded on or after ``since`` ('update').
+
+    Reads only the key, day and recording-time columns and aggregates them
+    to one row per well-day, so this pass stays narrow however wide the
+    readings are."""
+    narrow = settled_rows(readings, as_of).select("WELL_KEY", "DATE_TIME", "RECORDED_AT")
+    matched = match_by_prefix(narrow, well_keys, "WELL_KEY", lengths)
+    fresh = (F.col("RECORDED_AT") >= _date(since).cast("timestamp_ntz")).cast("int")
+    days = matched.groupBy("WELL_KEY", F.to_date("DATE_TIME").alias("DATE_TIME")).agg(F.max(fresh).alias("_NEW"))
     present = target.select("WELL_KEY", F.to_date("DATE_TIME").alias("DATE_TIME"), F.lit(1).alias("_HAVE"))
-    joined = full.join(present, ["WELL_KEY", "DATE_TIME"], "left")
     action = F.when(F.col("_HAVE").isNull(), F.lit("insert")).when(F.col("_NEW") == 1, F.lit("update"))
-    return joined.select("WELL_KEY", "DATE_TIME", action.alias("ACTION"), *[
-        (F.coalesce(F.col(m), F.lit(0.0)) if m in PRESSURES else F.col(m)).alias(m) for m in MEASURES
-    ]).where(F.col("ACTION").isNotNull())
+    return (days.join(present, ["WELL_KEY", "DATE_TIME"], "left").select("WELL_KEY", "DATE_TIME", action.alias("ACTION"))
+            .where(F.col("ACTION").isNotNull()))
+
+
+def late_merge_changes(readings: DataFrame, well_keys: DataFrame, affected: DataFrame, as_of,
+                       lengths: Sequence[int], first_day=None) -> DataFrame:
+    """Full values of the affected well-days (see ``affected_days``), rolled
+    up like the rebuild.  ``first_day`` (the earliest affected day, as a
+    constant) keeps the wide scan to the recent part of the readings."""
+    rows = settled_rows(readings, as_of)
+    if first_day is not None:
+        rows = rows.where(F.col("DATE_TIME") >= _date(first_day).cast("timestamp_ntz"))
+    matched = match_by_prefix(rows, well_keys, "WELL_KEY", lengths)
+    keyed = matched.withColumn("_D", F.to_date("DATE_TIME")).join(
+        affected.withColumnRenamed("DATE_TIME", "_D"), ["WELL_KEY", "_D"], "left_semi")
+    rolled = daily_rollup(keyed)
+    return rolled.join(affected, ["WELL_KEY", "DATE_TIME"]).select("WELL_KEY", "DATE_TIME", "ACTION", *MEASURES)
 
 
 def replay_daily_loads(readings: DataFrame, well_keys: DataFrame, first_run, last_run,

@@ -102,10 +102,14 @@ def merge_late_readings(store: TableStore, inputs: Inputs, since, as_of=DEFAULT_
     """Upsert into ``store``'s history the well-days that are new or hold
     readings recorded since ``since``; returns the upserted rows with ACTION."""
     parents = in_scope_parents(inputs, areas)
+    lengths = code_lengths(parents, "WELL_KEY")
     store.recover(HISTORY, HISTORY_KEYS, MONTH)
     target = read_history(store)
-    changes = ops.late_merge_changes(inputs.completion_production, parents, target, since, as_of,
-                                     code_lengths(parents, "WELL_KEY"))
+    affected = ops.affected_days(inputs.completion_production, parents, target, since, as_of, lengths)
+    affected = store.replace("_late_merge_days", affected)
+    # the earliest affected day is one scalar; as a constant it prunes the wide scan
+    first_day = affected.agg(F.min("DATE_TIME")).first()[0]
+    changes = ops.late_merge_changes(inputs.completion_production, parents, affected, as_of, lengths, first_day)
     staged = store.upsert(HISTORY, with_month(changes), HISTORY_KEYS, MONTH, schema=None)
     return staged.drop(MONTH)
 
