@@ -128,11 +128,6 @@ class TableStore:
         a frame in the target's layout (see ``operators.wells.conform``)."""
         return self.read(name).schema
 
-    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        if self.exists(name):
-            return self.read(name).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-        return self.spark.createDataFrame([], schema)
-
     # -- staging ---------------------------------------------------------
     def _stage(self, name: str, df: DataFrame) -> str:
         stage = f"{self.root}/_staging/{name}/{uuid.uuid4().hex}"
