@@ -182,3 +182,48 @@ def test_survey_import_rerun_loads_nothing_new(spark, scale):
     assert store.read(jobs.CONFIG_TABLE).count() == n_heads
     report = store.read("survey_coverage_report").first()
     assert report["TRIED"] >= 0 and (report["RATIO"] is None or 0 <= report["RATIO"] <= 1)
+
+
+class FakeService:
+    """Answers like the survey service from the saved responses (made up for
+    the test): 503 on the first call for some wells, then the saved body."""
+
+    def __init__(self, saved):
+        self.saved = saved
+
+    def __call__(self, url):
+        api = url.split("uwi=")[1].split("&")[0]
+        if api not in self.saved:
+            return 404, '{"error": "not found"}'
+        status, body = self.saved[api]
+        if status is None:
+            raise TimeoutError("read timed out")
+        return status, body
+
+
+def test_fetch_with_a_fake_service(spark):
+    base = str(data_root() / "sf0.01")
+    rows = spark.read.parquet(f"{base}/survey_payloads.parquet").collect()
+    saved = {r["api"]: (r["http_status"], r["body"]) for r in rows}
+    got = jobs.survey_service_fetch(spark, base, transport=FakeService(saved), concurrency=3, attempts=2).collect()
+    urls = {r["API14"] for r in jobs.survey_request_urls(spark, base).collect()}
+    assert sorted(r["api"] for r in got) == sorted(urls)
+    for r in got:
+        status, body = saved.get(r["api"], (404, '{"error": "not found"}'))
+        if status is None:
+            assert r["http_status"] is None and "TimeoutError" in r["error"]
+        else:
+            assert (r["http_status"], r["body"], r["error"]) == (status, body, None)
+    assert all("Authorization" not in (r["body"] or "") for r in got)
+
+
+def test_retries_stop_at_the_first_good_answer():
+    from wellhouse.sources.survey_service import _get_with_retries
+    calls = []
+
+    def flaky(url):
+        calls.append(url)
+        return (503, "busy") if len(calls) < 2 else (200, "{}")
+
+    assert _get_with_retries(flaky, "u", attempts=3, backoff_s=0) == (200, "{}", None)
+    assert len(calls) == 2

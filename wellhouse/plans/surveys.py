@@ -42,11 +42,12 @@ def survey_request_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.request_urls(survey_wells(Inputs(spark, base_dir)))
 
 
-def survey_service_fetch(spark: SparkSession, base_dir: str, transport=None, concurrency: int = 8) -> DataFrame:
+def survey_service_fetch(spark: SparkSession, base_dir: str, transport=None, concurrency: int = 8,
+                         attempts: int = 3) -> DataFrame:
     """Fetch each survey well's stations from the service and save the raw
     responses (status, body, fetch time, transport error)."""
     requests = ops.request_urls(survey_wells(Inputs(spark, base_dir)))
-    responses = fetch_surveys(requests, transport, concurrency)
+    responses = fetch_surveys(requests, transport, concurrency, attempts)
     return TableStore.for_run(spark, "surveys").replace(RESPONSES_TABLE, responses)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import datetime as _dt
 import os
+import time
 import urllib.error
 import urllib.request
 from typing import Callable, Iterator
@@ -44,20 +45,35 @@ def http_transport(user_env: str = "SURVEY_SERVICE_USER", secret_env: str = "SUR
     return get
 
 
-def fetch_surveys(requests: DataFrame, transport: Transport | None = None, concurrency: int = 8) -> DataFrame:
-    """Responses for rows of (API14, REQUEST_URL): one request each; a
-    transport failure gives a null status and the error text."""
+def _get_with_retries(transport: Transport, url: str, attempts: int, backoff_s: float):
+    """Try a request up to ``attempts`` times while the transport fails or
+    the service answers 5xx; the last answer or error is returned."""
+    status, body, error = None, None, None
+    for attempt in range(max(1, attempts)):
+        status, body, error = None, None, None
+        try:
+            status, body = transport(url)
+        except Exception as exc:  # the failure is reported as data
+            error = f"{type(exc).__name__}: {exc}"
+        if error is None and (status is None or status < 500):
+            break
+        if attempt + 1 < attempts:
+            time.sleep(backoff_s * (2 ** attempt))
+    return status, body, error
+
+
+def fetch_surveys(requests: DataFrame, transport: Transport | None = None, concurrency: int = 8,
+                  attempts: int = 3, backoff_s: float = 0.5) -> DataFrame:
+    """Responses for rows of (API14, REQUEST_URL): one request each (retried
+    on transport errors and 5xx answers); a failure gives a null status and
+    the error text.  ``concurrency`` partitions bound the parallel requests."""
     transport = transport or http_transport()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             out = []
             for api, url in zip(pdf["API14"], pdf["REQUEST_URL"]):
-                status, body, error = None, None, None
-                try:
-                    status, body = transport(url)
-                except Exception as exc:  # the failure is reported as data
-                    error = f"{type(exc).__name__}: {exc}"
+                status, body, error = _get_with_retries(transport, url, attempts, backoff_s)
                 out.append((api, status, body, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), error))
             yield pd.DataFrame(out, columns=["api", "http_status", "body", "fetched_at", "error"]).astype(
                 {"http_status": "Int32"})
