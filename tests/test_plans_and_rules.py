@@ -207,4 +207,10 @@ def test_incremental_scan_starts_after_the_lowest_mark(spark):
     rows = ops.incremental_rows(inputs.completion_production, basic_master(inputs), history, "2024-12-31",
                                 [12, 15], lowest_mark="2024-06-29")
     import re
-    assert re.search(r"FileScan parquet \[WELL_KEY#\d+,DATE_TIME#\d+,[^\n]*DATE_TIME#\d+ >= 2024-06-30", _plan(rows))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        physical = rows._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in physical.split("\n") if "FileScan" in line and "completion_production" in line]
+    assert any(re.search(r"DATE_TIME#\d+ >= 2024-06-30", line) for line in scans), scans
