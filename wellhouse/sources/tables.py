@@ -1,14 +1,17 @@
 """Target tables stored as Parquet folders under one warehouse root.
 
-Writes are staged: a frame is first written completely to a private staging
-folder and only then copied into the table.  This keeps a job that reads its
-own target from overwriting what it is reading, and it means a failed job
-never leaves half a batch in the table.  An append or upsert whose staging
-is complete but whose commit did not finish is committed again, idempotently,
-by the next write to that table (``recover``).
+Writes of frames that read their own target are staged: the frame is first
+written completely to a private staging folder and only then copied into
+the table, so a job never overwrites what it is reading and a failed job
+never leaves half a batch behind.  Keyed writes (``append_new_keys``,
+``upsert``) whose staging is complete but whose commit did not finish are
+committed again, idempotently, by the next keyed write to that table
+(``recover``).  Frames that do not read their target may skip the staging
+copy (``staged=False``); Spark's own commit protocol then guards the write.
 
 Tables may be partitioned by a derived column (production history uses the
 calendar month) so that upserts rewrite only the partitions they touch.
+Only staging folders made by the same run are removed; nothing else is.
 """
 from __future__ import annotations
 
