@@ -53,3 +53,18 @@ def test_attribute_csv_matches_typed_parquet(spark, tmp_path):
     got = sorted(map(tuple, read_attribute_csv(spark, path).collect()), key=str)
     want = sorted(map(tuple, wells.attribute_file_typed(spark, base).collect()), key=str)
     assert got == want
+
+
+def test_forecast_files_read_like_the_export_table(spark, tmp_path):
+    from wellhouse.operators import declines as ops
+    from wellhouse.sources.exports import read_forecast_files
+    files = read_input(spark, str(data_root() / "sf0.01"), "forecast_exports").collect()
+    for r in files:
+        (tmp_path / r["file_name"]).write_bytes(r["content"].encode("utf-8"))
+    read = read_forecast_files(spark, str(tmp_path))
+    got = sorted((r["file_name"], r["content"]) for r in read.collect())
+    assert got == sorted((r["file_name"], r["content"]) for r in files)
+    a = sorted(map(tuple, ops.export_entries(ops.export_lines(read)).collect()))
+    b = sorted(map(tuple, ops.export_entries(ops.export_lines(
+        read_input(spark, str(data_root() / "sf0.01"), "forecast_exports"))).collect()))
+    assert a == b
