@@ -97,7 +97,8 @@ def current_config(assembled: DataFrame) -> DataFrame:
     last).  An aggregate, so a well with many rows is no straggler."""
     prio = F.create_map(*[x for k, v in SOURCE_PRIORITY.items() for x in (F.lit(k), F.lit(v))])
     order = [F.col("WB_CONFIG_ID").isNull(), -F.col("WB_CONFIG_ID"),
-             F.col("DATE_TIME").isNull(), -F.unix_micros(F.col("DATE_TIME").cast("timestamp")),
+             F.col("DATE_TIME").isNull(),
+             -F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("DATE_TIME")),
              F.try_element_at(prio, F.col("SOURCE")), F.col("CONFIG_NAME").isNull(), F.col("CONFIG_NAME"),
              F.col("FLOW_PATH").isNull(), F.col("FLOW_PATH")]
     best = first_per_group(assembled, ["WELL_KEY"], order)
