@@ -214,3 +214,12 @@ def test_incremental_scan_starts_after_the_lowest_mark(spark):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     scans = [line for line in physical.split("\n") if "FileScan" in line and "completion_production" in line]
     assert any(re.search(r"DATE_TIME#\d+ >= 2024-06-30", line) for line in scans), scans
+
+
+def test_iso_text_takes_the_earlier_offset_around_daylight_saving(spark):
+    from wellhouse.functions.time import iso_utc_text
+    local = ["2024-03-10 02:30:00", "2024-11-03 01:30:00", "2020-11-10 00:00:00", "2024-07-01 12:00:00"]
+    df = spark.createDataFrame([(t,) for t in local], "t string").select(F.col("t").cast("timestamp_ntz").alias("t"))
+    got = [r[0] for r in df.select(iso_utc_text("t", "America/Anchorage")).collect()]
+    assert got == ["2024-03-10T11:30:00.000Z", "2024-11-03T09:30:00.000Z",
+                   "2020-11-10T09:00:00.000Z", "2024-07-01T20:00:00.000Z"]
