@@ -246,3 +246,26 @@ def test_prefix_match_mixed_lengths(spark):
     got = {r["WELL_KEY"]: (r["MATCHED_ROWS"], r["MATCHED_KEYS"])
            for r in ops.prefix_match_counts(readings, wells, code_lengths(wells, "ENERTIA_CODE")).collect()}
     assert got == {"W1": (3, 2), "W2": (2, 1), "W3": (0, 0), "W4": (0, 0), "W5": (3, 2)}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_timestamp_rollup_equals_daily_on_midnight_days(spark, scale):
+    base = str(data_root() / scale)
+    by_time = jobs.production_rollup_by_timestamp(spark, base)
+    midnight_only = by_time.groupBy("WELL_KEY", F.to_date("DATE_TIME").alias("D")).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.hour("DATE_TIME") + F.minute("DATE_TIME") + F.second("DATE_TIME")).alias("t"))
+    keep = midnight_only.where("n = 1 AND t = 0").select("WELL_KEY", F.col("D").alias("DATE_TIME"))
+    left = _as_map(by_time.withColumn("DATE_TIME", F.to_date("DATE_TIME")).join(keep, ["WELL_KEY", "DATE_TIME"]).collect())
+    right = _as_map(jobs.production_history_rebuild(spark, base).join(keep, ["WELL_KEY", "DATE_TIME"]).collect())
+    assert set(left) == set(right) and len(left) > 0
+    assert all(_same(left[k], right[k]) for k in left)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_wells_without_production_are_absent_from_the_rebuild(spark, scale):
+    base = str(data_root() / scale)
+    from wellhouse.plans.wells import basic_master
+    master = {r["WELL_KEY"] for r in basic_master(Inputs(spark, base)).collect()}
+    rebuilt = {r[0] for r in jobs.production_history_rebuild(spark, base).select("WELL_KEY").distinct().collect()}
+    without = {r["WELL_KEY"] for r in jobs.wells_without_production(spark, base).collect()}
+    assert without == master - rebuilt
