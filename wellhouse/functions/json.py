@@ -48,6 +48,15 @@ def is_json_scalar(text: Column, bare_names: bool = False) -> Column:
     return F.coalesce((F.size(values) == 1) & ~first.isin("{", "["), F.lit(False))
 
 
+def object_members(text: Column, names: list[str], bare_names: bool = False) -> tuple[Column, Column]:
+    """One parse giving (whether the whole text is one JSON object, the
+    struct of the named top-level members as raw JSON text)."""
+    schema = "array<struct<" + ",".join(f"`{n}`:string" for n in names) + ">>"
+    arr = _wrapped(text, schema, bare_names)
+    ok = F.coalesce((F.size(arr) == 1) & arr[0].isNotNull(), F.lit(False))
+    return ok, arr[0]
+
+
 def member_text(text: Column, names: list[str], bare_names: bool = False) -> Column:
     """Struct of the named top-level members, each as raw JSON text
     (strings unquoted); absent members are null."""

@@ -23,8 +23,7 @@ def parse_body(body: Column, bare_names: bool) -> Column:
     """Struct of a response body: PARSED (the whole text is one object),
     metadata fields as text, ITEMS (raw elements, null unless an array) and
     ELEMENTS (each item read by field name)."""
-    ok = js.is_json_object(body, bare_names)
-    members = js.member_text(body, ["metadata", "elements"], bare_names)
+    ok, members = js.object_members(body, ["metadata", "elements"], bare_names)
     meta = js.read_struct(members["metadata"], METADATA_SCHEMA)
     items = js.array_items_text(members["elements"])
     elements = F.transform(items, lambda e: js.read_struct(e, STATION_SCHEMA))
