@@ -57,6 +57,15 @@ def object_members(text: Column, names: list[str], bare_names: bool = False) ->
     return ok, arr[0]
 
 
+def value_kind(text: Column, bare_names: bool = False) -> Column:
+    """'document' when the whole text is one JSON object or array, 'scalar'
+    when it is one string, number, boolean or null, else null; one parse."""
+    values = _wrapped(text, "array<string>", bare_names)
+    single = F.coalesce(F.size(values) == 1, F.lit(False))
+    first = F.ltrim(text).substr(1, 1)
+    return F.when(single & first.isin("{", "["), F.lit("document")).when(single, F.lit("scalar"))
+
+
 def member_text(text: Column, names: list[str], bare_names: bool = False) -> Column:
     """Struct of the named top-level members, each as raw JSON text
     (strings unquoted); absent members are null."""

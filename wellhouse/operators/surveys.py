@@ -53,9 +53,10 @@ def lenient_parse(payloads: DataFrame) -> DataFrame:
 def quarantine(payloads: DataFrame) -> DataFrame:
     """Responses whose body is missing, a bare scalar, or not JSON."""
     body = F.col("body")
+    kind = js.value_kind(body, True)
     reason = (F.when(body.isNull(), F.lit("null"))
-              .when(js.is_json_document(body, True), F.lit(None))
-              .when(js.is_json_scalar(body, True), F.lit("not_document"))
+              .when(kind == "document", F.lit(None))
+              .when(kind == "scalar", F.lit("not_document"))
               .otherwise(F.lit("malformed")))
     return payloads.select(
         F.col("api").alias("API"), F.col("fetched_at").alias("FETCHED_AT"),
