@@ -28,26 +28,6 @@ def _wrapped(text: Column, schema: str, bare_names: bool) -> Column:
     return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, options(bare_names))
 
 
-def is_json_object(text: Column, bare_names: bool = False) -> Column:
-    """True when the whole text is one JSON object (nothing before or after)."""
-    arr = _wrapped(text, "array<struct<_v:string>>", bare_names)
-    return F.coalesce((F.size(arr) == 1) & arr[0].isNotNull(), F.lit(False))
-
-
-def is_json_document(text: Column, bare_names: bool = False) -> Column:
-    """True when the whole text is one JSON object or array."""
-    values = _wrapped(text, "array<string>", bare_names)
-    first = F.ltrim(text).substr(1, 1)
-    return F.coalesce((F.size(values) == 1) & first.isin("{", "["), F.lit(False))
-
-
-def is_json_scalar(text: Column, bare_names: bool = False) -> Column:
-    """True when the whole text is a single JSON string, number, boolean or null."""
-    values = _wrapped(text, "array<string>", bare_names)
-    first = F.ltrim(text).substr(1, 1)
-    return F.coalesce((F.size(values) == 1) & ~first.isin("{", "["), F.lit(False))
-
-
 def object_members(text: Column, names: list[str], bare_names: bool = False) -> tuple[Column, Column]:
     """One parse giving (whether the whole text is one JSON object, the
     struct of the named top-level members as raw JSON text)."""
@@ -66,13 +46,6 @@ def value_kind(text: Column, bare_names: bool = False) -> Column:
     return F.when(single & first.isin("{", "["), F.lit("document")).when(single, F.lit("scalar"))
 
 
-def member_text(text: Column, names: list[str], bare_names: bool = False) -> Column:
-    """Struct of the named top-level members, each as raw JSON text
-    (strings unquoted); absent members are null."""
-    schema = "struct<" + ",".join(f"`{n}`:string" for n in names) + ">"
-    return F.from_json(text, schema, options(bare_names))
-
-
 def array_items_text(text: Column) -> Column:
     """A JSON array's items as raw text; null when the text is not an array."""
     return F.from_json(text, "array<string>", options(True))
