@@ -2,9 +2,10 @@
 
 Spark's ``from_json`` reads only the first value of a text and ignores
 anything after it, and a single field of an unexpected type voids the whole
-record.  The helpers below therefore (1) test separately that the whole text
-is exactly one document, by parsing it wrapped in ``[ ]``, and (2) read each
-path on its own, so that a bad value in one place leaves the others intact.
+record.  The helpers below therefore (1) check that the whole text is
+exactly one document by parsing it wrapped in ``[ ]`` (the same parse yields
+the top-level members), and (2) read each path on its own, so that a bad
+value in one place leaves the others intact.
 Nested values are first taken as raw JSON text and parsed again one level
 down; Spark re-serialises them in strict JSON, so the inner parses need no
 lenient options.
