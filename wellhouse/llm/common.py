@@ -25,6 +25,17 @@ def sent_whole_if_small(df: DataFrame, rows: int = 500_000) -> DataFrame:
     return F.broadcast(df) if df.count() <= rows else df
 
 
+def text_key(column: str) -> Column:
+    """A hash of the text that tells rows with the same id apart; null is empty."""
+    return F.xxhash64(F.coalesce(F.col(column), F.lit("")))
+
+
+def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` and ``text_key`` are not among ``rows``."""
+    rows = sent_whole_if_small(rows.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")).distinct())
+    return docs.join(rows, (text_key("text") == F.col("_text_key")) & docs["doc_id"].eqNullSafe(F.col("_doc_id")), "left_anti")
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """crc32 of the id as text, modulo ``divisor``: a stable split of rows."""
     return F.crc32(F.col(column).cast("string")) % divisor

@@ -16,8 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellhouse.llm.common import sent_whole_if_small, table
-from wellhouse.llm.near_duplicates import text_key
+from wellhouse.llm.common import sent_whole_if_small, table, text_key
 from wellhouse.llm.shingles import windows
 
 WINDOW, LEAST_WORDS = 8, 5  # tokens in a window, and how many of them must be plain words

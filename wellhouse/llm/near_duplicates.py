@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellhouse.llm.common import checkpointed, sent_whole_if_small, table
+from wellhouse.llm.common import checkpointed, sent_whole_if_small, table, text_key, without
 from wellhouse.llm.components import components
 from wellhouse.llm.shingles import WordHashes, mix, shingle_set
 
@@ -103,10 +103,6 @@ def sketch(docs: DataFrame) -> DataFrame:
             .mapInPandas(compute, "doc_id long, text_key long, digest binary, bands array<long>"))
 
 
-def text_key(column: str):
-    return F.xxhash64(F.coalesce(F.col(column), F.lit("")))
-
-
 def linked_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
     """For each set, the first set of its group of linked ones.  Sets are
     linked if their Jaccard similarity is at least ``threshold``."""
@@ -229,6 +225,21 @@ def _links_left(large: DataFrame, classes: DataFrame, texts: DataFrame, threshol
     return _links_in_groups(all_rows.union(others).distinct(), texts, threshold)
 
 
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """The documents, all columns, with one row left of each near-duplicate class."""
+    classes = checkpointed(near_duplicates(docs))
+    equal = (classes.where("kept").groupBy("doc_id", "text_key").agg(F.count(F.lit(1)).alias("rows"))
+             .where("rows > 1").drop("rows"))
+    if not equal.take(1):
+        return without(docs, classes.where("not kept"))
+    # Rows alike in id and text are one document too; only they are shuffled.
+    once = without(docs, classes.join(equal, (classes["text_key"] == equal["text_key"]) & classes["doc_id"].eqNullSafe(
+        equal["doc_id"]), "left_anti"))
+    key = F.struct("doc_id", text_key("text"))
+    once = once.select(F.struct("*").alias("row"), key.alias("key")).dropDuplicates(["key"]).select("row.*")
+    return without(docs, classes.where("not kept").select("doc_id", "text_key").union(equal)).union(once)
+
+
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near_duplicates(table(spark, sf_dir, "documents", "doc_id", "text"))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,10 +109,8 @@ def score_quality(documents: DataFrame, labels: DataFrame, held_out: Column) ->
     included; empty and null texts are scored like others.  Ids whose labels
     disagree or are null teach nothing; other columns are ignored.
     """
-    known = (labels.where(~held_out).groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
-             .where(F.col("quality") == F.col("most")).drop("most"))
     documents = checkpointed(with_statistics(documents))
-    model = fit_quality(documents.join(known, "doc_id"))
+    model = fit_quality(documents.join(_agreed(labels.where(~held_out)), "doc_id"))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -123,10 +122,29 @@ def score_quality(documents: DataFrame, labels: DataFrame, held_out: Column) ->
             .mapInPandas(score, "doc_id long, held_out boolean, score double, predicted int"))
 
 
-def quality_of(spark: SparkSession, sf_dir: str, docs: DataFrame) -> DataFrame:
-    return score_quality(docs, table(spark, sf_dir, "labels", "doc_id", "quality"), id_remainder("doc_id", 3) == 1)
+def good_documents(documents: DataFrame, labels: DataFrame, held_out: Column) -> DataFrame:
+    """The documents, all columns, that score 0.5 or more; see ``score_quality``."""
+    known = _agreed(labels.where(~held_out))
+    model = fit_quality(with_statistics(documents).join(known, "doc_id"))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            statistics = [text_statistics(t) for t in batch.column("text").to_pylist()]
+            yield batch.filter(pa.array(model.scores(np.array(statistics).reshape(-1, len(STATISTICS))) >= 0.5))
+
+    return documents.mapInArrow(choose, documents.schema)
+
+
+def _agreed(labels: DataFrame) -> DataFrame:
+    return (labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most"))
+            .where(F.col("quality") == F.col("most")).drop("most"))
+
+
+def held_out_third() -> Column:
+    return id_remainder("doc_id", 3) == 1
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Quality scores of all documents; a third of the ids is held out of training."""
-    return quality_of(spark, sf_dir, table(spark, sf_dir, "documents", "doc_id", "text"))
+    return score_quality(table(spark, sf_dir, "documents", "doc_id", "text"),
+                         table(spark, sf_dir, "labels", "doc_id", "quality"), held_out_third())
