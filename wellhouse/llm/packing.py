@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wellhouse.llm.common import checkpointed, table
-from wellhouse.llm.tokens import byte_bpe_path, chunk_ids, text_ids
+from wellhouse.llm.tokens import byte_bpe_path, word_ids
 
 END = b"\0\0\0\0"  # id 0 ends a document
 Group = tuple[tuple[int, ...], int]  # the lengths in a sequence, and how many sequences are like it
@@ -31,11 +31,11 @@ def cut_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     A long document's first piece takes the remainder, the others are full.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = chunk_ids(tokenizer)
+        ids_of = word_ids(tokenizer)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = text_ids(text or "", kept) + END
+                ids = ids_of.whole(text or "") + END
                 total = len(ids) // 4
                 end, start, piece = total % capacity or capacity, 0, 0
                 while start < total:

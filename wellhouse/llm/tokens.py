@@ -16,7 +16,7 @@ import json
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from operator import sub
 
@@ -38,29 +38,58 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 SPLIT = regex.compile(PIECES)
 LESS_COMMON = re.compile(r"[^\t\n\r\x20-\x7e\xa1-\u024f]")
 CONTRACTIONS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
-KEPT_CHUNKS, KEPT_LENGTH = 250_000, 64
+KEPT_LENGTH = 64
+# White space before a space makes one run with it.
+BEFORE_SPACE = [s + " " for s in " \n\t\r\x0b\x0c"]
+RARE_SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
 def byte_bpe_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class _Kept(dict):
-    """Results by chunk, computed when first asked for, in bounded memory."""
+class Kept(dict):
+    """Results by text, computed when first asked for.  When full, what was not
+    used since the last time is forgotten, so frequent texts stay."""
 
-    def __init__(self, compute):
+    def __init__(self, compute: Callable[[str], bytes], size: int = 400_000):
         super().__init__()
-        self.compute = compute
-
-    def __missing__(self, chunk: str) -> bytes:
-        value = self.compute(chunk)
-        if len(chunk) <= KEPT_LENGTH:
-            if len(self) >= KEPT_CHUNKS:
+        self.compute, self.size, self.older = compute, size, {}
+
+    def __missing__(self, text: str) -> bytes:
+        value = self.older.get(text)
+        if value is None:
+            value = self.compute(text)
+        if len(text) <= KEPT_LENGTH:
+            if len(self) >= self.size // 2:
+                self.older = dict(self)
                 self.clear()
-            self[chunk] = value
+            self[text] = value
         return value
 
 
+class Words(Kept):
+    """Results for words that follow a space, from those of chunks."""
+
+    def __init__(self, chunks: Callable[[str], bytes]):
+        super().__init__(lambda word: chunks(" " + word))
+        self.chunks = chunks
+
+    def __missing__(self, word: str) -> bytes:
+        if "\n" in word:  # rarely the same again
+            first, *others = CHUNKS.findall(" " + word)
+            known = self.chunks(first) if "\n" in first else self[first[1:]]
+            return known + b"".join(map(self.chunks, others))
+        return super().__missing__(word)
+
+    def whole(self, text: str) -> bytes:
+        """The results of a text's chunks in a row."""
+        if any(s in text for s in BEFORE_SPACE) or not text.isascii() and any(s in text for s in RARE_SPACES):
+            return b"".join(map(self.chunks, CHUNKS.findall(text)))
+        first, *others = text.split(" ")
+        return b"".join(map(self.chunks, CHUNKS.findall(first))) + b"".join(map(self.__getitem__, others))
+
+
 class ByteBpe:
     """A byte-level BPE file: the library's tokenizer, and its merges as tables.
 
@@ -115,13 +144,9 @@ def byte_bpe(path: str) -> ByteBpe:
 
 
 @lru_cache(maxsize=2)
-def chunk_ids(path: str) -> _Kept:
-    return _Kept(byte_bpe(path).ids)
-
-
-def text_ids(text: str, ids: _Kept) -> bytes:
-    """Ids of a whole text as little-endian 32-bit numbers."""
-    return b"".join(map(ids.__getitem__, CHUNKS.findall(text)))
+def word_ids(path: str) -> Words:
+    """``whole(text)`` gives a text's ids as little-endian 32-bit numbers."""
+    return Words(byte_bpe(path).ids)
 
 
 class PrefixCounter:
@@ -134,8 +159,7 @@ class PrefixCounter:
     def __init__(self, bpe: ByteBpe):
         self.bpe = bpe
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.known: dict[str, array | list[int]] = {}
-        self.states: dict[bytes, tuple[int, int]] = {}  # last token and count of a prefix
+        self.known = Kept(self._piece, 300_000)
 
     def compatible(self, before: int, token: int) -> bool:
         """Whether two tokens that meet stay as they are.
@@ -146,7 +170,7 @@ class PrefixCounter:
         """
         key = (before, token)
         if key not in self.pairs:
-            if len(self.pairs) >= KEPT_CHUNKS:
+            if len(self.pairs) >= 500_000:
                 self.pairs.clear()
             self.pairs[key] = self._stay_apart(before, token)
         return self.pairs[key]
@@ -166,42 +190,23 @@ class PrefixCounter:
             else:
                 return True
 
-    def piece(self, text: str) -> list[int]:
+    def _piece(self, text: str) -> array:
         """Counts after 1, 2, ... characters of one piece."""
-        known = self.known.get(text)
-        if known is None:
-            known = self._piece(text)
-            if len(text) <= KEPT_LENGTH:
-                if len(self.known) >= KEPT_CHUNKS:
-                    self.known.clear()
-                self.known[text] = array("b", known) if len(known) < 128 else known
-        return list(known)
-
-    def _piece(self, text: str) -> list[int]:
         data = text.encode("utf-8", "surrogatepass")
         id_of, longest, pairs = self.bpe.id_of, self.bpe.longest, self.pairs
-        if len(self.states) > KEPT_CHUNKS:
-            self.states.clear()
         last, count = [-1], [0]
         for end in range(1, len(data) + 1):
-            state = self.states.get(data[:end])
-            if state is not None:
-                last.append(state[0])
-                count.append(state[1])
-                continue
             for start in range(end - longest if end > longest else 0, end):
                 token = id_of.get(data[start:end])
                 if token is not None and (not start or pairs.get((last[start], token))
                                           or self.compatible(last[start], token)):
                     last.append(token)
                     count.append(count[start] + 1)
-                    if end <= KEPT_LENGTH:
-                        self.states[data[:end]] = (token, count[end])
                     break
         if len(data) == len(text):
-            return count[1:]
+            return array("i", count[1:])
         ends = np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in text])
-        return [count[e] for e in ends]
+        return array("i", [count[e] for e in ends])
 
     def counts(self, chunk: str) -> list[int]:
         """Counts after 1, 2, ... characters of a chunk."""
@@ -210,14 +215,14 @@ class PrefixCounter:
                     for k in range(1, len(chunk) + 1)]
         blank = SPACE.match(chunk).end()
         # A prefix that ends in white space holds the run as one piece.
-        out = self.piece(chunk[:blank]) if blank else []
+        out = self.known[chunk[:blank]].tolist() if blank else []
         start = base = 0
         for text in self.bpe.pieces(chunk):
-            inside = self.piece(text)
+            inside = self.known[text]
             known = max(0, len(out) - start)
             start, total = start + len(text), inside[-1]
             if text in CONTRACTIONS and len(text) == 3:  # cut short, it is two pieces
-                inside[1] = 2
+                inside = [1, 2, inside[2]]
             out += [base + n for n in inside[known:]]
             base += total
         return out
@@ -228,14 +233,14 @@ class PrefixCounter:
 
 
 @lru_cache(maxsize=2)
-def chunk_steps(path: str) -> _Kept:
-    return _Kept(PrefixCounter(byte_bpe(path)).steps)
+def word_steps(path: str) -> Words:
+    """``whole(text)`` gives the steps of a text's counts as signed bytes."""
+    return Words(PrefixCounter(byte_bpe(path)).steps)
 
 
 def prefix_counts(text: str, path: str) -> np.ndarray:
     """Token count of ``text[:k]`` for k = 1, 2, ... up to the whole text."""
-    steps = b"".join(map(chunk_steps(path).__getitem__, CHUNKS.findall(text)))
-    return np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int64)
+    return np.cumsum(np.frombuffer(word_steps(path).whole(text), np.int8), dtype=np.int64)
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, budget: int = 512, keep_index: bool = False) -> DataFrame:
@@ -249,12 +254,12 @@ def count_tokens(docs: DataFrame, tokenizer: str, budget: int = 512, keep_index:
     ids are kept, repeated rows are counted each, other columns are ignored.
     """
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        steps_of = chunk_steps(tokenizer)
+        steps_of = word_steps(tokenizer)
         for batch in batches:
             rows = []
             for text in batch["text"]:
                 text = text or ""
-                steps = b"".join(map(steps_of.__getitem__, CHUNKS.findall(text)))
+                steps = steps_of.whole(text)
                 counts = np.cumsum(np.frombuffer(steps, np.int8), dtype=np.int32)
                 n = int(counts[-1]) if len(counts) else 0
                 fits = len(counts) if n <= budget else int(np.flatnonzero(counts <= budget)[-1:].sum()) + 1
