@@ -3,8 +3,9 @@
 Spark's ``from_json`` reads only the first value of a text and ignores
 anything after it, and a single field of an unexpected type voids the whole
 record.  The helpers below therefore (1) check that the whole text is
-exactly one document by parsing it wrapped in ``[ ]`` (the same parse yields
-the top-level members), and (2) read each path on its own, so that a bad
+exactly one document by parsing it as the first of two array items, the
+second being a marker that is only reached when nothing follows the document
+(the same parse yields the top-level members), and (2) read each path on its own, so that a bad
 value in one place leaves the others intact.
 Nested values are first taken as raw JSON text and parsed again one level
 down; Spark re-serialises them in strict JSON, so the inner parses need no
@@ -25,25 +26,28 @@ def options(bare_names: bool) -> dict[str, str]:
     }
 
 
-def _wrapped(text: Column, schema: str, bare_names: bool) -> Column:
-    return F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, options(bare_names))
+MARKER = "end of the document"
+
+
+def _wrapped(text: Column, schema: str, bare_names: bool, marker: str) -> Column:
+    return F.from_json(F.concat(F.lit("["), text, F.lit(f", {marker}]")), schema, options(bare_names))
 
 
 def object_members(text: Column, names: list[str], bare_names: bool = False) -> tuple[Column, Column]:
     """One parse giving (whether the whole text is one JSON object, the
     struct of the named top-level members as raw JSON text)."""
-    schema = "array<struct<" + ",".join(f"`{n}`:string" for n in names) + ">>"
-    arr = _wrapped(text, schema, bare_names)
-    ok = F.coalesce((F.size(arr) == 1) & arr[0].isNotNull(), F.lit(False))
-    return ok, arr[0]
+    schema = "array<struct<" + ",".join(f"`{n}`:string" for n in [*names, MARKER]) + ">>"
+    arr = _wrapped(text, schema, bare_names, f'{{"{MARKER}": "1"}}')
+    ok = (F.size(arr) == 2) & arr[0].isNotNull() & (F.get(arr, F.lit(1))[MARKER] == "1")
+    return F.coalesce(ok, F.lit(False)), arr[0]
 
 
 def value_kind(text: Column, bare_names: bool = False) -> Column:
     """'document' when the whole text is one JSON object or array, 'scalar'
     when it is one string, number, boolean or null, else null; one parse."""
-    values = _wrapped(text, "array<string>", bare_names)
-    single = F.coalesce(F.size(values) == 1, F.lit(False))
-    first = F.ltrim(text).substr(1, 1)
+    values = _wrapped(text, "array<string>", bare_names, f'"{MARKER}"')
+    single = F.coalesce((F.size(values) == 2) & (F.get(values, F.lit(1)) == MARKER), F.lit(False))
+    first = F.regexp_extract(text, r"^[ \t\r\n]*(.)", 1)
     return F.when(single & first.isin("{", "["), F.lit("document")).when(single, F.lit("scalar"))
 
 

@@ -24,14 +24,14 @@ def is_numeric_text(col: Column | str) -> Column:
 def whole_number(col: Column | str) -> Column:
     """Text or number rounded to a ``decimal(18,0)``, halves away from zero;
     null unless the trimmed text is numeric."""
-    c = _c(col)
-    exact = F.trim(c.cast("string")).try_cast("decimal(38,9)")
-    return F.round(exact, 0).try_cast("decimal(18,0)")
+    return F.trim(_c(col).cast("string")).try_cast("decimal(18,0)")  # the cast rounds once
 
 
 def to_double(col: Column | str) -> Column:
-    """Text to double, null when unreadable (``1,250`` included)."""
-    return _c(col).try_cast("double")
+    """Text to double; null unless the trimmed text is a decimal number, so
+    ``1,250``, ``12D`` and ``NaN`` give null."""
+    text = F.trim(_c(col).cast("string"))
+    return F.when(text.rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), text.try_cast("double"))
 
 
 def missing_marker_to_null(col: Column | str, marker: str = "NA") -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wellhouse.functions import keys
+from wellhouse.functions.text import to_double
 
 # Economics areas, reserve category and planning scenarios of the import.
 DECLINE_AREAS = ("KEN", "CIO")
@@ -60,10 +61,10 @@ def typed_expressions(lines: DataFrame) -> DataFrame:
     is_rate = kw.isin("GAS", '"')
 
     def num(i: int) -> Column:
-        return _token(t, i).try_cast("double")
+        return to_double(_token(t, i))
 
     b = _token(t, 6)
-    exponent = F.when(b.startswith("B/"), F.substring(b, 3, 1 << 20).try_cast("double"))
+    exponent = F.when(b.startswith("B/"), to_double(b.substr(F.lit(3), F.length(b))))
     return lines.select(
         "WELL_KEY", "QUALIFIER", "SEQUENCE", "KEYWORD", "EXPRESSION",
         F.when(is_cums, num(1)).alias("CUM_1"),
@@ -126,7 +127,7 @@ def export_lines(files: DataFrame) -> DataFrame:
         F.posexplode(F.split(F.col("content"), "\n")).alias("_pos", "_raw"))
     lines = lines.select(
         "FILE_NAME", (F.col("_pos") + 1).cast("int").alias("LINE_NO"),
-        F.regexp_replace("_raw", "\r$", "").alias("LINE"))
+        F.regexp_replace("_raw", r"\r\z", "").alias("LINE"))
     kind = (F.when(F.col("LINE").rlike(BLANK_LINE), F.lit("blank"))
             .when(F.col("LINE").rlike(API_LINE), F.lit("api"))
             .when(F.col("LINE").rlike(SECTION_LINE), F.lit("section"))
@@ -143,21 +144,22 @@ def export_lines(files: DataFrame) -> DataFrame:
     return lines.withColumn("SECTION", F.when(section_live, F.col("_SEC")))
 
 
-def _cut(line: Column, start: int, length: int) -> Column:
-    v = F.trim(F.substring(line, start, length))
+def _cut(line: Column, start: int, length: int | None = None) -> Column:
+    """Trimmed characters of a line, to its end without a length; null if empty."""
+    v = F.trim(line.substr(F.lit(start), F.length(line) if length is None else F.lit(length)))
     return F.when(v != "", v)
 
 
 def export_entries(lines: DataFrame) -> DataFrame:
     """Entry lines under a current API and section, cut by column."""
     entries = lines.where((F.col("KIND") == "entry") & F.col("API").isNotNull() & F.col("SECTION").isNotNull())
-    w = Window.partitionBy("FILE_NAME", "_API_AT", "_SEC_AT").orderBy("LINE_NO")
+    w = Window.partitionBy("FILE_NAME", "API", "SECTION").orderBy("LINE_NO")
     return entries.select(
         "FILE_NAME", "LINE_NO", "API", "SECTION",
         F.row_number().over(w).cast("int").alias("SEQUENCE"),
         _cut(F.col("LINE"), 3, 10).alias("KEYWORD"),
         _cut(F.col("LINE"), 13, 70).alias("EXPRESSION"),
-        _cut(F.col("LINE"), 83, 1 << 20).alias("QUALIFIER"))
+        _cut(F.col("LINE"), 83).alias("QUALIFIER"))
 
 
 def export_quarantine(lines: DataFrame) -> DataFrame:
