@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellhouse.llm.common import sent_whole_if_small, table, text_key
+from wellhouse.llm.common import checkpointed, sent_whole_if_small, table, text_key
 from wellhouse.llm.shingles import windows
 
 WINDOW, LEAST_WORDS = 8, 5  # tokens in a window, and how many of them must be plain words
@@ -129,7 +129,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.3, c
         "item_id", F.col("text_key").alias("item_key"), "window", F.col("place").alias("item_place"),
         F.col("windows").alias("item_windows"), F.col("slots").alias("item_slots"))
     items = sent_whole_if_small(items)
-    found = _window_rows(docs, "doc_id", _bitmap(items)).join(items, "window")
+    found = checkpointed(_window_rows(docs, "doc_id", _bitmap(items)).join(items, "window"))  # read twice below
     pair = ["doc_id", "text_key", "item_id", "item_key"]
     shares = found.groupBy(*pair).agg(
         (F.count_distinct("item_place") / F.first("item_windows")).alias("coverage")).where(F.col("coverage") >= coverage)
