@@ -26,7 +26,7 @@ def with_month(df: DataFrame) -> DataFrame:
 
 
 def read_history(store: TableStore, name: str = HISTORY) -> DataFrame:
-    return store.read(name).drop(MONTH)
+    return store.read(name).drop(MONTH) if store.holds_files(name) else spark_empty(store)
 
 
 def in_scope_parents(inputs: Inputs, areas=DEFAULT_AREAS) -> DataFrame:
@@ -83,7 +83,7 @@ def incremental_load(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF, are
     """
     wells = basic_master(inputs, areas)
     store.recover(HISTORY, HISTORY_KEYS, MONTH)
-    history = read_history(store) if store.exists(HISTORY) else spark_empty(store)
+    history = read_history(store)
     # the lowest mark is one scalar; as a constant it prunes the scan
     lowest = (ops.high_water_marks(wells, history, as_of).where(~F.col("SKIP"))
               .agg(F.min("MARK")).first()[0])
@@ -205,7 +205,7 @@ def wells_without_production(spark: SparkSession, base_dir: str, as_of=DEFAULT_A
 def production_high_water_marks(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Latest loaded day per master well in ``store``'s history, and whether
     an incremental run on ``as_of`` would skip it."""
-    history = read_history(store) if store.exists(HISTORY) else spark_empty(store)
+    history = read_history(store)
     return ops.high_water_marks(basic_master(inputs), history, as_of)
 
 

@@ -120,10 +120,16 @@ class TableStore:
         path = self.path(name)
         if self.fs.exists(f"{path}/_SUCCESS"):
             return True
-        return any(not n.startswith(("_", ".")) or "=" in n for n in self.fs.names(path))
+        return self.holds_files(name)
+
+    def holds_files(self, name: str) -> bool:
+        """Whether the table has data files.  A partitioned table without rows
+        has none, and so no schema to infer."""
+        return any(not n.startswith(("_", ".")) or "=" in n for n in self.fs.names(self.path(name)))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        """The table's rows.  Batches may lack columns that others have; those are null."""
+        reader = self.spark.read.option("mergeSchema", "true") if schema is None else self.spark.read.schema(schema)
         return reader.parquet(self.path(name))
 
     def columns(self, name: str) -> StructType:
@@ -170,7 +176,7 @@ class TableStore:
         writer.parquet(self.path(name))
         if stage:
             self._finish(stage)
-        return self.read(name)
+        return self.read(name) if self.holds_files(name) else self.spark.createDataFrame([], df.schema)
 
     def truncate(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
         """Empty the table but keep its schema."""
@@ -231,12 +237,12 @@ class TableStore:
 
     def _commit_upsert(self, name, stage, keys, partition_by, schema):
         changes = self.spark.read.parquet(stage)
-        if self.exists(name):
-            current = self.read(name, schema)
-            touched = changes.select(partition_by).distinct()
-            kept = (current.join(touched, partition_by, "left_semi")
+        if self.holds_files(name):
+            # A value for each touched partition; as constants they prune the read.
+            touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
+            kept = (self.read(name, schema).where(F.col(partition_by).isin(touched))
                     .join(changes.select(*keys), keys, "left_anti"))
-            merged = kept.unionByName(changes.select(*current.columns))
+            merged = kept.unionByName(changes, allowMissingColumns=True)
         else:
             merged = changes
         # materialise before overwriting partitions of the table being read
