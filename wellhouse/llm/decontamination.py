@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -25,41 +26,40 @@ ton tons ml l liter liters litre litres gallon gallons second seconds minute min
 month months year years percent degree degrees cent cents dollar dollars euro euros mph kmh""".split())
 NUMBER_WORDS = frozenset("""two three four five six seven eight nine ten eleven twelve twenty thirty forty fifty hundred
 thousand million""".split())
-NUMBER, UNIT, NAME = 2, 4, 6  # tokens below 8 are placeholders; words have odd hashes
+NUMBER, UNIT, NAME, WORD = 4, 8, 12, 16  # tokens below WORD are placeholders; the last two bits are flags
+COULD_BE_NAME, ENDS_SENTENCE = 1, 2
 _NUMBER = re.compile(r"[\W_]*\d[\d.,:/]*[\W_]*")
 _MARKS = re.compile(r"[\W_]+")
 
 
 class TemplateTokens(dict):
-    """Token of a word: a hash, or a placeholder.  The second number has bit 1
-    if the word could be a name, and bit 2 if it ends a sentence."""
+    """Token of a word, a hash or a placeholder, with the word's flags."""
 
-    def __missing__(self, word: str) -> tuple[int, int]:
+    def __missing__(self, word: str) -> int:
         plain = _MARKS.sub("", word)
         lower = plain.lower()
         token = (NUMBER if _NUMBER.fullmatch(word) or lower in NUMBER_WORDS else UNIT if lower in UNITS
-                 else xxhash.xxh3_64_intdigest(lower) | 9 if plain else 0)
-        flags = (plain[:1].isupper() and plain[1:].islower()) + 2 * (word[-1] in ".!?:|\"")
+                 else xxhash.xxh3_64_intdigest(lower) & ~3 | WORD if plain else 0)
+        token |= COULD_BE_NAME * (plain[:1].isupper() and plain[1:].islower()) | ENDS_SENTENCE * (word[-1] in ".!?:|\"")
         if len(self) >= 500_000:
             self.clear()
         if len(word) <= 64:
-            self[word] = (token, flags)
-        return token, flags
+            self[word] = token
+        return token
 
 
 def template(text: str | None, known: TemplateTokens) -> tuple[np.ndarray, list[str]]:
     """Template tokens of a whole text and the words behind them."""
-    lines = (text or "").split("\n")
-    words = [w for line in lines for w in line.split()]
+    lines = [line.split() for line in (text or "").split("\n")]
+    words = list(chain.from_iterable(lines))
     if not words:
         return np.zeros(0, np.uint64), words
-    found = list(map(known.__getitem__, words))
-    tokens = np.array([t for t, _ in found], np.uint64)
-    flags = np.array([f for _, f in found])
-    opens = np.concatenate([[True], flags[:-1] >= 2])
-    starts = np.cumsum([0] + [len(line.split()) for line in lines[:-1]])
+    found = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+    flags, tokens = found.astype(np.uint8) & 3, found & ~np.uint64(3)
+    opens = np.concatenate([[True], flags[:-1] >= ENDS_SENTENCE])
+    starts = np.cumsum([len(line) for line in lines[:-1]], dtype=np.int64)
     opens[starts[starts < len(words)]] = True
-    tokens[(flags & 1 == 1) & ~opens & (tokens >= 8)] = NAME
+    tokens[(flags & COULD_BE_NAME > 0) & ~opens & (tokens >= WORD)] = NAME
     kept = np.flatnonzero(tokens)
     return tokens[kept], [words[k] for k in kept] if len(kept) < len(words) else words
 
@@ -68,7 +68,7 @@ def template_windows(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all windows, and which of them hold enough plain words.  A text
     shorter than a window is one window."""
     hashes = windows(tokens, WINDOW)
-    plain = np.concatenate([[0], np.cumsum(tokens >= 8)])
+    plain = np.concatenate([[0], np.cumsum(tokens >= WORD)])
     width = min(WINDOW, len(tokens))
     return hashes, plain[width:] - plain[:len(plain) - width] >= min(LEAST_WORDS, width)
 
@@ -95,7 +95,7 @@ def _window_rows(rows: DataFrame, key: str, only: np.ndarray | None) -> DataFram
                     found.append(int(hashes[k].view(np.int64)))
                     places.append(k)
                     totals.append(total)
-                    slots.append([_MARKS.sub("", words[k + j]).lower() for j, t in enumerate(tokens[k:k + WINDOW]) if t < 8])
+                    slots.append([_MARKS.sub("", words[k + j]).lower() for j, t in enumerate(tokens[k:k + WINDOW]) if t < WORD])
             if ids:
                 yield pd.DataFrame({key: pd.array(ids, "Int64"), "text_key": keys, "window": found,
                                     "place": places, "windows": totals, "slots": slots})
