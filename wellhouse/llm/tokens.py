@@ -17,9 +17,11 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from itertools import accumulate
 from operator import sub
 
+import ahocorasick
 import numpy as np
 import pandas as pd
 import regex
@@ -103,8 +105,7 @@ class ByteBpe:
         vocabulary = {s: i for s, i in self.tokenizer.get_vocab(with_added_tokens=False).items() if i not in added}
         spelled = {s: bytes(map(letters.__getitem__, s)) for s in vocabulary}
         self.id_of = {spelled[s]: i for s, i in vocabulary.items()}
-        self.longest = max(map(len, self.id_of))
-        self.special = [t.content for t in added.values()]
+        self.special = re.compile("|".join(re.escape(t.content) for t in added.values()) or "(?!)")
         self.fast = tiktoken.Encoding("byte-bpe", pat_str=PIECES, mergeable_ranks=self.id_of, special_tokens={})
         merges = json.loads(self.tokenizer.to_str())["model"]["merges"]
         self.merged: dict[tuple[int, int], int] = {}
@@ -117,7 +118,7 @@ class ByteBpe:
             self.parts[whole] = key
 
     def plain(self, chunk: str) -> bool:
-        return not LESS_COMMON.search(chunk) and not any(s in chunk for s in self.special)
+        return not LESS_COMMON.search(chunk) and not self.special.search(chunk)
 
     def ids(self, chunk: str) -> bytes:
         """Little-endian 32-bit ids of a chunk."""
@@ -130,6 +131,15 @@ class ByteBpe:
             return SPLIT.findall(chunk)
         return [chunk[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)]
 
+    @cached_property
+    def tokens(self) -> ahocorasick.Automaton:
+        """Finds every token (id and length) in bytes written as Latin-1 text."""
+        found = ahocorasick.Automaton()
+        for spelled, token in self.id_of.items():
+            found.add_word(spelled.decode("latin-1"), (token, len(spelled)))
+        found.make_automaton()
+        return found
+
 
 def bytes_of_symbols() -> dict[str, int]:
     """The printable symbol by which byte-level files write each byte."""
@@ -190,46 +200,41 @@ class PrefixCounter:
             else:
                 return True
 
-    def _piece(self, text: str) -> array:
-        """Counts after 1, 2, ... characters of one piece."""
-        data = text.encode("utf-8", "surrogatepass")
-        id_of, longest, pairs = self.bpe.id_of, self.bpe.longest, self.pairs
+    def _piece(self, text: str) -> bytes:
+        """Steps of one piece."""
+        data = text if text.isascii() else text.encode("utf-8", "surrogatepass").decode("latin-1")
+        pairs = self.pairs
         last, count = [-1], [0]
-        for end in range(1, len(data) + 1):
-            for start in range(end - longest if end > longest else 0, end):
-                token = id_of.get(data[start:end])
-                if token is not None and (not start or pairs.get((last[start], token))
-                                          or self.compatible(last[start], token)):
-                    last.append(token)
-                    count.append(count[start] + 1)
-                    break
-        if len(data) == len(text):
-            return array("i", count[1:])
-        ends = np.cumsum([len(c.encode("utf-8", "surrogatepass")) for c in text])
-        return array("i", [count[e] for e in ends])
-
-    def counts(self, chunk: str) -> list[int]:
-        """Counts after 1, 2, ... characters of a chunk."""
-        if any(s in chunk for s in self.bpe.special):
-            return [len(self.bpe.tokenizer.encode(chunk[:k], add_special_tokens=False).ids)
-                    for k in range(1, len(chunk) + 1)]
-        blank = SPACE.match(chunk).end()
-        # A prefix that ends in white space holds the run as one piece.
-        out = self.known[chunk[:blank]].tolist() if blank else []
-        start = base = 0
-        for text in self.bpe.pieces(chunk):
-            inside = self.known[text]
-            known = max(0, len(out) - start)
-            start, total = start + len(text), inside[-1]
-            if text in CONTRACTIONS and len(text) == 3:  # cut short, it is two pieces
-                inside = [1, 2, inside[2]]
-            out += [base + n for n in inside[known:]]
-            base += total
-        return out
+        done = -1
+        for end, (token, length) in self.bpe.tokens.iter(data):  # by end, longest first
+            if end == done:
+                continue
+            start = end + 1 - length
+            before = last[start]
+            if not start or pairs.get((before, token)) or self.compatible(before, token):
+                last.append(token)
+                count.append(count[start] + 1)
+                done = end
+        if len(data) > len(text):
+            ends = accumulate((len(c.encode("utf-8", "surrogatepass")) for c in text), initial=0)
+            count = [count[e] for e in ends]
+        if text in CONTRACTIONS and len(text) == 3:  # cut short, it is two pieces
+            count[1:3] = 1, 2
+        return array("b", map(sub, count[1:], count)).tobytes()
 
     def steps(self, chunk: str) -> bytes:
-        counts = self.counts(chunk)
-        return array("b", map(sub, counts, [0, *counts])).tobytes()
+        """Steps of a chunk, a signed byte for each character."""
+        if self.bpe.special.search(chunk):
+            counts = [len(self.bpe.tokenizer.encode(chunk[:k], add_special_tokens=False).ids)
+                      for k in range(len(chunk) + 1)]
+            return array("b", map(sub, counts[1:], counts)).tobytes()
+        steps = b"".join(map(self.known.__getitem__, self.bpe.pieces(chunk)))
+        blank = SPACE.match(chunk).end()
+        if 1 < blank < len(chunk):
+            # A prefix that ends in white space holds the run as one piece.
+            run = self.known[chunk[:blank]]
+            steps = run + array("b", [sum(array("b", steps[:blank + 1])) - sum(array("b", run))]).tobytes() + steps[blank + 1:]
+        return steps
 
 
 @lru_cache(maxsize=2)
