@@ -170,17 +170,26 @@ def export_quarantine(lines: DataFrame) -> DataFrame:
     return lines.select("FILE_NAME", "LINE_NO", "LINE", reason.alias("REASON")).where(F.col("REASON").isNotNull())
 
 
-def forecast_vs_actual(imported: DataFrame, history: DataFrame) -> DataFrame:
-    """Per well and scenario: the forecast's start month and initial gas rate
-    (RATE_START of its first GAS line by SEQUENCE) beside the well's actual
-    average daily gas over the reported days of that month, and their ratio.
-    Monthly actuals are aggregated before the join, so the join is between
-    two tables of one row per well and month or scenario."""
-    per_line = typed_expressions(imported).withColumn("SCENARIO", F.upper(F.rtrim("QUALIFIER")))
+def forecast_vs_actual(properties: DataFrame, lines: DataFrame, history: DataFrame,
+                       areas: Iterable[str] = DECLINE_AREAS, scenarios: Iterable[str] = PLANNING_SCENARIOS) -> DataFrame:
+    """Per well, scenario and start month: the initial gas rate forecast for
+    the well beside its actual average daily gas over the reported days of
+    that month, and their ratio.
+
+    A property's rate is RATE_START of its first GAS line by SEQUENCE.  The
+    history adds up a well's completions, so the rates of its properties that
+    start in the same month are added up too.  Forecasts and actuals are
+    aggregated before they are joined."""
+    per_line = typed_expressions(lines.where(keys.area_in("QUALIFIER", scenarios))).select(
+        F.col("WELL_KEY").alias("propnum"), F.upper(F.rtrim("QUALIFIER")).alias("SCENARIO"),
+        "SEQUENCE", "KEYWORD", "EXPRESSION", "START_MONTH", "RATE_START")
     first_gas = F.when(F.col("KEYWORD") == "GAS", F.struct(
         F.col("SEQUENCE").isNull().alias("n"), "SEQUENCE", "EXPRESSION", "RATE_START"))
-    forecasts = per_line.groupBy("WELL_KEY", "SCENARIO").agg(
-        F.min("START_MONTH").alias("START_MONTH"), F.min(first_gas)["RATE_START"].alias("FORECAST_RATE"))
+    per_property = per_line.groupBy("propnum", "SCENARIO").agg(
+        F.min("START_MONTH").alias("START_MONTH"), F.min(first_gas)["RATE_START"].alias("RATE"))
+    wells = proved_producing(properties, areas).select("propnum", keys.parent_key(F.col("ENERTIA_CODE")).alias("WELL_KEY"))
+    forecasts = per_property.join(wells, "propnum").groupBy("WELL_KEY", "SCENARIO", "START_MONTH").agg(
+        F.sum("RATE").alias("FORECAST_RATE"))
     monthly = history.groupBy("WELL_KEY", F.trunc("DATE_TIME", "month").alias("START_MONTH")).agg(
         F.avg("GAS_PRODUCTION_VOLUME").alias("ACTUAL_RATE"))
     out = forecasts.join(monthly, ["WELL_KEY", "START_MONTH"], "left")

@@ -12,6 +12,7 @@ from wellhouse.schemas import WELLBORE_CONFIG
 from wellhouse.sources.tables import TableStore
 
 CONFIG_TABLE = "wellbore_config"
+BATCHES_TABLE = "wellbore_config_batches"
 REJECTED_TABLE = "wellbore_config_rejected"
 LOCAL_ZONE = "America/Anchorage"
 
@@ -31,17 +32,42 @@ def register_configs(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF) ->
     highest id already in ``store``'s configuration table (or the registry
     when the table is new), append them, and write the rejected ones apart.
     Ids stay unique per well across batches because each batch starts from
-    the table it appends to."""
+    the table it appends to.
+
+    The table of batches is written before the configuration table and says
+    which submissions (by ``request_id``) have their number.  A stopped run's
+    numbered rows are appended first by the next one, and no submission is
+    registered or rejected twice."""
+    _append_numbered(store)
     requests = inputs.config_requests
-    current = store.read(CONFIG_TABLE) if store.exists(CONFIG_TABLE) else inputs.config_registry
-    rows = ops.register(requests, current, as_of)
     report = ops.validation_report(requests)
-    store.append(REJECTED_TABLE, requests.join(report.where("NOT ACCEPTED"), "request_id"))
-    staged = store.append(CONFIG_TABLE + "_batches", rows)
-    store.append(CONFIG_TABLE, staged.drop("request_id"))
+    rejected = requests.join(report.where("NOT ACCEPTED"), "request_id")
+    store.append(REJECTED_TABLE, _unseen(store, REJECTED_TABLE, rejected))
+    current = store.read(CONFIG_TABLE) if store.exists(CONFIG_TABLE) else inputs.config_registry
+    staged = store.append(BATCHES_TABLE, ops.register(_unseen(store, BATCHES_TABLE, requests), current, as_of))
+    _append_numbered(store)
     return staged
 
 
+def _unseen(store: TableStore, name: str, requests: DataFrame) -> DataFrame:
+    """The submissions that the table does not hold yet."""
+    if not store.exists(name):
+        return requests
+    seen = store.read(name).select("request_id")
+    return requests.join(seen, "request_id", "left_anti").select(*requests.columns)
+
+
+def _append_numbered(store: TableStore) -> None:
+    """Append numbered submissions that the configuration table lacks."""
+    if not store.exists(BATCHES_TABLE):
+        return
+    rows = store.read(BATCHES_TABLE).drop("request_id")
+    if store.exists(CONFIG_TABLE):
+        keys = ["WELL_KEY", "WB_CONFIG_ID", "CONFIG_NAME", "DATE_TIME"]
+        rows = rows.join(store.read(CONFIG_TABLE), keys, "left_anti").select(*rows.columns)
+    store.append(CONFIG_TABLE, rows)
+
+
 def wellbore_config_registration(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Bulk validation and numbering of submitted configurations."""
     inputs = Inputs(spark, base_dir)

@@ -60,9 +60,8 @@ def forecast_export_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_vs_actual_gas(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Each imported forecast's initial gas rate against the well's actual
-    average daily gas in the forecast's start month."""
+    """Each well's forecast initial gas rate, by scenario and start month,
+    against its actual average daily gas in that month."""
     from wellhouse.plans.production import history_frame
     i = Inputs(spark, base_dir)
-    imported = ops.decline_analyses(i.econ_properties, i.decline_lines)
-    return ops.forecast_vs_actual(imported, history_frame(i, as_of))
+    return ops.forecast_vs_actual(i.econ_properties, i.decline_lines, history_frame(i, as_of))

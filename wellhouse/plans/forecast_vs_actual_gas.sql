@@ -1,22 +1,24 @@
--- Each imported forecast's initial gas rate against the actual average daily gas of its start month.
-WITH imported AS (
-    SELECT substr(p.ENERTIA_CODE, 1, 12) AS WELL_KEY, upper(rtrim(l.QUALIFIER)) AS SCENARIO, l.SEQUENCE, l.KEYWORD, l.EXPRESSION,
-           string_split_regex(trim(l.EXPRESSION), ' +') AS t
-    FROM decline_lines l JOIN econ_properties p ON p.propnum = l.WELL_KEY
-    WHERE lower(rtrim(p.AREA)) IN ('ken', 'cio') AND lower(rtrim(p.RSV_CAT)) = '1pdp'
-      AND lower(rtrim(l.QUALIFIER)) IN ('plan23', 'ns0118', 'ns0119', 'ns0120', 'ns0121', 'ns0122', 'ns0718', 'ns0719', 'ns0720', 'ns0721', 'ns0722')
+-- Each well's forecast initial gas rate, summed over its properties, against its actual average daily gas of the start month.
+WITH scenario_lines AS (
+    SELECT WELL_KEY AS propnum, upper(rtrim(QUALIFIER)) AS SCENARIO, SEQUENCE, KEYWORD, EXPRESSION,
+           string_split_regex(trim(EXPRESSION), ' +') AS t
+    FROM decline_lines
+    WHERE lower(rtrim(QUALIFIER)) IN ('plan23', 'ns0118', 'ns0119', 'ns0120', 'ns0121', 'ns0122', 'ns0718', 'ns0719', 'ns0720', 'ns0721', 'ns0722')
 ),
 start AS (
-    SELECT WELL_KEY, SCENARIO, min(CASE WHEN KEYWORD = 'START' THEN CAST(try_strptime(t[1], '%m/%Y') AS DATE) END) AS START_MONTH
-    FROM imported GROUP BY 1, 2
+    SELECT propnum, SCENARIO, min(CASE WHEN KEYWORD = 'START' THEN CAST(try_strptime(t[1], '%m/%Y') AS DATE) END) AS START_MONTH
+    FROM scenario_lines GROUP BY 1, 2
 ),
 gas AS (
-    SELECT WELL_KEY, SCENARIO, TRY_CAST(t[1] AS DOUBLE) AS FORECAST_RATE FROM imported WHERE KEYWORD = 'GAS'
-    QUALIFY row_number() OVER (PARTITION BY WELL_KEY, SCENARIO ORDER BY SEQUENCE IS NULL, SEQUENCE, EXPRESSION) = 1
+    SELECT propnum, SCENARIO, TRY_CAST(t[1] AS DOUBLE) AS RATE FROM scenario_lines WHERE KEYWORD = 'GAS'
+    QUALIFY row_number() OVER (PARTITION BY propnum, SCENARIO ORDER BY SEQUENCE IS NULL, SEQUENCE, EXPRESSION) = 1
 ),
 forecasts AS (
-    SELECT coalesce(s.WELL_KEY, g.WELL_KEY) AS WELL_KEY, coalesce(s.SCENARIO, g.SCENARIO) AS SCENARIO, s.START_MONTH, g.FORECAST_RATE
-    FROM start s FULL JOIN gas g ON s.WELL_KEY IS NOT DISTINCT FROM g.WELL_KEY AND s.SCENARIO = g.SCENARIO
+    SELECT substr(p.ENERTIA_CODE, 1, 12) AS WELL_KEY, s.SCENARIO, s.START_MONTH, sum(g.RATE) AS FORECAST_RATE
+    FROM start s JOIN econ_properties p ON p.propnum = s.propnum
+    LEFT JOIN gas g ON g.propnum = s.propnum AND g.SCENARIO = s.SCENARIO
+    WHERE lower(rtrim(p.AREA)) IN ('ken', 'cio') AND lower(rtrim(p.RSV_CAT)) = '1pdp'
+    GROUP BY 1, 2, 3
 ),
 wells AS (
     SELECT DISTINCT substr(WELL_KEY, 1, 12) AS WELL_KEY FROM completions WHERE lower(rtrim(AREA_NAME)) IN ('kenai - ken', 'cook inlet offshore - cio')

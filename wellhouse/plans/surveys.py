@@ -14,6 +14,7 @@ from wellhouse.sources.tables import TableStore
 
 CONFIG_TABLE = "wellbore_config"
 DETAILS_TABLE = "wellbore_config_details"
+HEADER_KEYS = ["WELL_KEY", "WB_CONFIG_ID", "CONFIG_NAME"]
 RESPONSES_TABLE = "survey_responses"
 QUARANTINE_TABLE = "survey_quarantine"
 PARSED_TABLE = "survey_parsed"
@@ -78,7 +79,11 @@ def survey_running_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def import_surveys(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The survey import: saves the chosen responses, skips wells whose
     stations are already loaded, appends headers and stations, and writes
-    the coverage report.  Returns the frames written by this run."""
+    the coverage report.  Returns the frames written by this run.
+
+    Stations mark a well as loaded, so they are written last, and a header
+    is written only once: a stopped import, run again, leaves the tables as
+    one whole run would."""
     spark = store.spark
     store.replace(RESPONSES_TABLE, ops.latest_responses(inputs.survey_payloads))
     responses = store.read(RESPONSES_TABLE)
@@ -87,9 +92,12 @@ def import_surveys(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF) -> di
         wells = wells.join(store.read(DETAILS_TABLE).select("WELL_KEY").distinct(), "WELL_KEY", "left_anti")
     graded = ops.classify(wells, responses).persist()
     try:
-        heads = store.append(CONFIG_TABLE, ops.headers(graded, as_of))
-        details = store.append(DETAILS_TABLE, ops.stations(graded))
+        heads = ops.headers(graded, as_of)
+        if store.exists(CONFIG_TABLE):
+            heads = heads.join(store.read(CONFIG_TABLE), HEADER_KEYS, "left_anti").select(*heads.columns)
+        heads = store.append(CONFIG_TABLE, heads)
         report = store.replace("survey_coverage_report", ops.coverage(graded), staged=False)
+        details = store.append(DETAILS_TABLE, ops.stations(graded))
     finally:
         graded.unpersist()
     return {"headers": heads, "stations": details, "coverage": report, "responses": spark.read.parquet(store.path(RESPONSES_TABLE))}
