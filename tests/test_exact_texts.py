@@ -29,7 +29,7 @@ def test_a_body_is_one_whole_document(spark):
     bodies = {'{"a": 1}': "document", '\n\t{"a": 1} ': "document", "[1, 2]": "document", "5": "scalar", '{"a": 1}] junk': None,
               '{"a": 1} junk': None, '{"a": 1}, {"a": 2}': None, '{"a": 1': None, "": None, "{}": "document", None: None}
     frame = spark.createDataFrame([(b,) for b in bodies], "b string")
-    ok, members = js.object_members(F.col("b"), ["a"])
+    ok, members = js.object_members(F.col("b"), {"a": "string"})
     rows = frame.select("b", js.value_kind(F.col("b")).alias("kind"), ok.alias("ok"), members["a"].alias("a")).collect()
     assert {r.b: r.kind for r in rows} == bodies
     assert {r.b for r in rows if r.ok} == {b for b, kind in bodies.items() if kind == "document" and "{" in b}

@@ -108,4 +108,4 @@ def test_element_records_and_paths(spark, scale):
             assert rows == [] and paths[key]["ELEMENT_COUNT"] is None
         meta = doc.get("metadata") if isinstance(doc, dict) else None
         uwi = meta.get("uwi") if isinstance(meta, dict) else None
-        assert paths[key]["META_UWI"] == (uwi if isinstance(uwi, str) else None if uwi is None else str(uwi))
+        assert paths[key]["META_UWI"] == (uwi if isinstance(uwi, str) else None)

@@ -7,9 +7,8 @@ exactly one document by parsing it as the first of two array items, the
 second being a marker that is only reached when nothing follows the document
 (the same parse yields the top-level members), and (2) read each path on its own, so that a bad
 value in one place leaves the others intact.
-Nested values are first taken as raw JSON text and parsed again one level
-down; Spark re-serialises them in strict JSON, so the inner parses need no
-lenient options.
+Values whose type matters are read as variants, which keep it.  Array items
+are first taken as raw JSON text and parsed again one by one.
 """
 from __future__ import annotations
 
@@ -33,10 +32,10 @@ def _wrapped(text: Column, schema: str, bare_names: bool, marker: str) -> Column
     return F.from_json(F.concat(F.lit("["), text, F.lit(f", {marker}]")), schema, options(bare_names))
 
 
-def object_members(text: Column, names: list[str], bare_names: bool = False) -> tuple[Column, Column]:
+def object_members(text: Column, types: dict[str, str], bare_names: bool = False) -> tuple[Column, Column]:
     """One parse giving (whether the whole text is one JSON object, the
-    struct of the named top-level members as raw JSON text)."""
-    schema = "array<struct<" + ",".join(f"`{n}`:string" for n in [*names, MARKER]) + ">>"
+    struct of the named top-level members, null where of another type)."""
+    schema = "array<struct<" + ",".join(f"`{n}`:{t}" for n, t in {**types, MARKER: "string"}.items()) + ">>"
     arr = _wrapped(text, schema, bare_names, f'{{"{MARKER}": "1"}}')
     ok = (F.size(arr) == 2) & arr[0].isNotNull() & (F.get(arr, F.lit(1))[MARKER] == "1")
     return F.coalesce(ok, F.lit(False)), arr[0]
@@ -51,9 +50,20 @@ def value_kind(text: Column, bare_names: bool = False) -> Column:
     return F.when(single & first.isin("{", "["), F.lit("document")).when(single, F.lit("scalar"))
 
 
-def array_items_text(text: Column) -> Column:
-    """A JSON array's items as raw text; null when the text is not an array."""
-    return F.from_json(text, "array<string>", options(True))
+def as_text(value: Column) -> Column:
+    """A variant of any type as text."""
+    return F.try_variant_get(value, "$", "string")
+
+
+def text_only(value: Column) -> Column:
+    """The text that a variant holds; null for other types."""
+    return F.when(F.schema_of_variant(value) == "STRING", as_text(value))
+
+
+def whole_number_only(value: Column) -> Column:
+    """The whole number that a variant holds; null for fractions and other types."""
+    number = F.when(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)"), F.try_variant_get(value, "$", "double"))
+    return F.when(number == F.floor(number), F.try_variant_get(value, "$", "bigint"))
 
 
 def read_struct(text: Column, schema: str) -> Column:

@@ -5,6 +5,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from wellhouse.sources.tables import checkpointed
+
 
 def first_per_group(df: DataFrame, group: list[str], order: list[Column]) -> DataFrame:
     """One row per group: the smallest by ``order`` (then by all columns).
@@ -38,8 +40,8 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "POSITION",
     sums, group = sums or {}, list(group or [])
     n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     flags = [v.cast("long").alias(f"_v_{k}") for k, v in sums.items()]
-    ranged = (df.select("*", *flags).repartitionByRange(n, *[F.col(g) for g in group], *order)
-              .withColumn("_pid", F.spark_partition_id()).checkpoint())
+    ranged = checkpointed(df.select("*", *flags).repartitionByRange(n, *[F.col(g) for g in group], *order)
+                          .withColumn("_pid", F.spark_partition_id()))
     inside = Window.partitionBy("_pid", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranged.select("*", F.count(F.lit(1)).over(inside).alias("_local_n"),
                           *[F.sum(f"_v_{k}").over(inside).alias(f"_r_{k}") for k in sums])

@@ -119,6 +119,14 @@ def incremental_rows(readings: DataFrame, wells: DataFrame, history: DataFrame,
     return out.select("WELL_KEY", "DATE_TIME", "ENERTIA_CODE", *MEASURES)
 
 
+def readings_missed_by(readings: DataFrame, last_run) -> DataFrame:
+    """Readings that a load on ``last_run`` can't have taken: recorded since,
+    or of days that were not settled then.  Both tests reach the scan."""
+    run = _date(last_run).cast("timestamp_ntz")
+    recorded = F.col("RECORDED_AT")
+    return readings.where((F.col("DATE_TIME") >= settled_cutoff(last_run)) | (recorded >= run) | recorded.isNull())
+
+
 def affected_days(readings: DataFrame, well_keys: DataFrame, target: DataFrame, since, as_of,
                   lengths: Sequence[int]) -> DataFrame:
     """Well-days of the settled readings that the target lacks ('insert') or

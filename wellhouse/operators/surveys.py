@@ -14,25 +14,22 @@ from wellhouse.functions.time import parse_iso_utc, utc_to_local
 from wellhouse.operators.common import number_rows
 
 STATION_SCHEMA = "struct<station_md_uscust:double,station_tvd_uscust:double>"
-METADATA_SCHEMA = "struct<uwi:string,retrieved:string,count:string,source:string>"
+BODY_MEMBERS = {"metadata": "struct<uwi:variant,retrieved:variant,count:variant,source:variant>",
+                "elements": "array<string>"}
 SURVEY_URL = "https://survey.invalid/stations"
 LOCAL_ZONE = "America/Anchorage"
 
 
 def parse_body(body: Column, bare_names: bool) -> Column:
     """Struct of a response body: PARSED (the whole text is one object),
-    metadata fields as text, ITEMS (raw elements, null unless an array) and
-    ELEMENTS (each item read by field name)."""
-    ok, members = js.object_members(body, ["metadata", "elements"], bare_names)
-    meta = js.read_struct(members["metadata"], METADATA_SCHEMA)
-    items = js.array_items_text(members["elements"])
+    METADATA (its fields with their types), ITEMS (raw elements, null unless
+    an array) and ELEMENTS (each item read by field name)."""
+    ok, members = js.object_members(body, BODY_MEMBERS, bare_names)
+    items = members["elements"]
     elements = F.transform(items, lambda e: js.read_struct(e, STATION_SCHEMA))
     return F.struct(
         ok.alias("PARSED"),
-        F.when(ok, meta["uwi"]).alias("UWI"),
-        F.when(ok, meta["retrieved"]).alias("RETRIEVED"),
-        F.when(ok, meta["source"]).alias("SOURCE"),
-        F.when(ok, meta["count"].try_cast("bigint")).alias("COUNT"),
+        F.when(ok, members["metadata"]).alias("METADATA"),
         F.when(ok, items).alias("ITEMS"),
         F.when(ok, elements).alias("ELEMENTS"),
     )
@@ -47,7 +44,8 @@ def lenient_parse(payloads: DataFrame) -> DataFrame:
     p = parsed_payloads(payloads, bare_names=True)
     return p.select(
         F.col("api").alias("API"), F.col("fetched_at").alias("FETCHED_AT"), F.col("P.PARSED").alias("PARSED"),
-        "P.UWI", "P.RETRIEVED", "P.SOURCE", "P.COUNT", "P.ELEMENTS")
+        *[js.as_text(F.col(f"P.METADATA.{c}")).alias(c.upper()) for c in ("uwi", "retrieved", "source")],
+        js.as_text(F.col("P.METADATA.count")).try_cast("bigint").alias("COUNT"), "P.ELEMENTS")
 
 
 def quarantine(payloads: DataFrame) -> DataFrame:
@@ -68,7 +66,8 @@ def metadata_paths(payloads: DataFrame) -> DataFrame:
     p = parsed_payloads(payloads, bare_names=True)
     return p.select(
         F.col("api").alias("API"), F.col("fetched_at").alias("FETCHED_AT"),
-        F.col("P.UWI").alias("META_UWI"), F.col("P.COUNT").alias("META_COUNT"),
+        js.text_only(F.col("P.METADATA.uwi")).alias("META_UWI"),
+        js.whole_number_only(F.col("P.METADATA.count")).alias("META_COUNT"),
         F.try_element_at(F.col("P.ELEMENTS"), F.lit(1))["station_md_uscust"].alias("FIRST_MD"),
         F.size(F.col("P.ITEMS")).alias("ELEMENT_COUNT").cast("int"),
     ).withColumn("ELEMENT_COUNT", F.when(F.col("ELEMENT_COUNT") >= 0, F.col("ELEMENT_COUNT")))
@@ -84,10 +83,10 @@ def element_records(payloads: DataFrame) -> DataFrame:
 
 
 def retrieval_times(payloads: DataFrame) -> DataFrame:
-    p = parsed_payloads(payloads, bare_names=True).where(F.col("P.RETRIEVED").isNotNull())
-    return p.select(F.col("api").alias("API"), F.col("fetched_at").alias("FETCHED_AT"),
-                    F.col("P.RETRIEVED").alias("RETRIEVED_TEXT"),
-                    parse_iso_utc(F.col("P.RETRIEVED")).alias("RETRIEVED_UTC"))
+    p = parsed_payloads(payloads, bare_names=True).select(
+        F.col("api").alias("API"), F.col("fetched_at").alias("FETCHED_AT"),
+        js.text_only(F.col("P.METADATA.retrieved")).alias("RETRIEVED_TEXT"))
+    return p.where(F.col("RETRIEVED_TEXT").isNotNull()).withColumn("RETRIEVED_UTC", parse_iso_utc(F.col("RETRIEVED_TEXT")))
 
 
 def retrieval_local_times(payloads: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:

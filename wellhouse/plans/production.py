@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wellhouse import DEFAULT_AREAS, DEFAULT_AS_OF
 from wellhouse.operators import production as ops
 from wellhouse.operators import wells as well_ops
 from wellhouse.plans.common import Inputs, code_lengths
 from wellhouse.plans.wells import basic_master
-from wellhouse.schemas import PRODUCTION_HISTORY
-from wellhouse.sources.tables import TableStore
+from wellhouse.schemas import MEASURES, PRODUCTION_HISTORY
+from wellhouse.sources.tables import TableStore, checkpointed
 
 HISTORY = "production_history"
+LOADED_WELLS = "production_loaded_wells"
 MONTH = "_MONTH"
 HISTORY_KEYS = ["WELL_KEY", "DATE_TIME"]
+STORED_HISTORY = StructType([*PRODUCTION_HISTORY.fields, StructField(MONTH, IntegerType())])
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -26,7 +29,10 @@ def with_month(df: DataFrame) -> DataFrame:
 
 
 def read_history(store: TableStore, name: str = HISTORY) -> DataFrame:
-    return store.read(name).drop(MONTH) if store.holds_files(name) else spark_empty(store)
+    """The stored history in its declared columns; empty before the first load."""
+    if not store.exists(name):
+        return store.spark.createDataFrame([], PRODUCTION_HISTORY)
+    return store.read(name, STORED_HISTORY).drop(MONTH)
 
 
 def in_scope_parents(inputs: Inputs, areas=DEFAULT_AREAS) -> DataFrame:
@@ -45,8 +51,11 @@ def history_frame(inputs: Inputs, as_of=DEFAULT_AS_OF, areas=DEFAULT_AREAS, grai
 def load_history(store: TableStore, history: DataFrame) -> DataFrame:
     """Drop the history table and load the rebuilt rows in one overwrite.
     The rows are computed from the readings only, never from the table, so
-    no staging copy is needed."""
-    store.replace(HISTORY, with_month(history), partition_by=MONTH, cluster_by=["WELL_KEY"], staged=False)
+    no staging copy is needed.  What earlier increments had read no longer
+    counts, so the next one looks at all readings."""
+    if store.exists(LOADED_WELLS):
+        store.truncate(LOADED_WELLS, store.columns(LOADED_WELLS))
+    store.replace(HISTORY, with_month(history), partition_by=MONTH, cluster_by=HISTORY_KEYS, staged=False)
     return read_history(store)
 
 
@@ -55,7 +64,7 @@ def production_history_rebuild(spark: SparkSession, base_dir: str, as_of=DEFAULT
     """Daily production per in-scope parent well, all completions summed,
     up to the last settled day; rebuilds the production history table."""
     history = history_frame(Inputs(spark, base_dir), as_of, areas)
-    return load_history(TableStore.for_run(spark, "production"), history)
+    return load_history(TableStore.for_run(spark, "production"), history).select(*history.columns)
 
 
 def settled_production_rows(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -80,21 +89,36 @@ def incremental_load(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF, are
     before it is appended; a stopped commit is redone as an idempotent
     upsert by the next run, so a rerun or a restart leaves the target as one
     clean run would.  Returns the appended rows.
-    """
-    wells = basic_master(inputs, areas)
-    store.recover(HISTORY, HISTORY_KEYS, MONTH)
-    history = read_history(store)
-    # the lowest mark is one scalar; as a constant it prunes the scan
-    lowest = (ops.high_water_marks(wells, history, as_of).where(~F.col("SKIP"))
-              .agg(F.min("MARK")).first()[0])
-    increment = ops.incremental_rows(inputs.completion_production, wells, history, as_of,
-                                     code_lengths(wells, "ENERTIA_CODE"), lowest_mark=lowest)
-    staged = store.append_new_keys(HISTORY, with_month(increment), HISTORY_KEYS, MONTH)
-    return staged.drop(MONTH)
 
-
-def spark_empty(store: TableStore) -> DataFrame:
-    return store.spark.createDataFrame([], PRODUCTION_HISTORY)
+    Wells that the last increment took with the same code can only lack
+    readings that it couldn't see, so closed and never producing wells don't
+    make the daily load read old readings again.  All readings after their
+    mark are read for other wells only.
+    """
+    store.recover(HISTORY, HISTORY_KEYS, MONTH, STORED_HISTORY)
+    wells = checkpointed(basic_master(inputs, areas).select("WELL_KEY", "ENERTIA_CODE"))
+    latest = checkpointed(read_history(store).groupBy("WELL_KEY").agg(F.max("DATE_TIME").alias("DATE_TIME")))
+    readings, parts, others = inputs.completion_production, [], wells
+    if store.exists(LOADED_WELLS):
+        loaded = store.read(LOADED_WELLS).withColumnsRenamed({"WELL_KEY": "_KEY", "ENERTIA_CODE": "_CODE"})
+        same = (wells["WELL_KEY"] == loaded["_KEY"]) & wells["ENERTIA_CODE"].eqNullSafe(loaded["_CODE"])
+        last_run = loaded.agg(F.min("AS_OF")).first()[0]
+        if last_run is not None:
+            others = wells.join(loaded, same, "left_anti")
+            parts.append((wells.join(loaded, same, "left_semi"), ops.readings_missed_by(readings, last_run)))
+    parts.append((others, readings))
+    increment = store.spark.createDataFrame([], PRODUCTION_HISTORY)
+    for some, rows in parts:
+        # the lowest mark is one scalar; as a constant it prunes the scan
+        lowest = ops.high_water_marks(some, latest, as_of).where(~F.col("SKIP")).agg(F.min("MARK")).first()[0]
+        if lowest is not None:
+            increment = increment.unionByName(ops.incremental_rows(
+                rows, some, latest, as_of, code_lengths(some, "ENERTIA_CODE"), lowest_mark=lowest))
+    touched = store.append_new_keys(HISTORY, with_month(increment), HISTORY_KEYS, MONTH, STORED_HISTORY)
+    store.replace(LOADED_WELLS, wells.withColumn("AS_OF", F.lit(str(as_of)).cast("date")), staged=False)
+    before = latest.withColumnRenamed("DATE_TIME", "_BEFORE")
+    return touched.join(before, "WELL_KEY", "left").where("_BEFORE is null or DATE_TIME > _BEFORE").select(
+        "WELL_KEY", "DATE_TIME", "ENERTIA_CODE", *MEASURES)
 
 
 def merge_late_readings(store: TableStore, inputs: Inputs, since, as_of=DEFAULT_AS_OF,
@@ -103,15 +127,14 @@ def merge_late_readings(store: TableStore, inputs: Inputs, since, as_of=DEFAULT_
     readings recorded since ``since``; returns the upserted rows with ACTION."""
     parents = in_scope_parents(inputs, areas)
     lengths = code_lengths(parents, "WELL_KEY")
-    store.recover(HISTORY, HISTORY_KEYS, MONTH)
+    store.recover(HISTORY, HISTORY_KEYS, MONTH, STORED_HISTORY)
     target = read_history(store)
-    affected = ops.affected_days(inputs.completion_production, parents, target, since, as_of, lengths)
-    affected = store.replace("_late_merge_days", affected)
+    affected = checkpointed(ops.affected_days(inputs.completion_production, parents, target, since, as_of, lengths))
     # the earliest affected day is one scalar; as a constant it prunes the wide scan
     first_day = affected.agg(F.min("DATE_TIME")).first()[0]
     changes = ops.late_merge_changes(inputs.completion_production, parents, affected, as_of, lengths, first_day)
-    staged = store.upsert(HISTORY, with_month(changes), HISTORY_KEYS, MONTH, schema=None)
-    return staged.drop(MONTH)
+    touched = store.upsert(HISTORY, with_month(changes.drop("ACTION")), HISTORY_KEYS, MONTH, STORED_HISTORY)
+    return touched.join(affected, HISTORY_KEYS).select(*changes.columns)
 
 
 def incremental_daily_catchup(spark: SparkSession, base_dir: str, first_run="2024-07-01",

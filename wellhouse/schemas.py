@@ -65,8 +65,9 @@ INPUTS = {
     ),
 }
 
-# Daily production per well, as loaded into the production target.
-PRODUCTION_HISTORY = _struct(("WELL_KEY", S), ("DATE_TIME", DT), *[(m, D) for m in MEASURES])
+# Daily production per well, as loaded into the production target; only
+# increments fill the code that matched their readings.
+PRODUCTION_HISTORY = _struct(("WELL_KEY", S), ("DATE_TIME", DT), *[(m, D) for m in MEASURES], ("ENERTIA_CODE", S))
 
 # Wellbore configuration table (header rows).
 WELLBORE_CONFIG = _struct(

@@ -41,6 +41,12 @@ def warehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The frame's rows as they are now, kept in the shared checkpoint folder."""
+    warehouse_root(df.sparkSession)
+    return df.checkpoint()
+
+
 class _FileSystem:
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
@@ -88,12 +94,13 @@ def clustered(df: DataFrame, partition_by: str | None, cluster_by: list[str] | N
     """Range-partition rows on the table's partition column (then the given
     keys) before a partitioned write: each task writes a few contiguous
     partitions instead of a file for every partition it happens to hold,
-    and a large partition is still split across tasks."""
+    and a large partition is still split across tasks.  Files are sorted by
+    the keys, so that a lookup skips most row groups."""
     if not partition_by:
         return df
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in [partition_by, *(cluster_by or [])]]
-    return df.repartitionByRange(n, *cols)
+    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
 
 
 class TableStore:
@@ -189,57 +196,66 @@ class TableStore:
                cluster_by: list[str] | None = None, staged: bool = True) -> DataFrame:
         """Append a batch; returns the appended rows.
 
-        The batch is staged first so that a frame reading this table is
+        The batch is checkpointed first so that a frame reading this table is
         computed completely before the table changes; ``staged=False`` skips
         that copy for frames that do not read the table.  Plain appends are
         not repeatable; increments use ``append_new_keys``.
         """
-        stage = self._stage(name, df) if staged else None
-        batch = self.spark.read.parquet(stage) if staged else df
+        batch = checkpointed(df) if staged else df
         writer = clustered(batch, partition_by, cluster_by).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(self.path(name))
-        if stage:
-            self.fs.touch(f"{stage}/{_COMMITTED}")
-            return batch
-        return self.read(name) if not partition_by else batch
+        return batch if staged or partition_by else self.read(name)
 
-    def append_new_keys(self, name: str, df: DataFrame, keys: list[str], partition_by: str) -> DataFrame:
+    def append_new_keys(self, name: str, df: DataFrame, keys: list[str], partition_by: str,
+                        schema: StructType | None = None) -> DataFrame:
         """Append rows whose keys the table does not hold yet (an increment).
 
         The batch is staged, appended in one write, then marked committed.
         If a run stops between staging and the mark, the next write redoes
         the commit as an upsert of the staged rows, which also removes any
         rows a half-finished append left behind, so the table ends as one
-        clean run would leave it.
+        clean run would leave it.  Returns the table's rows in the partitions
+        that got new ones.
         """
-        self.recover(name, keys, partition_by)
+        self.recover(name, keys, partition_by, schema)
         stage = self._stage(name, df)
-        batch = self.spark.read.parquet(stage)
-        (clustered(batch, partition_by, keys).write.mode("append").partitionBy(partition_by)
+        touched = self._commit_append(name, stage, keys, partition_by)
+        self._finish(stage)
+        return self._partitions(name, partition_by, touched, schema or df.schema)
+
+    def _touched(self, stage: str, partition_by: str) -> list:
+        """The staged rows' partitions, one value each; as constants they prune reads."""
+        return [row[0] for row in self.spark.read.parquet(stage).select(partition_by).distinct().collect()]
+
+    def _partitions(self, name: str, partition_by: str, values: list, schema: StructType) -> DataFrame:
+        return self.read(name, schema).where(F.col(partition_by).isin(values))
+
+    def _commit_append(self, name: str, stage: str, keys: list[str], partition_by: str) -> list:
+        (clustered(self.spark.read.parquet(stage), partition_by, keys).write.mode("append").partitionBy(partition_by)
          .parquet(self.path(name)))
-        self.fs.touch(f"{stage}/{_COMMITTED}")
-        return batch
+        return self._touched(stage, partition_by)
 
     def upsert(self, name: str, df: DataFrame, keys: list[str], partition_by: str,
                schema: StructType | None = None) -> DataFrame:
         """Insert or replace rows by key; only touched partitions are rewritten.
 
         The frame must hold at most one row per key.  A rerun with the same
-        rows leaves the table unchanged.  Returns the staged rows.
+        rows leaves the table unchanged.  Returns the table's rows in the
+        partitions that were touched.
         """
-        self.recover(name, keys=keys, partition_by=partition_by)
+        self.recover(name, keys, partition_by, schema)
         stage = self._stage(name, df)
-        self._commit_upsert(name, stage, keys, partition_by, schema)
-        self.fs.touch(f"{stage}/{_COMMITTED}")
-        return self.spark.read.parquet(stage)
+        touched = self._commit_upsert(name, stage, keys, partition_by, schema)
+        self._finish(stage)
+        return self._partitions(name, partition_by, touched, schema or df.schema)
 
-    def _commit_upsert(self, name, stage, keys, partition_by, schema):
+    def _commit_upsert(self, name: str, stage: str, keys: list[str], partition_by: str,
+                       schema: StructType | None) -> list:
         changes = self.spark.read.parquet(stage)
+        touched = self._touched(stage, partition_by)
         if self.holds_files(name):
-            # A value for each touched partition; as constants they prune the read.
-            touched = [row[0] for row in changes.select(partition_by).distinct().collect()]
             kept = (self.read(name, schema).where(F.col(partition_by).isin(touched))
                     .join(changes.select(*keys), keys, "left_anti"))
             merged = kept.unionByName(changes, allowMissingColumns=True)
@@ -251,13 +267,14 @@ class TableStore:
          .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
          .parquet(self.path(name)))
         self._finish(redo)
+        return touched
 
-    def recover(self, name: str, keys: list[str], partition_by: str) -> None:
+    def recover(self, name: str, keys: list[str], partition_by: str, schema: StructType | None = None) -> None:
         """Commit keyed batches left staged by a stopped run; redoing an
         upsert commit is harmless, so no batch is lost or counted twice."""
         for stage in self.pending(name):
-            self._commit_upsert(name, stage, keys, partition_by, None)
-            self.fs.touch(f"{stage}/{_COMMITTED}")
+            self._commit_upsert(name, stage, keys, partition_by, schema)
+            self._finish(stage)
 
     def write_csv_snapshot(self, name: str, df: DataFrame, stamp: str) -> str:
         """Headed CSV in a folder named after the run time, colons as dashes."""

@@ -36,8 +36,8 @@ def start_daily_rollup(rollup: DataFrame, store: TableStore, table: str, checkpo
     value of a well-day is idempotent, so a replayed batch changes nothing."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        store.upsert(table, batch.withColumn(MONTH, (F.year("DATE_TIME") * 100 + F.month("DATE_TIME")).cast("int")),
-                     HISTORY_KEYS, MONTH)
+        rows = batch.withColumn(MONTH, (F.year("DATE_TIME") * 100 + F.month("DATE_TIME")).cast("int"))
+        store.upsert(table, rows, HISTORY_KEYS, MONTH, rows.schema)
 
     writer = (rollup.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint).queryName(f"daily_rollup_{table}"))
