@@ -170,6 +170,28 @@ def export_quarantine(lines: DataFrame) -> DataFrame:
     return lines.select("FILE_NAME", "LINE_NO", "LINE", reason.alias("REASON")).where(F.col("REASON").isNotNull())
 
 
+def export_reconciliation(entries: DataFrame, properties: DataFrame, lines: DataFrame) -> DataFrame:
+    """Exported forecast lines against the decline lines of the economics
+    database, counted per well and scenario.  Lines that differ only in
+    blanks are alike and count once on each side."""
+    wells = properties.select("propnum", keys.parent_key("ENERTIA_CODE").alias("_WELL")).distinct()
+    loaded = lines.join(wells, lines["WELL_KEY"] == wells["propnum"]).select(
+        F.col("_WELL").alias("WELL_KEY"), "QUALIFIER", "KEYWORD", "EXPRESSION", F.lit(False).alias("_EXPORTED"))
+    exported = entries.select(F.col("API").alias("WELL_KEY"), "QUALIFIER", "KEYWORD", "EXPRESSION",
+                              F.lit(True).alias("_EXPORTED"))
+    both = exported.union(loaded).where("WELL_KEY is not null and QUALIFIER is not null")
+    alike = both.groupBy("WELL_KEY", F.upper(F.rtrim("QUALIFIER")).alias("SCENARIO"), F.trim("KEYWORD").alias("_K"),
+                         F.regexp_replace(F.trim("EXPRESSION"), " +", " ").alias("_E")).agg(
+        F.bool_or("_EXPORTED").alias("_OUT"), F.bool_or(~F.col("_EXPORTED")).alias("_IN"))
+    counts = alike.groupBy("WELL_KEY", "SCENARIO").agg(
+        F.count_if("_OUT").alias("EXPORTED_LINES"), F.count_if("_IN").alias("LOADED_LINES"),
+        F.count_if(F.col("_OUT") & F.col("_IN")).alias("COMMON_LINES"))
+    status = (F.when(F.col("LOADED_LINES") == 0, "not_loaded").when(F.col("EXPORTED_LINES") == 0, "not_exported")
+              .when((F.col("EXPORTED_LINES") == F.col("COMMON_LINES")) & (F.col("LOADED_LINES") == F.col("COMMON_LINES")), "same")
+              .otherwise("different"))
+    return counts.withColumn("STATUS", status)
+
+
 def forecast_vs_actual(properties: DataFrame, lines: DataFrame, history: DataFrame,
                        areas: Iterable[str] = DECLINE_AREAS, scenarios: Iterable[str] = PLANNING_SCENARIOS) -> DataFrame:
     """Per well, scenario and start month: the initial gas rate forecast for

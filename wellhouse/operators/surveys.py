@@ -6,6 +6,7 @@ from typing import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from wellhouse import DEFAULT_AREAS
 from wellhouse.functions import json as js
@@ -227,6 +228,38 @@ def depth_vs_gis(station_rows: DataFrame, enriched: DataFrame) -> DataFrame:
     return j.withColumn("DIFFERENCE", F.col("SURVEY_MAX_MD") - F.col("GIS_TOTAL_DEPTH"))
 
 
+def perforation_depths(completions: DataFrame, station_rows: DataFrame) -> DataFrame:
+    """True vertical depth of each completion's perforations, by linear
+    interpolation between the well's neighbouring stations and the surface.
+
+    Stations without a possible depth are left out.  Depths below the last
+    station, impossible ones, and those of wells without stations are null."""
+    md, tvd = F.col("DEVIATION_MD"), F.col("DEVIATION_TVD")
+    known = station_rows.where(~F.isnan(md) & (md >= 0) & (tvd >= 0) & (tvd <= md)).select(
+        F.col("WELL_KEY").alias("_WELL"), md.alias("_MD"), tvd.alias("_TVD"))
+    surface = known.select("_WELL").distinct().select("_WELL", F.lit(0.0).alias("_MD"), F.lit(0.0).alias("_TVD"))
+    known = known.union(surface).groupBy("_WELL", "_MD").agg(F.min("_TVD").alias("_TVD"))
+    ends = {"TOP": F.col("TOP_PERF_MD").cast("double"), "BOTTOM": F.col("BOTTOM_PERF_MD").cast("double")}
+    out = completions.select("WELL_KEY", keys.parent_key("WELL_KEY").alias("_WELL"),
+                             *[c.alias(f"{end}_PERFORATION_MD") for end, c in ends.items()])
+    asked = out.select("_WELL", F.explode(F.array(*[f"{end}_PERFORATION_MD" for end in ends])).alias("_MD")).where(
+        ~F.isnan("_MD") & (F.col("_MD") >= 0)).distinct()
+    well = Window.partitionBy("_WELL").orderBy("_MD")
+    station = F.when(F.col("_TVD").isNotNull(), F.struct("_MD", "_TVD"))
+    both = known.unionByName(asked.withColumn("_ASKED", F.lit(True)), allowMissingColumns=True).select(
+        "_WELL", "_MD", "_ASKED",
+        F.last(station, ignorenulls=True).over(well.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("_UP"),
+        F.first(station, ignorenulls=True).over(well.rangeBetween(Window.currentRow, Window.unboundedFollowing)).alias("_LOW"))
+    share = F.try_divide(F.col("_MD") - F.col("_UP._MD"), F.col("_LOW._MD") - F.col("_UP._MD"))
+    depth = F.when(F.col("_UP._MD") == F.col("_MD"), F.col("_UP._TVD")).otherwise(
+        F.col("_UP._TVD") + share * (F.col("_LOW._TVD") - F.col("_UP._TVD")))
+    depths = both.where("_ASKED").select("_WELL", "_MD", depth.alias("_TVD"))
+    for end in ends:
+        names = {"_MD": f"{end}_PERFORATION_MD", "_TVD": f"{end}_PERFORATION_TVD"}
+        out = out.join(depths.withColumnsRenamed(names), ["_WELL", names["_MD"]], "left")
+    return out.select("WELL_KEY", *[f"{end}_PERFORATION_{d}" for end in ends for d in ("MD", "TVD")])
+
+
 def stations_json(classified: DataFrame) -> DataFrame:
     """One JSON document per usable well with its stations in order; null
     depths are written as null."""

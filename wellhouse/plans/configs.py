@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from wellhouse import DEFAULT_AS_OF
 from wellhouse.operators import configs as ops
 from wellhouse.operators import surveys as survey_ops
+from wellhouse.operators.well_days import config_in_force
 from wellhouse.plans.common import Inputs
+from wellhouse.plans.production import history_frame
 from wellhouse.plans.surveys import classified
 from wellhouse.schemas import WELLBORE_CONFIG
 from wellhouse.sources.tables import TableStore
@@ -93,6 +95,12 @@ def current_wellbore_config(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS
     return ops.current_config(assembled(Inputs(spark, base_dir), as_of))
 
 
+def production_day_wellbore_config(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The wellbore configuration in force on every well-day of the history."""
+    inputs = Inputs(spark, base_dir)
+    return config_in_force(history_frame(inputs, as_of), assembled(inputs, as_of))
+
+
 def config_dates_iso_text(spark: SparkSession, base_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Local configuration dates as UTC ISO 8601 text."""
     return ops.iso_dates(Inputs(spark, base_dir).config_registry, zone)

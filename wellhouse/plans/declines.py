@@ -59,6 +59,13 @@ def forecast_export_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.export_quarantine(ops.export_lines(Inputs(spark, base_dir).forecast_exports))
 
 
+def forecast_export_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exported forecasts that the economics database lacks or holds differently."""
+    i = Inputs(spark, base_dir)
+    entries = ops.export_entries(ops.export_lines(i.forecast_exports))
+    return ops.export_reconciliation(entries, i.econ_properties, i.decline_lines)
+
+
 def forecast_vs_actual_gas(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Each well's forecast initial gas rate, by scenario and start month,
     against its actual average daily gas in that month."""

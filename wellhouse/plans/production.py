@@ -2,12 +2,15 @@
 the daily schedule, and the reports built on the daily history."""
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from wellhouse import DEFAULT_AREAS, DEFAULT_AS_OF
 from wellhouse.operators import production as ops
+from wellhouse.operators import well_days
 from wellhouse.operators import wells as well_ops
 from wellhouse.plans.common import Inputs, code_lengths
 from wellhouse.plans.wells import basic_master
@@ -186,6 +189,20 @@ def monthly_well_production(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS
     return ops.monthly_production(history_frame(Inputs(spark, base_dir), as_of))
 
 
+def well_downtime_periods(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Each well's periods without production up to the last settled day."""
+    last_settled = date.fromisoformat(str(as_of)) - timedelta(days=2)
+    return well_days.downtime_periods(history_frame(Inputs(spark, base_dir), as_of), last_settled)
+
+
+def type_well_gas_profile(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Typical gas rate per field and month on production."""
+    inputs = Inputs(spark, base_dir)
+    monthly = checkpointed(ops.monthly_production(history_frame(inputs, as_of)))
+    first_month = monthly.agg(F.min("MONTH")).first()[0]
+    return well_days.type_well_profile(monthly, basic_master(inputs), first_month)
+
+
 def cumulative_production_to_date(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Running cumulative gas, oil and water per well."""
     return ops.cumulative_production(history_frame(Inputs(spark, base_dir), as_of))

@@ -3,7 +3,10 @@ headers and stations, coverage, and the JSON and time views of the saved
 responses."""
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wellhouse import DEFAULT_AS_OF
 from wellhouse.operators import surveys as ops
@@ -110,6 +113,24 @@ def deviation_survey_import(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS
     return out["stations"]
 
 
+def survey_station_loads_rerun(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The import run twice on the same tables: what each run loaded per well
+    and what the tables hold afterwards.  The second run must load nothing."""
+    store, inputs = TableStore.for_run(spark, "surveys"), Inputs(spark, base_dir)
+    first = import_surveys(store, inputs, as_of)["stations"]
+    second = import_surveys(store, inputs, as_of)["stations"]
+    parts = {"FIRST_RUN_STATIONS": first, "SECOND_RUN_STATIONS": second,
+             "HEADER_ROWS": store.read(CONFIG_TABLE), "STATION_ROWS": store.read(DETAILS_TABLE)}
+    rows = reduce(DataFrame.union, [df.select("WELL_KEY", F.lit(name).alias("_PART")) for name, df in parts.items()])
+    return rows.groupBy("WELL_KEY").agg(*[F.count_if(F.col("_PART") == name).alias(name) for name in parts])
+
+
+def perforation_true_depths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vertical depths of all completions' perforations, from the deviation surveys."""
+    inputs = Inputs(spark, base_dir)
+    return ops.perforation_depths(inputs.completions, ops.stations(classified(inputs)))
+
+
 def survey_station_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Impossible or unusable stations per usable survey."""
     return ops.station_checks(classified(Inputs(spark, base_dir)))

@@ -159,8 +159,9 @@ class TableStore:
 
     def pending(self, name: str) -> list[str]:
         """Staged batches that were written completely but not committed."""
-        return [s for s in self.fs.children(f"{self.root}/_staging/{name}")
-                if self.fs.exists(f"{s}/_SUCCESS") and not self.fs.exists(f"{s}/{_COMMITTED}")]
+        folder = f"{self.root}/_staging/{name}"
+        stages = [f"{folder}/{s.rsplit('/', 1)[1]}" for s in self.fs.children(folder)]
+        return [s for s in stages if self.fs.exists(f"{s}/_SUCCESS") and not self.fs.exists(f"{s}/{_COMMITTED}")]
 
     # -- writes ----------------------------------------------------------
     def create(self, name: str, schema: StructType, partition_by: str | None = None) -> None:
