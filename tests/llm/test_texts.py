@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wellhouse.llm import language_model
 from wellhouse.llm.decontamination import contaminated
 from wellhouse.llm.language_model import score_documents
 from wellhouse.llm.personal_data import estimate_labels, find_personal_data, redact
@@ -119,6 +121,22 @@ def test_the_network_beats_word_frequencies_on_held_out_texts(likelihoods):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def test_the_network_trains_on_every_training_document(spark, monkeypatch):
+    seen, train = [], language_model.train_model
+    monkeypatch.setattr(language_model, "train_model", lambda docs, *a: seen.append(docs.count()) or train(docs, *a))
+    docs = spark.range(4000).selectExpr("id as doc_id", "concat('text number ', id) as text")
+    score_documents(docs, F.col("doc_id") % 10 == 0)
+    assert seen[-1] == 3600
+
+
+def test_short_batches_are_learnt(spark):
+    counted = spark.createDataFrame([(language_model.END, 1), (language_model.code_of(b"word"), 1)], "code long, n long")
+    model = language_model.GatedModel(language_model.Vocabulary.of(counted))
+    before = model.flat()
+    model.train(np.array([1, 0]))
+    assert (model.flat() != before).any()
+
+
 def test_no_training_documents(spark):
     docs = spark.createDataFrame([(10, "some words")], "doc_id long, text string")
     row = score_documents(docs, F.lit(True)).first()

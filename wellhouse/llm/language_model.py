@@ -6,8 +6,9 @@ words belong to classes by their spelling; the network predicts the class, and
 the counts tell the word within it.  So the counts, which grow with the
 corpus, stay in a distributed table, and the network is of fixed size.
 
-The network is trained by truncated backpropagation on a share of the
-training documents: each task trains a copy, and the copies are averaged.
+The network is trained by truncated backpropagation on every training
+document: each task trains a copy, and the copies are averaged.  They start
+from a network trained on a sample, so that their averages fit together.
 The hidden state is carried from window to window, so a score covers the
 complete document.
 """
@@ -30,7 +31,8 @@ GROUPS, GROUP_SIZE = 32, 32  # classes of frequent words, and words in each
 FREQUENT = GROUPS * GROUP_SIZE
 SPELLINGS = 32  # classes of rarer words
 KNOWN = 200_000  # words whose counts every task holds
-HIDDEN, WINDOW, STREAMS = 16, 32, 32
+HIDDEN, WINDOW = 16, 32
+STREAMS, STEPS = 256, 100  # texts trained side by side at most, and steps that a small batch still gets
 SMOOTHING = 0.1
 END = -1  # code of a document's end; words have codes below it
 LOG10 = float(np.log(10))
@@ -145,6 +147,8 @@ class GatedModel:
             "class_bias": log(np.append(classes, vocabulary.rare_tokens + SMOOTHING)),
             "word": np.zeros((GROUPS, HIDDEN, GROUP_SIZE), np.float32),
             "word_bias": log(frequent).reshape(GROUPS, GROUP_SIZE)}
+        self.first, self.second = ({k: np.zeros_like(v) for k, v in self.p.items()} for _ in range(2))
+        self.steps = 0
 
     def flat(self) -> np.ndarray:
         return np.concatenate([x.ravel() for x in self.p.values()])
@@ -209,42 +213,58 @@ class GatedModel:
         return out
 
     def train(self, symbols: np.ndarray, rate: float = 0.01) -> None:
-        """Truncated backpropagation over documents that each end in symbol 0."""
-        length = (len(symbols) - 1) // STREAMS
-        if length < 1:
+        """Truncated backpropagation over documents that each end in symbol 0.
+
+        The text is cut into streams of equal length; the last one is filled
+        up from the start, so no word is left out.
+        """
+        if not len(symbols):
             return
-        x = symbols[:length * STREAMS].reshape(STREAMS, length).T
-        y = symbols[1:length * STREAMS + 1].reshape(STREAMS, length).T
-        h = np.zeros((STREAMS, HIDDEN), np.float32)
-        first = {k: np.zeros_like(v) for k, v in self.p.items()}
-        second = {k: np.zeros_like(v) for k, v in self.p.items()}
-        for number, start in enumerate(range(0, length, WINDOW), 1):
+        streams = min(STREAMS, max(1, len(symbols) // (WINDOW * STEPS)))
+        length = -(-len(symbols) // streams)
+        y = np.resize(symbols, length * streams)
+        x = np.append(0, y[:-1]).reshape(streams, length).T
+        y = y.reshape(streams, length).T
+        h = np.zeros((streams, HIDDEN), np.float32)
+        for start in range(0, length, WINDOW):
+            self.steps += 1
             gradient = {k: np.zeros_like(v) for k, v in self.p.items()}
             kept, states = [], []
             for xt in x[start:start + WINDOW]:
                 old = h * (xt != 0)[:, None]  # a new document starts from nothing
                 h, *gates = self.step(xt, old)
-                kept.append((xt, old, *gates))
+                kept.append((old, *gates))
                 states.append(h)
             back = np.concatenate(states)
             self.log_probabilities(back, y[start:start + WINDOW].ravel(), gradient)
-            back = back.reshape(-1, STREAMS, HIDDEN)
-            later = np.zeros_like(h)
+            back = back.reshape(-1, streams, HIDDEN)
+            olds, resets, keeps, news, parts = map(np.stack, zip(*kept))
+            to_new, to_reset = (1 - keeps) * (1 - news * news), parts * resets * (1 - resets)
+            to_keep = (olds - news) * keeps * (1 - keeps)
+            goes_on = (x[start:start + WINDOW] != 0)[:, :, None]
+            own = np.empty((len(kept), streams, 3 * HIDDEN), np.float32)  # gradients of what the state adds to the gates
+            new = np.empty_like(olds)
+            later, turned = np.zeros_like(h), np.ascontiguousarray(self.p["state"].T)
             for t in range(len(kept) - 1, -1, -1):
-                xt, old, reset, keep, new, part = kept[t]
                 d = back[t] + later
-                d_new = d * (1 - keep) * (1 - new * new)
-                d_gates = np.hstack([d_new * part * reset * (1 - reset), d * (old - new) * keep * (1 - keep)])
-                d_own = np.hstack([d_gates, d_new * reset])
-                np.add.at(gradient["input"], xt, np.hstack([d_gates, d_new]))
-                gradient["state"] += old.T @ d_own
-                later = (d * keep + d_own @ self.p["state"].T) * (xt != 0)[:, None]
-            pace = rate * min(1.0, number / 20) / (1 + number / 500)
+                np.multiply(d, to_new[t], out=new[t])
+                np.multiply(new[t], to_reset[t], out=own[t, :, :HIDDEN])
+                np.multiply(d, to_keep[t], out=own[t, :, HIDDEN:2 * HIDDEN])
+                np.multiply(new[t], resets[t], out=own[t, :, 2 * HIDDEN:])
+                later = (d * keeps[t] + own[t] @ turned) * goes_on[t]
+            gradient["state"] = olds.reshape(-1, HIDDEN).T @ own.reshape(-1, 3 * HIDDEN)
+            own[:, :, 2 * HIDDEN:] = new
+            seen = x[start:start + WINDOW].ravel()
+            order = np.argsort(seen, kind="stable")
+            symbol, begins = np.unique(seen[order], return_index=True)
+            gradient["input"][symbol] = np.add.reduceat(own.reshape(len(seen), -1)[order], begins)
+            pace = rate * min(1.0, self.steps / 20) / (1 + self.steps / 500)
             for k, g in gradient.items():
-                g /= len(kept) * STREAMS
-                first[k] += 0.1 * (g - first[k])
-                second[k] += 0.01 * (g * g - second[k])
-                self.p[k] -= pace * (first[k] / (1 - 0.9 ** number)) / (np.sqrt(second[k] / (1 - 0.99 ** number)) + 1e-6)
+                g /= len(seen)
+                self.first[k] += 0.1 * (g - self.first[k])
+                self.second[k] += 0.01 * (g * g - self.second[k])
+                self.p[k] -= pace * (self.first[k] / (1 - 0.9 ** self.steps)) / (
+                    np.sqrt(self.second[k] / (1 - 0.99 ** self.steps)) + 1e-6)
 
     def score(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log-probabilities of documents given end to end, each ending in 0.
@@ -292,37 +312,36 @@ def _encode(texts: Iterator[str | None], codes: _Codes) -> tuple[np.ndarray, np.
     return np.concatenate(found) if found else np.zeros(0, np.int64), np.array(lengths, np.int64)
 
 
-def train_model(docs: DataFrame, vocabulary: Vocabulary, rounds: int) -> GatedModel:
+def train_model(docs: DataFrame, vocabulary: Vocabulary, model: GatedModel) -> GatedModel:
     """Train copies of the model on the partitions of ``docs`` and average them."""
-    model = GatedModel(vocabulary)
-    for _ in range(rounds):
-        weights = model.flat()
-
-        def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            own, codes, tokens = GatedModel(vocabulary), _Codes(vocabulary.known()), 0
-            own.load(weights)
-            for batch in batches:
-                found, _ = _encode(batch["text"], codes)
-                own.train(np.append(0, vocabulary.inputs(found)))
-                tokens += len(found)
-            if tokens:
-                flat = own.flat().astype(np.float64)
-                yield pd.DataFrame({"place": np.arange(len(flat)), "value": flat * tokens, "tokens": tokens})
-
-        mean = docs.select("text").mapInPandas(train, "place int, value double, tokens long").groupBy("place").agg(
-            (F.sum("value") / F.sum("tokens")).alias("value")).toPandas()
-        if len(mean):
-            weights[mean["place"].to_numpy()] = mean["value"].to_numpy()
-            model.load(weights)
-    return model
-
-
-def score_documents(docs: DataFrame, held_out: Column, share: float = 0.02, least: int = 1000,
-                    rounds: int = 2) -> DataFrame:
+    weights = model.flat()
+
+    def train(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own, codes, tokens = GatedModel(vocabulary), _Codes(vocabulary.known()), 0
+        own.load(weights)
+        for batch in batches:
+            found, _ = _encode(batch["text"], codes)
+            own.train(vocabulary.inputs(found))
+            tokens += len(found)
+        if tokens:
+            flat = own.flat().astype(np.float64)
+            yield pd.DataFrame({"place": np.arange(len(flat)), "value": flat * tokens, "tokens": tokens})
+
+    mean = docs.select("text").mapInPandas(train, "place int, value double, tokens long").groupBy("place").agg(
+        (F.sum("value") / F.sum("tokens")).alias("value")).toPandas()
+    averaged = GatedModel(vocabulary)
+    if len(mean):
+        weights = weights.copy()
+        weights[mean["place"].to_numpy()] = mean["value"].to_numpy()
+    averaged.load(weights)
+    return averaged
+
+
+def score_documents(docs: DataFrame, held_out: Column, start: int = 1000) -> DataFrame:
     """Log-likelihood of whole documents, learnt from those not held out.
 
-    The network trains on ``share`` of the training documents, or on about
-    ``least`` if that is more; words are counted in all.  Returns for each row of ``docs``
+    The network trains on all of these, after a first pass over about ``start``
+    of them.  Returns for each row of ``docs``
     (``doc_id``, ``text``): ``held_out``, ``n_tokens`` with the end, ``n_known``,
     those seen in training, ``train_tokens``, ``base_score``, the log10
     probability by smoothed word frequencies, and ``score``, that of the model.
@@ -334,11 +353,10 @@ def score_documents(docs: DataFrame, held_out: Column, share: float = 0.02, leas
     training = docs.where("not held_out")
     counted = checkpointed(count_words(training))
     vocabulary = Vocabulary.of(counted)
-    documents = max(1, int(vocabulary.counts[0]))
-    cut = int(1_000_000 * min(1.0, max(share, least / documents)))
-    chosen = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < cut).select("text")
-    model = train_model(checkpointed(chosen.repartition(max(1, min(documents * cut // 1_000_000 // 500 + 1, 4096)))),
-                        vocabulary, rounds)
+    cut = int(1_000_000 * min(1.0, start / max(1, int(vocabulary.counts[0]))))
+    first = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < cut).select("text")
+    model = train_model(first.repartition(2), vocabulary, GatedModel(vocabulary))
+    model = train_model(training, vocabulary, model)
     log_count = np.log10(vocabulary.counts + SMOOTHING)
     log_all = np.log10(vocabulary.tokens + SMOOTHING * (vocabulary.distinct + 1))
     log_class = np.log10(vocabulary.rare_tokens + SMOOTHING * (vocabulary.rare_distinct + 1))
