@@ -52,7 +52,8 @@ STRICT = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(DIGITS(m)) <= 15)}
 PERSONAL = ["a@b.com_x@d.com y", "x@y z@@a.b", "1.2.3.4.5.6.7.8 999.1.1.1", "4111 1111 1111 1111 and 4111-1111-1111-1112",
             "+1 (437) 555-0689.", "a@1.2.3.4", "😀 a.b@c.d-e.f 😀 +12345678", "", None, "+1 (2) 3", "call (212) 555-0134 now",
-            "write joe [at] example [dot] com", "00001.2.3.4 256.1.1.1", "a" * 5000 + "1" * 5000, "same@x.org", "same@x.org"]
+            "write joe [at] example [dot] com", "00001.2.3.4 256.1.1.1", "a" * 5000 + "1" * 5000, "same@x.org", "same@x.org",
+            "41 11 11 11 11 11 11 11", "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1", "4-1-1-1 11 11 11 11 11 11"]
 
 
 def test_strict_spans_match_plain_patterns_and_are_redacted(spark):

@@ -81,7 +81,8 @@ def _spans(kind: str, strict: bool) -> str:
                 'end', a.at + length(z.`0`) + length(z.`1`), 'hit', z.`1`))))),
         a -> a.spans), m -> {test.replace('hit', 'm.hit')}),
         m -> named_struct('kind', '{kind}', 'start', m.start, 'end', m.end, 'strict', {str(strict).lower()}, 'votes', {votes}))"""
-    there = f"contains(text, {_quoted(needed)})" if needed else "text rlike '[0-9]{3}'"
+    digits = "[0-9]([ -]?[0-9]){15}" if strict else "[0-9]{3}"  # what every span without a needed text holds
+    there = f"contains(text, {_quoted(needed)})" if needed else f"text rlike '{digits}'"
     return f"if({there}, {spans}, cast(array() as {_SPAN}))"
 
 
