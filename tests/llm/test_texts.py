@@ -94,6 +94,13 @@ def test_items_are_found_with_other_names_and_numbers(spark):
     assert contaminated(changed, items, consistency=0.95).count() == 0
 
 
+def test_a_copy_is_found_beside_one_with_other_values(spark):
+    item = "A farmer packs 12 boxes with apples and 5 boxes with pears, so how many boxes are there in the barn now?"
+    docs = spark.createDataFrame([(1, item + "\n" + item.replace("12", "31").replace("5", "44"))], "doc_id long, text string")
+    items = spark.createDataFrame([(10, item)], "item_id long, text string")
+    assert [(r.doc_id, r.coverage, r.slot_consistency) for r in contaminated(docs, items).collect()] == [(1, 1.0, 1.0)]
+
+
 @pytest.fixture(scope="module")
 def likelihoods(spark):
     rng = random.Random(4)

@@ -14,7 +14,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellhouse.llm.common import checkpointed, sent_whole_if_small, table, text_key
@@ -79,7 +79,7 @@ def _window_rows(rows: DataFrame, key: str, only: np.ndarray | None) -> DataFram
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = TemplateTokens()
         for batch in batches:
-            ids, keys, found, places, totals, slots = [], [], [], [], [], []
+            ids, keys, found, places, totals, sizes, slots = [], [], [], [], [], [], []
             for doc, own, text in zip(batch[key].astype("Int64"), batch["text_key"], batch["text"]):
                 tokens, words = template(text, known)
                 if not len(tokens):
@@ -95,13 +95,14 @@ def _window_rows(rows: DataFrame, key: str, only: np.ndarray | None) -> DataFram
                     found.append(int(hashes[k].view(np.int64)))
                     places.append(k)
                     totals.append(total)
+                    sizes.append(len(tokens))
                     slots.append([_MARKS.sub("", words[k + j]).lower() for j, t in enumerate(tokens[k:k + WINDOW]) if t < WORD])
             if ids:
                 yield pd.DataFrame({key: pd.array(ids, "Int64"), "text_key": keys, "window": found,
-                                    "place": places, "windows": totals, "slots": slots})
+                                    "place": places, "windows": totals, "tokens": sizes, "slots": slots})
 
     return rows.select(key, "text", text_key("text").alias("text_key")).mapInPandas(
-        compute, f"{key} long, text_key long, window long, place int, windows int, slots array<string>")
+        compute, f"{key} long, text_key long, window long, place int, windows int, tokens int, slots array<string>")
 
 
 def _bitmap(items: DataFrame) -> np.ndarray:
@@ -114,6 +115,16 @@ def _bitmap(items: DataFrame) -> np.ndarray:
     return bitmap
 
 
+def _parts() -> Column:
+    """The parts of a document that a match counts for: all of it (null), and
+    two overlapping ranges of shifts between document and item.  Matches of one
+    occurrence share a range if they are shifted by up to half an item; those of
+    separate occurrences lie a whole item apart and never do."""
+    half = F.greatest(F.floor(F.col("item_tokens") / 2), F.lit(1))
+    first = F.floor((F.col("place") - F.col("item_place")) / half)
+    return F.array(F.lit(None).cast("long"), first, first - 1)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.3, consistency: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with other values.
 
@@ -121,25 +132,28 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.3, c
     ``text``.  Returns a row for each pair with at least ``coverage`` of the
     item's windows in the document: ``doc_id``, ``text_key``, ``item_id``, that
     share, and ``slot_consistency``, the part of slot values that correspond,
-    at least ``consistency``.  Items without words match nothing, null texts
+    at least ``consistency``.  Each occurrence of the item is judged apart, and
+    so is the whole document, for items in scattered pieces.  Items without words match nothing, null texts
     are empty, null ids are kept, equal rows give one result, and other
     columns are ignored.
     """
     items = _window_rows(benchmark, "item_id", None).select(
         "item_id", F.col("text_key").alias("item_key"), "window", F.col("place").alias("item_place"),
-        F.col("windows").alias("item_windows"), F.col("slots").alias("item_slots"))
+        F.col("windows").alias("item_windows"), F.col("tokens").alias("item_tokens"), F.col("slots").alias("item_slots"))
     items = sent_whole_if_small(items)
-    found = checkpointed(_window_rows(docs, "doc_id", _bitmap(items)).join(items, "window"))  # read twice below
+    found = _window_rows(docs, "doc_id", _bitmap(items)).join(items, "window")
+    found = checkpointed(found.withColumn("part", F.explode(_parts())))  # read twice below
     pair = ["doc_id", "text_key", "item_id", "item_key"]
-    shares = found.groupBy(*pair).agg(
+    part = [*pair, "part"]
+    shares = found.groupBy(*part).agg(
         (F.count_distinct("item_place") / F.first("item_windows")).alias("coverage")).where(F.col("coverage") >= coverage)
-    values = (found.select(*pair, F.explode(F.arrays_zip("item_slots", "slots")).alias("v")).distinct()
-              .groupBy(*pair).agg((F.count_distinct("v.item_slots") / F.count(F.lit(1))).alias("slot_consistency")))
-    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"v.{c}")) for c in pair]
+    values = (found.select(*part, F.explode(F.arrays_zip("item_slots", "slots")).alias("v")).distinct()
+              .groupBy(*part).agg((F.count_distinct("v.item_slots") / F.count(F.lit(1))).alias("slot_consistency")))
+    same = [F.col(f"s.{c}").eqNullSafe(F.col(f"v.{c}")) for c in part]
     joined = shares.alias("s").join(values.alias("v"), same, "left").select(
-        "s.doc_id", "s.text_key", "s.item_id", "coverage",
-        F.coalesce("slot_consistency", F.lit(1.0)).alias("slot_consistency"))
-    return joined.where(F.col("slot_consistency") >= consistency)
+        *[f"s.{c}" for c in pair], F.struct("coverage", F.coalesce("slot_consistency", F.lit(1.0)).alias("slot_consistency")).alias("best"))
+    return joined.where(F.col("best.slot_consistency") >= consistency).groupBy(*pair).agg(F.max("best").alias("best")).select(
+        "doc_id", "text_key", "item_id", "best.*")
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
