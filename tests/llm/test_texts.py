@@ -101,6 +101,14 @@ def test_a_copy_is_found_beside_one_with_other_values(spark):
     assert [(r.doc_id, r.coverage, r.slot_consistency) for r in contaminated(docs, items).collect()] == [(1, 1.0, 1.0)]
 
 
+def test_short_items_are_found_in_longer_texts(spark):
+    rng = random.Random(3)
+    items = spark.createDataFrame([(10, "What is the capital of France?"), (11, "Who wrote this letter?")], "item_id long, text string")
+    rows = [(1, f"{prose(rng, 20)} What is the capital of France? {prose(rng, 20)}"), (2, prose(rng, 40)), (3, "Who wrote this letter?")]
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 10), (3, 11)]
+
+
 @pytest.fixture(scope="module")
 def likelihoods(spark):
     rng = random.Random(4)

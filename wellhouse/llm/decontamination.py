@@ -64,18 +64,18 @@ def template(text: str | None, known: TemplateTokens) -> tuple[np.ndarray, list[
     return tokens[kept], [words[k] for k in kept] if len(kept) < len(words) else words
 
 
-def template_windows(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all windows, and which of them hold enough plain words.  A text
-    shorter than a window is one window."""
-    hashes = windows(tokens, WINDOW)
+def template_windows(tokens: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all windows, and which of them hold enough plain words."""
+    hashes = windows(tokens, width)
     plain = np.concatenate([[0], np.cumsum(tokens >= WORD)])
-    width = min(WINDOW, len(tokens))
     return hashes, plain[width:] - plain[:len(plain) - width] >= min(LEAST_WORDS, width)
 
 
-def _window_rows(rows: DataFrame, key: str, only: np.ndarray | None) -> DataFrame:
+def _window_rows(rows: DataFrame, key: str, only: np.ndarray | None = None, widths: list[int] | None = None) -> DataFrame:
     """A row for each window: its hash, place, and the values in its slots.
-    With ``only``, a bitmap of hashes, windows that can't match are left out."""
+    With ``only``, a bitmap of hashes, windows that can't match are left out.
+    Windows have all ``widths``, or without them the usual one; then a shorter
+    text is one window."""
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = TemplateTokens()
         for batch in batches:
@@ -84,19 +84,21 @@ def _window_rows(rows: DataFrame, key: str, only: np.ndarray | None) -> DataFram
                 tokens, words = template(text, known)
                 if not len(tokens):
                     continue
-                hashes, good = template_windows(tokens)
-                total = int(good.sum())
-                if only is not None:
-                    cell = hashes >> np.uint64(40)
-                    good = good & (only[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1 == 1)
-                for k in np.flatnonzero(good).tolist():
-                    ids.append(doc)
-                    keys.append(own)
-                    found.append(int(hashes[k].view(np.int64)))
-                    places.append(k)
-                    totals.append(total)
-                    sizes.append(len(tokens))
-                    slots.append([_MARKS.sub("", words[k + j]).lower() for j, t in enumerate(tokens[k:k + WINDOW]) if t < WORD])
+                for width in [min(WINDOW, len(tokens))] if widths is None else widths:
+                    if width > len(tokens):
+                        continue
+                    hashes, good = template_windows(tokens, width)
+                    total = int(good.sum())
+                    if only is not None:
+                        good = good & _marked(only, hashes)
+                    for k in np.flatnonzero(good).tolist():
+                        ids.append(doc)
+                        keys.append(own)
+                        found.append(int(hashes[k].view(np.int64)))
+                        places.append(k)
+                        totals.append(total)
+                        sizes.append(len(tokens))
+                        slots.append([_MARKS.sub("", words[k + j]).lower() for j, t in enumerate(tokens[k:k + width]) if t < WORD])
             if ids:
                 yield pd.DataFrame({key: pd.array(ids, "Int64"), "text_key": keys, "window": found,
                                     "place": places, "windows": totals, "tokens": sizes, "slots": slots})
@@ -105,6 +107,11 @@ def _window_rows(rows: DataFrame, key: str, only: np.ndarray | None) -> DataFram
         compute, f"{key} long, text_key long, window long, place int, windows int, tokens int, slots array<string>")
 
 
+def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    cell = hashes >> np.uint64(40)
+    return bitmap[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8) & 1 == 1
+
+
 def _bitmap(items: DataFrame) -> np.ndarray:
     """Two megabytes that tell which upper 24 bits occur among the items' windows."""
     cells = (items.select(F.shiftrightunsigned("window", 43).alias("byte"),
@@ -137,11 +144,12 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.3, c
     are empty, null ids are kept, equal rows give one result, and other
     columns are ignored.
     """
-    items = _window_rows(benchmark, "item_id", None).select(
+    items = _window_rows(benchmark, "item_id").select(
         "item_id", F.col("text_key").alias("item_key"), "window", F.col("place").alias("item_place"),
         F.col("windows").alias("item_windows"), F.col("tokens").alias("item_tokens"), F.col("slots").alias("item_slots"))
     items = sent_whole_if_small(items)
-    found = _window_rows(docs, "doc_id", _bitmap(items)).join(items, "window")
+    widths = [w for w, in items.select(F.least("item_tokens", F.lit(WINDOW))).distinct().collect()]
+    found = _window_rows(docs, "doc_id", _bitmap(items), widths).join(items, "window")
     found = checkpointed(found.withColumn("part", F.explode(_parts())))  # read twice below
     pair = ["doc_id", "text_key", "item_id", "item_key"]
     part = [*pair, "part"]
