@@ -109,6 +109,16 @@ def test_short_items_are_found_in_longer_texts(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 10), (3, 11)]
 
 
+def test_items_of_numbers_and_names_are_found_word_by_word(spark):
+    texts = ["2 3 5 7 11 13 17 19 23 29 31", "Anna Berta Clara Dora Emma Frida Greta Hanna Ida", "What is 17 plus 25?",
+             "The Great River Of The Northern Valley And Its Old Stone Bridges"]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    rows = [(i, f"so we read {t} and went on to the next page") for i, t in enumerate(texts)]
+    rows += [(8, "4 6 8 9 10 12 14 15 16 18 20"), (9, "What is 18 plus 26? Karl Ludwig Max Nils Otto Paul Rolf Sven Theo")]
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(4)]
+
+
 @pytest.fixture(scope="module")
 def likelihoods(spark):
     rng = random.Random(4)

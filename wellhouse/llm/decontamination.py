@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders, so a benchmark question
 with other values keeps its template.  Windows of template tokens are matched
 by hash; then the values that stand in the placeholders must correspond: one
-value of the item always became the same value in the document.
+value of the item always became the same value in the document.  Windows with
+too few plain words say little as templates, so they are matched word by word.
 """
 from __future__ import annotations
 
@@ -30,6 +31,11 @@ NUMBER, UNIT, NAME, WORD = 4, 8, 12, 16  # tokens below WORD are placeholders; t
 COULD_BE_NAME, ENDS_SENTENCE = 1, 2
 _NUMBER = re.compile(r"[\W_]*\d[\d.,:/]*[\W_]*")
 _MARKS = re.compile(r"[\W_]+")
+OUTER_MARKS = ".,:;!?()[]\"'*_"  # around a number, not part of it
+
+
+def word_token(plain: str) -> int:
+    return xxhash.xxh3_64_intdigest(plain.lower()) & ~3 | WORD
 
 
 class TemplateTokens(dict):
@@ -39,7 +45,7 @@ class TemplateTokens(dict):
         plain = _MARKS.sub("", word)
         lower = plain.lower()
         token = (NUMBER if _NUMBER.fullmatch(word) or lower in NUMBER_WORDS else UNIT if lower in UNITS
-                 else xxhash.xxh3_64_intdigest(lower) & ~3 | WORD if plain else 0)
+                 else word_token(plain) if plain else 0)
         token |= COULD_BE_NAME * (plain[:1].isupper() and plain[1:].islower()) | ENDS_SENTENCE * (word[-1] in ".!?:|\"")
         if len(self) >= 500_000:
             self.clear()
@@ -48,20 +54,23 @@ class TemplateTokens(dict):
         return token
 
 
-def template(text: str | None, known: TemplateTokens) -> tuple[np.ndarray, list[str]]:
-    """Template tokens of a whole text and the words behind them."""
+def template(text: str | None, known: TemplateTokens) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Template tokens of a whole text, its literal tokens, and the words behind them."""
     lines = [line.split() for line in (text or "").split("\n")]
     words = list(chain.from_iterable(lines))
     if not words:
-        return np.zeros(0, np.uint64), words
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), words
     found = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
     flags, tokens = found.astype(np.uint8) & 3, found & ~np.uint64(3)
     opens = np.concatenate([[True], flags[:-1] >= ENDS_SENTENCE])
     starts = np.cumsum([len(line) for line in lines[:-1]], dtype=np.int64)
     opens[starts[starts < len(words)]] = True
+    literal = tokens.copy()
+    for k in np.flatnonzero((tokens > 0) & (tokens < WORD)).tolist():
+        literal[k] = word_token(words[k].strip(OUTER_MARKS))
     tokens[(flags & COULD_BE_NAME > 0) & ~opens & (tokens >= WORD)] = NAME
     kept = np.flatnonzero(tokens)
-    return tokens[kept], [words[k] for k in kept] if len(kept) < len(words) else words
+    return tokens[kept], literal[kept], [words[k] for k in kept] if len(kept) < len(words) else words
 
 
 def template_windows(tokens: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -73,15 +82,17 @@ def template_windows(tokens: np.ndarray, width: int) -> tuple[np.ndarray, np.nda
 
 def _window_rows(rows: DataFrame, key: str, only: np.ndarray | None = None, widths: list[int] | None = None) -> DataFrame:
     """A row for each window: its hash, place, and the values in its slots.
+    ``plain`` tells whether it has enough plain words.  If not, and at the start,
+    where a word can read as a name in other surroundings, literal words are hashed.
     With ``only``, a bitmap of hashes, windows that can't match are left out.
     Windows have all ``widths``, or without them the usual one; then a shorter
     text is one window."""
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = TemplateTokens()
         for batch in batches:
-            ids, keys, found, places, totals, sizes, slots = [], [], [], [], [], [], []
+            ids, keys, found, places, totals, sizes, plain, slots = [], [], [], [], [], [], [], []
             for doc, own, text in zip(batch[key].astype("Int64"), batch["text_key"], batch["text"]):
-                tokens, words = template(text, known)
+                tokens, literal, words = template(text, known)
                 if not len(tokens):
                     continue
                 for width in [min(WINDOW, len(tokens))] if widths is None else widths:
@@ -89,22 +100,31 @@ def _window_rows(rows: DataFrame, key: str, only: np.ndarray | None = None, widt
                         continue
                     hashes, good = template_windows(tokens, width)
                     total = int(good.sum())
-                    if only is not None:
-                        good = good & _marked(only, hashes)
-                    for k in np.flatnonzero(good).tolist():
-                        ids.append(doc)
-                        keys.append(own)
-                        found.append(int(hashes[k].view(np.int64)))
-                        places.append(k)
-                        totals.append(total)
-                        sizes.append(len(tokens))
-                        slots.append([_MARKS.sub("", words[k + j]).lower() for j, t in enumerate(tokens[k:k + width]) if t < WORD])
+                    exact = windows(literal, width)
+                    by_template, by_word = good, ~good | (exact != hashes)
+                    if only is None:
+                        by_word[1:] &= ~good[1:]
+                    else:
+                        by_template, by_word = good & _marked(only, hashes), by_word & _marked(only, exact)
+                    for chosen, values, slotted in (by_template, hashes, True), (by_word, exact, False):
+                        for k in np.flatnonzero(chosen).tolist():
+                            ids.append(doc)
+                            keys.append(own)
+                            found.append(int(values[k].view(np.int64)))
+                            places.append(k)
+                            totals.append(total)
+                            sizes.append(len(tokens))
+                            plain.append(bool(good[k]))
+                            slots.append([_MARKS.sub("", words[k + j]).lower() for j, t in enumerate(tokens[k:k + width])
+                                          if t < WORD] if slotted else [])
             if ids:
                 yield pd.DataFrame({key: pd.array(ids, "Int64"), "text_key": keys, "window": found,
-                                    "place": places, "windows": totals, "tokens": sizes, "slots": slots})
+                                    "place": places, "windows": totals, "tokens": sizes, "plain": plain,
+                                    "slots": slots})
 
     return rows.select(key, "text", text_key("text").alias("text_key")).mapInPandas(
-        compute, f"{key} long, text_key long, window long, place int, windows int, tokens int, slots array<string>")
+        compute, f"{key} long, text_key long, window long, place int, windows int, tokens int, "
+                 "plain boolean, slots array<string>")
 
 
 def _marked(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -137,24 +157,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.3, c
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``.  Returns a row for each pair with at least ``coverage`` of the
-    item's windows in the document: ``doc_id``, ``text_key``, ``item_id``, that
+    item's windows, or of those with enough plain words, in the document: ``doc_id``, ``text_key``, ``item_id``, that
     share, and ``slot_consistency``, the part of slot values that correspond,
     at least ``consistency``.  Each occurrence of the item is judged apart, and
-    so is the whole document, for items in scattered pieces.  Items without words match nothing, null texts
+    so is the whole document, for items in scattered pieces.  Items without letters and digits match nothing, null texts
     are empty, null ids are kept, equal rows give one result, and other
     columns are ignored.
     """
     items = _window_rows(benchmark, "item_id").select(
         "item_id", F.col("text_key").alias("item_key"), "window", F.col("place").alias("item_place"),
-        F.col("windows").alias("item_windows"), F.col("tokens").alias("item_tokens"), F.col("slots").alias("item_slots"))
+        F.col("windows").alias("item_windows"), F.col("tokens").alias("item_tokens"),
+        F.col("plain").alias("item_plain"), F.col("slots").alias("item_slots"))
     items = sent_whole_if_small(items)
     widths = [w for w, in items.select(F.least("item_tokens", F.lit(WINDOW))).distinct().collect()]
     found = _window_rows(docs, "doc_id", _bitmap(items), widths).join(items, "window")
     found = checkpointed(found.withColumn("part", F.explode(_parts())))  # read twice below
     pair = ["doc_id", "text_key", "item_id", "item_key"]
     part = [*pair, "part"]
-    shares = found.groupBy(*part).agg(
-        (F.count_distinct("item_place") / F.first("item_windows")).alias("coverage")).where(F.col("coverage") >= coverage)
+    by_template = F.count_distinct(F.when(F.col("item_plain"), F.col("item_place"))) / F.nullif(F.first("item_windows"), F.lit(0))
+    of_all = F.count_distinct("item_place") / F.greatest(F.first("item_tokens") - WINDOW + 1, F.lit(1))
+    shares = found.groupBy(*part).agg(F.greatest(by_template, of_all).alias("coverage")).where(F.col("coverage") >= coverage)
     values = (found.select(*part, F.explode(F.arrays_zip("item_slots", "slots")).alias("v")).distinct()
               .groupBy(*part).agg((F.count_distinct("v.item_slots") / F.count(F.lit(1))).alias("slot_consistency")))
     same = [F.col(f"s.{c}").eqNullSafe(F.col(f"v.{c}")) for c in part]
