@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from wellhouse.llm import embeddings
 from wellhouse.llm import near_duplicates as nd
 from wellhouse.llm.components import components
 from wellhouse.llm.embeddings import linked_vectors
@@ -96,3 +97,20 @@ def test_vector_links_match_all_pairs(spark):
     assert got == {i: (links[i], low[i], low[i] == i) for i in range(len(rows))}
     assert linked_vectors(frame.limit(0)).count() == 0
     assert linked_vectors(frame.where("vec_id >= 1000 or embedding is null")).first().n_links == 0
+
+
+def test_a_large_group_of_near_copies_is_compared_in_small_lots(spark, monkeypatch):
+    compare = embeddings.compare_lot
+
+    def compare_small(lot, threshold):
+        assert len(lot) <= 1000, f"{len(lot)} rows in one lot"
+        return compare(lot, threshold)
+
+    monkeypatch.setattr(embeddings, "CELL", 8)
+    monkeypatch.setattr(embeddings, "LOT", 200)
+    monkeypatch.setattr(embeddings, "compare_lot", compare_small)
+    rng = np.random.default_rng(6)
+    centre = rng.normal(size=16)
+    rows = [(i, (centre + rng.normal(size=16) * 0.001).tolist()) for i in range(120)]
+    found = linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(119, 0)}

@@ -23,7 +23,7 @@ from wellhouse.llm.components import components
 SAMPLE = 10_000  # vectors that the rotations are fitted to, at most
 MISSED = 1e-3  # wanted share of links at the threshold that no table brings together
 CELL = 1024  # members of a bucket in one block; larger buckets are compared block by block
-LOT = 20_000  # rows compared in one call
+LOT = 20_000  # rows compared in one call, about
 
 
 def learn_rotations(sample: np.ndarray, bits: int, steps: int = 30, seed: int = 7) -> np.ndarray:
@@ -166,13 +166,14 @@ def _links(nodes: DataFrame, count: int, dimensions: int, threshold: float) -> D
     coded = checkpointed(nodes.mapInPandas(
         slices, "node binary, direction array<double>, copies long, values array<long>"))
     met = coded.select("node", F.posexplode("values").alias("which", "value"))
-    sizes = met.groupBy("which", "value").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    sizes = checkpointed(met.groupBy("which", "value").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
     blocks = F.ceil(F.col("size") / CELL).cast("int")
+    compared = sizes.agg(F.sum(F.col("size") * blocks)).first()[0] or 0  # each row comes once for each block of its bucket
     met = (met.join(sizes, ["which", "value"]).withColumn("part", F.pmod(F.xxhash64("node"), blocks).cast("int"))
            .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
     cells = met.select("node", "which", "part", (F.col("part") != F.col("other")).alias("across"), F.xxhash64(
         "which", "value", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
-    lots = 1 + count * tables // LOT
+    lots = 1 + compared // LOT
     return checkpointed(
         cells.join(coded, "node").withColumn("lot", F.pmod("cell", F.lit(lots))).groupBy("lot")
         .applyInPandas(lambda lot: compare_lot(lot, threshold), "a binary, b binary, links long"))
