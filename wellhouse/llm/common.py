@@ -39,3 +39,21 @@ def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
 def id_remainder(column: str, divisor: int) -> Column:
     """crc32 of the id as text, modulo ``divisor``: a stable split of rows."""
     return F.crc32(F.col(column).cast("string")) % divisor
+
+
+def most_frequent(counted: DataFrame, rows: int) -> DataFrame:
+    """The rows with the greatest counts ``n``, at most ``rows`` of them.
+
+    All counts from some level up are in, none below it.  The level comes from
+    a histogram of the counts' leading eight binary digits, so the driver gets
+    a few thousand numbers at most, however long the table is.
+    """
+    cut = F.expr("greatest(length(bin(n)) - 8, 0)")
+    levels = counted.select(cut.alias("cut"), "n").groupBy(F.expr("shiftleft(shiftright(n, cut), cut)").alias("level")).count()
+    least, total = 2 ** 63 - 1, 0
+    for level, count in sorted(levels.collect(), reverse=True):
+        total += count
+        if total > rows:
+            break
+        least = level
+    return counted.where(F.col("n") >= least)
