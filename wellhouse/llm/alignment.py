@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -36,7 +36,7 @@ from wellhouse.llm.tokens import LESS_COMMON, PIECES, byte_bpe_path, bytes_of_sy
 CUTS = re.compile(r"(?<=[\S\x1c-\x1f]) ")
 LEAD = "."  # the sentence model sees pieces of a text behind this mark
 KNOWN_PAIRS = 500_000  # pairs whose counts every task holds
-KEPT_PIECES = 200_000
+KEPT_PIECES, NEW_PIECES = 200_000, 20_000  # pieces in memory, and those aligned at once
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -108,17 +108,29 @@ class AlignedPieces:
 
     def __init__(self, tokenizers: Tokenizers, with_groups: bool):
         self.tokenizers, self.with_groups = tokenizers, with_groups
+        self.clear()
+
+    def clear(self) -> None:
         self.numbers = Numbers()
         self.groups: list[str] = []
         self.sizes = np.zeros((0, 4), np.int64)  # tokens of A and B, groups, links
         self.pairs = np.zeros(0, np.int64)  # a << 32 | b for each link, piece by piece
 
-    def of(self, text: str) -> np.ndarray:
-        """Numbers of a text's pieces; they are aligned by the next ``align``."""
-        return self.numbers.of(CUTS.split(text))
-
-    def align(self) -> np.ndarray:
-        """Align all new pieces at once and return the pairs of their links."""
+    def runs(self, texts: Iterable[str | None]) -> Iterator[list[np.ndarray | None]]:
+        """Numbers of each text's pieces, run by run.  A run ends with the text
+        that brings enough new pieces; by then they are aligned."""
+        run: list[np.ndarray | None] = []
+        for text in texts:
+            run.append(self.numbers.of(CUTS.split(text)) if text else None)
+            if len(self.numbers) - len(self.sizes) >= NEW_PIECES:
+                self.align()
+                yield run
+                run = []
+        self.align()
+        yield run
+
+    def align(self) -> None:
+        """Align all new pieces at once."""
         encoded = self.tokenizers.encode(self.numbers.fresh())
         n_a, n_b = (np.fromiter(map(len, ids), np.int64, len(ids)) for ids in encoded)
         a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in encoded)
@@ -129,10 +141,8 @@ class AlignedPieces:
         n_links = np.bincount(piece[found.link_a], minlength=len(n_a))
         if self.with_groups:
             self.groups += _spelled(np.concatenate([a, b]), np.arange(len(piece)) >= len(a), found, n_a + n_b)
-        pairs = a[found.link_a] << 32 | b[found.link_b]
         self.sizes = grown(self.sizes, np.column_stack([n_a, n_b, n_groups, n_links]))
-        self.pairs = grown(self.pairs, pairs)
-        return pairs
+        self.pairs = grown(self.pairs, a[found.link_a] << 32 | b[found.link_b])
 
 
 def _spelled(ids: np.ndarray, of_b: np.ndarray, found: Alignment, sizes: np.ndarray) -> list[str]:
@@ -151,8 +161,7 @@ def count_links(docs: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
     of A times 2**32, plus that of B), ``n``, and ``best``, whether no other
     pair with this token of B is linked more often."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizers = Tokenizers(byte_bpe, piece_bpe)
-        pieces, times = AlignedPieces(tokenizers, False), np.zeros(0, np.int64)
+        pieces, times = AlignedPieces(Tokenizers(byte_bpe, piece_bpe), False), np.zeros(0, np.int64)
 
         def rows() -> pd.DataFrame:
             pair, which = np.unique(pieces.pairs, return_inverse=True)
@@ -160,15 +169,15 @@ def count_links(docs: DataFrame, byte_bpe: str, piece_bpe: str) -> DataFrame:
             return pd.DataFrame({"pair": pair, "n": n.astype(np.int64)})
 
         for batch in batches:
-            found = [pieces.of(text) for text in batch["text"] if text]
-            pieces.align()
-            good = [own for own in found if pieces.sizes[own, 0].all()]
-            times = grown(times, np.zeros(len(pieces.sizes) - len(times)))
-            if good:
-                times += np.bincount(np.concatenate(good), minlength=len(times))
-            if len(times) > KEPT_PIECES:
-                yield rows()
-                pieces, times = AlignedPieces(tokenizers, False), times[:0]
+            for run in pieces.runs(batch["text"]):
+                good = [own for own in run if own is not None and pieces.sizes[own, 0].all()]
+                times = grown(times, np.zeros(len(pieces.sizes) - len(times)))
+                if good:
+                    times += np.bincount(np.concatenate(good), minlength=len(times))
+                if len(times) > KEPT_PIECES:
+                    yield rows()
+                    pieces.clear()
+                    times = times[:0]
         yield rows()
 
     counted = docs.select("text").mapInPandas(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
@@ -191,43 +200,43 @@ def align_tokenizers(docs: DataFrame, byte_bpe: str, piece_bpe: str, keep_groups
     """
     links = checkpointed(count_links(docs, byte_bpe, piece_bpe))
     known = most_frequent(links, KNOWN_PAIRS).toPandas().sort_values("pair")
-    known_pairs, known_n, known_best = (known[c].to_numpy() for c in ("pair", "n", "best"))
+    # One more that equals no pair, so that every search ends inside.
+    known_pairs, known_n, known_best = (np.append(known[c], last) for c, last in (("pair", 2 ** 63 - 1), ("n", 0), ("best", False)))
+    known_best = known_best.astype(bool)
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizers = Tokenizers(byte_bpe, piece_bpe)
-        pieces, sums = AlignedPieces(tokenizers, True), np.zeros((0, 3), np.int64)  # best, count, links of other pairs
-        unknown = np.zeros(0, np.int64)
+        pieces = AlignedPieces(Tokenizers(byte_bpe, piece_bpe), True)
+        sums = np.zeros((0, 3), np.int64)  # for each piece: links that are best, counts, links of other pairs
+        others = np.zeros(0, np.int64)
         for batch in batches:
-            found = [pieces.of(text) if text else None for text in batch["text"]]
-            pairs = pieces.align()
-            new = pieces.sizes[len(sums):, 3]
-            at = np.minimum(np.searchsorted(known_pairs, pairs), max(0, len(known_pairs) - 1))
-            seen = known_pairs[at] == pairs if len(known_pairs) else np.zeros(len(pairs), bool)
-            values = np.zeros((len(pairs), 3), np.int64)
-            values[seen] = np.column_stack([known_best[at[seen]], known_n[at[seen]], np.zeros(seen.sum(), int)])
-            values[~seen, 2] = 1
-            running = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(values, axis=0)])
-            stops = np.cumsum(new)
-            sums = grown(sums, running[stops] - running[stops - new])
-            unknown = np.concatenate([unknown, pairs[~seen]])
-            other_ends = np.cumsum(sums[:, 2])
             rows = []
-            for own in found:
-                if own is None or not pieces.sizes[own, 0].all():
-                    rows.append((0, 0, 0, 0, 0, 0, "", "", []))
-                    continue
-                text = ";".join(map(pieces.groups.__getitem__, own.tolist()))
-                others: list[int] = []
-                for k in own[sums[own, 2] > 0].tolist():
-                    others += unknown[other_ends[k] - sums[k, 2]:other_ends[k]].tolist()
-                rows.append((*pieces.sizes[own].sum(0).tolist(), *sums[own, :2].sum(0).tolist(),
-                             hashlib.sha256(text.encode()).hexdigest(), text if keep_groups else "", others))
+            for run in pieces.runs(batch["text"]):
+                new = pieces.sizes[len(sums):, 3]
+                pairs = pieces.pairs[len(pieces.pairs) - new.sum():]
+                at = np.searchsorted(known_pairs, pairs)
+                seen = known_pairs[at] == pairs
+                running = np.zeros((len(pairs) + 1, 3), np.int64)
+                np.cumsum(np.column_stack([known_best[at] & seen, known_n[at] * seen, ~seen]), axis=0, out=running[1:])
+                stops = np.cumsum(new)
+                sums = grown(sums, running[stops] - running[stops - new])
+                others = np.concatenate([others, pairs[~seen]])
+                ends = np.cumsum(sums[:, 2])
+                for own in run:
+                    if own is None or not pieces.sizes[own, 0].all():
+                        rows.append((0, 0, 0, 0, 0, 0, "", "", []))
+                        continue
+                    text = ";".join(map(pieces.groups.__getitem__, own.tolist()))
+                    rare = [others[ends[k] - sums[k, 2]:ends[k]] for k in own[sums[own, 2] > 0].tolist()]
+                    rows.append((*pieces.sizes[own].sum(0).tolist(), *sums[own, :2].sum(0).tolist(),
+                                 hashlib.sha256(text.encode()).hexdigest(), text if keep_groups else "",
+                                 np.concatenate(rare) if rare else []))
+                if len(sums) > KEPT_PIECES:
+                    pieces.clear()
+                    sums, others = sums[:0], others[:0]
             out = pd.DataFrame(rows, columns=["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum",
                                               "groups_sha256", "groups", "others"])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").values)
             yield out
-            if len(pieces.sizes) > KEPT_PIECES:
-                pieces, sums, unknown = AlignedPieces(tokenizers, True), sums[:0], unknown[:0]
 
     aligned = checkpointed(docs.select("doc_id", "text").mapInPandas(
         align, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, "
