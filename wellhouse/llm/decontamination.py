@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellhouse.llm.common import checkpointed, sent_whole_if_small, table, text_key
+from wellhouse.llm.numbers import Kept
 from wellhouse.llm.shingles import windows
 
 WINDOW, LEAST_WORDS = 8, 5  # tokens in a window, and how many of them must be plain words
@@ -38,20 +39,19 @@ def word_token(plain: str) -> int:
     return xxhash.xxh3_64_intdigest(plain.lower()) & ~3 | WORD
 
 
-class TemplateTokens(dict):
+class TemplateTokens(Kept):
     """Token of a word, a hash or a placeholder, with the word's flags."""
 
-    def __missing__(self, word: str) -> int:
-        plain = _MARKS.sub("", word)
-        lower = plain.lower()
-        token = (NUMBER if _NUMBER.fullmatch(word) or lower in NUMBER_WORDS else UNIT if lower in UNITS
-                 else word_token(plain) if plain else 0)
-        token |= COULD_BE_NAME * (plain[:1].isupper() and plain[1:].islower()) | ENDS_SENTENCE * (word[-1] in ".!?:|\"")
-        if len(self) >= 500_000:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = token
-        return token
+    def __init__(self):
+        super().__init__(_token)
+
+
+def _token(word: str) -> int:
+    plain = _MARKS.sub("", word)
+    lower = plain.lower()
+    token = (NUMBER if _NUMBER.fullmatch(word) or lower in NUMBER_WORDS else UNIT if lower in UNITS
+             else word_token(plain) if plain else 0)
+    return token | COULD_BE_NAME * (plain[:1].isupper() and plain[1:].islower()) | ENDS_SENTENCE * (word[-1] in ".!?:|\"")
 
 
 def template(text: str | None, known: TemplateTokens) -> tuple[np.ndarray, np.ndarray, list[str]]:

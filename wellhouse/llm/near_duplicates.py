@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellhouse.llm.common import checkpointed, sent_whole_if_small, table, text_key, without
@@ -24,7 +24,8 @@ from wellhouse.llm.components import components
 from wellhouse.llm.shingles import WordHashes, mix, shingle_set
 
 COORDINATES, BANDS = 64, 16
-GROUP = 256  # documents of one bucket that are compared in one task
+GROUP = 256  # documents of one bucket that are compared at once, at most,
+SHINGLES = 500_000  # and about how many shingles they may have together
 ANCHORS = 4  # documents of a large bucket that all its groups share
 
 
@@ -76,31 +77,38 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray
     return signature
 
 
+def _slices(texts: pd.Series, size: int = 2_000_000) -> Iterator[slice]:
+    """Runs of rows with about ``size`` characters, or one longer text."""
+    start, held = 0, 0
+    for k, text in enumerate(texts):
+        if held and held + len(text or "") > size:
+            yield slice(start, k)
+            start, held = k, 0
+        held += len(text or "")
+    yield slice(start, len(texts))
+
+
 def sketch(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``text_key``, a digest of the shingle set, and band hashes."""
+    """``doc_id``, ``text_key``, a digest of the shingle set, its ``length``, and band hashes."""
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(t, hashes) for t in batch["text"]]
-            sizes = np.array([len(s) for s in sets])
-            part = np.cumsum(sizes) // 500_000  # bounded memory, however long the texts
-            bands = np.zeros((len(sets), BANDS), np.int64)
-            for p in np.unique(part):
-                rows = np.flatnonzero(part == p)
-                elements = np.concatenate([sets[r] for r in rows])
-                owner = np.repeat(np.arange(len(rows)), sizes[rows])
-                signature = dart_signatures(elements, np.ones(len(elements)), owner, len(rows))
-                joined = np.zeros((len(rows), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
-                for column in np.split(signature.reshape(len(rows), BANDS, -1), COORDINATES // BANDS, axis=2):
+            for rows in _slices(batch["text"]):
+                own = batch.iloc[rows]
+                sets = [shingle_set(t, hashes) for t in own["text"]]
+                sizes = np.array([len(s) for s in sets], np.int64)
+                elements = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+                signature = dart_signatures(elements, np.ones(len(elements)), np.repeat(np.arange(len(sets)), sizes), len(sets))
+                joined = np.zeros((len(sets), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+                for column in np.split(signature.reshape(len(sets), BANDS, -1), COORDINATES // BANDS, axis=2):
                     joined = mix(joined * np.uint64(0x9E3779B97F4A7C15) + column[:, :, 0])
-                bands[rows] = joined.view(np.int64)
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"].astype("Int64"), "text_key": batch["text_key"],
-                "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "bands": [b if n else None for b, n in zip(bands, sizes)]})
+                yield pd.DataFrame({
+                    "doc_id": own["doc_id"].astype("Int64"), "text_key": own["text_key"],
+                    "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], "length": sizes,
+                    "bands": [b if n else None for b, n in zip(joined.view(np.int64), sizes)]})
 
     return (docs.select("doc_id", "text").withColumn("text_key", text_key("text"))
-            .mapInPandas(compute, "doc_id long, text_key long, digest binary, bands array<long>"))
+            .mapInPandas(compute, "doc_id long, text_key long, digest binary, length long, bands array<long>"))
 
 
 def linked_sets(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -137,6 +145,11 @@ def _links_in_groups(members: DataFrame, texts: DataFrame, threshold: float) ->
             .groupBy("bucket", "part").applyInPandas(compare, "a binary, b binary"))
 
 
+def _groups() -> Column:
+    """Over how many groups documents are dealt, for their number and their length."""
+    return F.ceil(F.greatest(F.count(F.lit(1)) / GROUP, F.sum("length") / SHINGLES)).cast("int")
+
+
 def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Classes of documents linked by similarity of their five-word shingles.
 
@@ -153,22 +166,22 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     apart afterwards is compared with the whole bucket.
     """
     sketches = checkpointed(sketch(docs))
-    distinct = sketches.where("bands is not null").groupBy("digest").agg(F.min("bands").alias("bands"))
-    banded = checkpointed(distinct.select("digest", F.explode("bands").alias("bucket")))
+    distinct = sketches.where("bands is not null").groupBy("digest").agg(
+        F.min("bands").alias("bands"), F.min("length").alias("length"))
+    banded = checkpointed(distinct.select("digest", "length", F.explode("bands").alias("bucket")))
     # Bands that hold the same documents propose nothing new.
-    buckets = (banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"),
+    buckets = (banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size"), _groups().alias("parts"),
                                             F.sum(F.xxhash64("digest").cast("decimal(38,0)")).alias("who"))
-               .where("size > 1").groupBy("size", "who").agg(F.min("bucket").alias("bucket")))
-    members = checkpointed(banded.join(sent_whole_if_small(buckets.select("bucket", "size")), "bucket"))
+               .where("size > 1").groupBy("size", "parts", "who").agg(F.min("bucket").alias("bucket")))
+    members = checkpointed(banded.join(sent_whole_if_small(buckets.select("bucket", "size", "parts")), "bucket"))
     texts = checkpointed(_shingles_of(docs, sketches, members))
 
-    parts = F.ceil(F.col("size") / GROUP).cast("int")
     spread = members.withColumn("order", F.xxhash64("bucket", "digest"))
-    own = spread.select("bucket", "digest", F.pmod("order", parts).cast("int").alias("part"))
-    large = checkpointed(spread.where(F.col("size") > GROUP))
+    own = spread.select("bucket", "digest", F.pmod("order", "parts").cast("int").alias("part"))
+    large = checkpointed(spread.where("parts > 1"))
     # About ANCHORS of a large bucket's documents, by their hash, are in all its groups.
     anchors = (large.where(F.pmod(F.xxhash64("order"), F.col("size")) < ANCHORS)
-               .select("bucket", "digest", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")))
+               .select("bucket", "digest", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
     links = checkpointed(_links_in_groups(own.union(anchors).distinct(), texts, threshold))
     classes = components(links)
     if large.take(1):
@@ -190,8 +203,10 @@ def _shingles_of(docs: DataFrame, sketches: DataFrame, members: DataFrame) -> Da
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for batch in batches:
-            yield pd.DataFrame({"digest": batch["digest"],
-                                "shingles": [shingle_set(t, hashes).tobytes() for t in batch["text"]]})
+            for rows in _slices(batch["text"]):
+                own = batch.iloc[rows]
+                yield pd.DataFrame({"digest": own["digest"],
+                                    "shingles": [shingle_set(t, hashes).tobytes() for t in own["text"]]})
 
     one = (sketches.join(members.select("digest").distinct(), "digest", "left_semi").groupBy("digest")
            .agg(F.min(F.struct("text_key", "doc_id")).alias("row")).select("digest", "row.*"))
@@ -212,8 +227,8 @@ def _links_left(large: DataFrame, classes: DataFrame, texts: DataFrame, threshol
     main = (named.groupBy("bucket", "component").count().groupBy("bucket")
             .agg(F.max(F.struct("count", "component")).alias("top")).select("bucket", "top.component"))
     rest = named.join(main, ["bucket", "component"], "left_anti")
-    sizes = rest.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / GROUP).cast("int").alias("rests"))
-    parts = F.ceil(F.col("size") / GROUP).cast("int")
+    sizes = rest.groupBy("bucket").agg(_groups().alias("rests"))
+    parts = F.col("parts")
     place = F.pmod(F.xxhash64("order", F.lit(1)), parts).cast("int")
     share = F.pmod(F.xxhash64("order", F.lit(2)), F.col("rests")).cast("int")
     all_rows = named.join(sizes, "bucket").select(

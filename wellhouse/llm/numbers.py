@@ -1,10 +1,33 @@
-"""Numbers for repeated texts, so that each is worked on once."""
+"""Results and numbers for repeated texts, so that each is worked on once."""
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import Any
 
 import numpy as np
 
+KEPT_LENGTH = 64  # of texts that are worth keeping
+
+
+class Kept(dict):
+    """Results by text, computed when first asked for.  When full, what was not
+    used since the last time is forgotten, so frequent texts stay."""
+
+    def __init__(self, compute: Callable[[str], Any], size: int = 200_000):
+        super().__init__()
+        self.compute, self.size, self.older = compute, size, {}
+
+    def __missing__(self, text: str) -> Any:
+        value = self.older.get(text)
+        if value is None:
+            value = self.compute(text)
+        if len(text) <= KEPT_LENGTH:
+            if len(self) >= self.size // 2:
+                self.older = dict(self)
+                self.clear()
+            self[text] = value
+        return value
+
 
 class Numbers(dict):
     """Numbers texts from 0 in the order of their first use."""

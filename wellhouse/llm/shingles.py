@@ -6,25 +6,22 @@ import re
 import numpy as np
 import xxhash
 
+from wellhouse.llm.numbers import Kept
+
 _MARKS = re.compile(r"[\W_]+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-class WordHashes(dict):
+class WordHashes(Kept):
     """Hash of a word in lower case without punctuation; 0 if nothing is left."""
 
-    def __init__(self, kept: int = 500_000):
-        super().__init__()
-        self.kept = kept
-
-    def __missing__(self, word: str) -> int:
-        plain = _MARKS.sub("", word.lower())
-        value = xxhash.xxh3_64_intdigest(plain) | 1 if plain else 0
-        if len(self) >= self.kept:
-            self.clear()
-        if len(word) <= 64:
-            self[word] = value
-        return value
+    def __init__(self):
+        super().__init__(_hash)
+
+
+def _hash(word: str) -> int:
+    plain = _MARKS.sub("", word.lower())
+    return xxhash.xxh3_64_intdigest(plain) | 1 if plain else 0
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 A byte-level tokenizer never merges across the place where white space
 follows other text.  So a text is cut there into chunks, and the ids of the
-text are the ids of its chunks in a row.  Most chunks repeat, so each worker
+text are the ids of its chunks in a row.  Most chunks repeat, so each task
 encodes a chunk once and keeps the result.
 
 Within a chunk, counts at every prefix come from dynamic programming: the
@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from wellhouse.llm.common import table
+from wellhouse.llm.numbers import Kept
 
 # White space as the tokenizer sees it: Python's, without the four separators.
 CHUNKS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
@@ -40,7 +41,6 @@ PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 SPLIT = regex.compile(PIECES)
 LESS_COMMON = re.compile(r"[^\t\n\r\x20-\x7e\xa1-\u024f]")
 CONTRACTIONS = {"'s", "'t", "'re", "'ve", "'m", "'ll", "'d"}
-KEPT_LENGTH = 64
 # White space before a space makes one run with it.
 BEFORE_SPACE = [s + " " for s in " \n\t\r\x0b\x0c"]
 RARE_SPACES = "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -50,26 +50,6 @@ def byte_bpe_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-class Kept(dict):
-    """Results by text, computed when first asked for.  When full, what was not
-    used since the last time is forgotten, so frequent texts stay."""
-
-    def __init__(self, compute: Callable[[str], bytes], size: int = 400_000):
-        super().__init__()
-        self.compute, self.size, self.older = compute, size, {}
-
-    def __missing__(self, text: str) -> bytes:
-        value = self.older.get(text)
-        if value is None:
-            value = self.compute(text)
-        if len(text) <= KEPT_LENGTH:
-            if len(self) >= self.size // 2:
-                self.older = dict(self)
-                self.clear()
-            self[text] = value
-        return value
-
-
 class Words(Kept):
     """Results for words that follow a space, from those of chunks."""
 
@@ -107,15 +87,6 @@ class ByteBpe:
         self.id_of = {spelled[s]: i for s, i in vocabulary.items()}
         self.special = re.compile("|".join(re.escape(t.content) for t in added.values()) or "(?!)")
         self.fast = tiktoken.Encoding("byte-bpe", pat_str=PIECES, mergeable_ranks=self.id_of, special_tokens={})
-        merges = json.loads(self.tokenizer.to_str())["model"]["merges"]
-        self.merged: dict[tuple[int, int], int] = {}
-        self.parts: dict[int, tuple[int, int]] = {}
-        for pair in merges:
-            left, right = pair.split(" ") if isinstance(pair, str) else pair
-            key = (self.id_of[spelled[left]], self.id_of[spelled[right]])
-            whole = self.id_of[spelled[left] + spelled[right]]
-            self.merged[key] = whole
-            self.parts[whole] = key
 
     def plain(self, chunk: str) -> bool:
         return not LESS_COMMON.search(chunk) and not self.special.search(chunk)
@@ -131,6 +102,20 @@ class ByteBpe:
             return SPLIT.findall(chunk)
         return [chunk[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)]
 
+    @cached_property
+    def merged(self) -> dict[tuple[int, int], int]:
+        """The token that each pair of tokens merges to."""
+        letters, found = bytes_of_symbols(), {}
+        spelled = lambda symbols: bytes(map(letters.__getitem__, symbols))
+        for pair in json.loads(self.tokenizer.to_str())["model"]["merges"]:
+            left, right = map(spelled, pair.split(" ") if isinstance(pair, str) else pair)
+            found[self.id_of[left], self.id_of[right]] = self.id_of[left + right]
+        return found
+
+    @cached_property
+    def parts(self) -> dict[int, tuple[int, int]]:
+        return {whole: pair for pair, whole in self.merged.items()}
+
     @cached_property
     def tokens(self) -> ahocorasick.Automaton:
         """Finds every token (id and length) in bytes written as Latin-1 text."""
@@ -153,7 +138,6 @@ def byte_bpe(path: str) -> ByteBpe:
     return ByteBpe(path)
 
 
-@lru_cache(maxsize=2)
 def word_ids(path: str) -> Words:
     """``whole(text)`` gives a text's ids as little-endian 32-bit numbers."""
     return Words(byte_bpe(path).ids)
@@ -237,7 +221,6 @@ class PrefixCounter:
         return steps
 
 
-@lru_cache(maxsize=2)
 def word_steps(path: str) -> Words:
     """``whole(text)`` gives the steps of a text's counts as signed bytes."""
     return Words(PrefixCounter(byte_bpe(path)).steps)
