@@ -8,7 +8,8 @@ corpus, stay in a distributed table, and the network is of fixed size.
 
 The network is trained by truncated backpropagation on every training
 document: each task trains a copy, and the copies are averaged.  They start
-from a network trained on a sample, so that their averages fit together.
+from a network trained on a sample, so that their averages fit together, and
+are averaged several times on the way, so that many copies don't drift apart.
 The hidden state is carried from window to window, so a score covers the
 complete document.
 """
@@ -25,13 +26,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellhouse.llm.common import checkpointed, id_remainder, table
+from wellhouse.llm.common import checkpointed, id_remainder, most_frequent, table
 
 GROUPS, GROUP_SIZE = 32, 32  # classes of frequent words, and words in each
 FREQUENT = GROUPS * GROUP_SIZE
 SPELLINGS = 32  # classes of rarer words
-KNOWN = 200_000  # words whose counts every task holds
+KNOWN = 200_000  # words whose counts every task holds, at most
 HIDDEN, WINDOW = 16, 32
+ROUNDS = 3  # of averaging; each document is in one of them
 STREAMS, STEPS = 256, 100  # texts trained side by side at most, and steps that a small batch still gets
 SMOOTHING = 0.1
 END = -1  # code of a document's end; words have codes below it
@@ -105,7 +107,7 @@ class Vocabulary:
 
     @classmethod
     def of(cls, counted: DataFrame) -> "Vocabulary":
-        top = counted.orderBy(F.desc("n"), "code").limit(KNOWN).toPandas()
+        top = most_frequent(counted, KNOWN).toPandas().sort_values(["n", "code"], ascending=[False, True])
         codes, counts = top["code"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
         order = np.argsort(codes != END, kind="stable")  # the end comes first
         codes, counts = codes[order], counts[order]
@@ -340,8 +342,8 @@ def train_model(docs: DataFrame, vocabulary: Vocabulary, model: GatedModel) -> G
 def score_documents(docs: DataFrame, held_out: Column, start: int = 1000) -> DataFrame:
     """Log-likelihood of whole documents, learnt from those not held out.
 
-    The network trains on all of these, after a first pass over about ``start``
-    of them.  Returns for each row of ``docs``
+    The network trains on all of these, each in one of ``ROUNDS`` rounds, after a
+    first pass over about ``start`` of them.  Returns for each row of ``docs``
     (``doc_id``, ``text``): ``held_out``, ``n_tokens`` with the end, ``n_known``,
     those seen in training, ``train_tokens``, ``base_score``, the log10
     probability by smoothed word frequencies, and ``score``, that of the model.
@@ -356,7 +358,10 @@ def score_documents(docs: DataFrame, held_out: Column, start: int = 1000) -> Dat
     cut = int(1_000_000 * min(1.0, start / max(1, int(vocabulary.counts[0]))))
     first = training.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < cut).select("text")
     model = train_model(first.repartition(2), vocabulary, GatedModel(vocabulary))
-    model = train_model(training, vocabulary, model)
+    for turn in range(ROUNDS):
+        # Every task gets a part of its documents in each round.
+        own = training.where(F.pmod(F.xxhash64("text", "doc_id"), F.lit(ROUNDS)) == turn)
+        model = train_model(own, vocabulary, model)
     log_count = np.log10(vocabulary.counts + SMOOTHING)
     log_all = np.log10(vocabulary.tokens + SMOOTHING * (vocabulary.distinct + 1))
     log_class = np.log10(vocabulary.rare_tokens + SMOOTHING * (vocabulary.rare_distinct + 1))
