@@ -77,7 +77,7 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray
     return signature
 
 
-def _slices(texts: pd.Series, size: int = 2_000_000) -> Iterator[slice]:
+def _slices(texts: pd.Series, size: int = 300_000) -> Iterator[slice]:
     """Runs of rows with about ``size`` characters, or one longer text."""
     start, held = 0, 0
     for k, text in enumerate(texts):

@@ -13,7 +13,7 @@ class Kept(dict):
     """Results by text, computed when first asked for.  When full, what was not
     used since the last time is forgotten, so frequent texts stay."""
 
-    def __init__(self, compute: Callable[[str], Any], size: int = 200_000):
+    def __init__(self, compute: Callable[[str], Any], size: int = 80_000):
         super().__init__()
         self.compute, self.size, self.older = compute, size, {}
 
