@@ -18,6 +18,14 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def id_text(col: str | Column, width: int = 12) -> Column:
+    """A whole-number identifier as plain digits, never with an exponent,
+    filled with leading zeros to ``width``; longer ones keep all digits."""
+    col = F.col(col) if isinstance(col, str) else col
+    digits = col.cast("decimal(38,0)").cast("string")
+    return F.when(F.length(digits) >= width, digits).otherwise(F.lpad(digits, width, "0"))
+
+
 def parent_key(key: Column | str) -> Column:
     """First 12 characters of a completion key."""
     return F.substring(_c(key), 1, PARENT_KEY_LENGTH)

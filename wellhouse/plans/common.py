@@ -1,6 +1,7 @@
 """Shared plumbing of the jobs."""
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +11,13 @@ from wellhouse.sources.inputs import read_input, typed_attributes
 
 
 class Inputs:
-    """Lazy access to the raw inputs under one base folder."""
+    """Lazy access to the raw inputs: Parquet tables under one base folder, or
+    whatever ``read`` returns for a table's name, such as a database's table
+    (see ``sources.jdbc``)."""
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str = "", read: Callable[[str], DataFrame] | None = None):
         self.spark = spark
-        self.base_dir = base_dir
-
-    def table(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.base_dir, name)
+        self.table = read or (lambda name: read_input(spark, base_dir, name))
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):

@@ -31,10 +31,9 @@ def config_validation_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def register_configs(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Validate a batch of submissions, number the accepted ones after the
-    highest id already in ``store``'s configuration table (or the registry
-    when the table is new), append them, and write the rejected ones apart.
-    Ids stay unique per well across batches because each batch starts from
-    the table it appends to.
+    highest id in ``store``'s configuration table and in the registry,
+    append them, and write the rejected ones apart.  So ids stay unique per
+    well across batches, whether or not the table holds the registry's rows.
 
     The table of batches is written before the configuration table and says
     which submissions (by ``request_id``) have their number.  A stopped run's
@@ -45,7 +44,9 @@ def register_configs(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF) ->
     report = ops.validation_report(requests)
     rejected = requests.join(report.where("NOT ACCEPTED"), "request_id")
     store.append(REJECTED_TABLE, _unseen(store, REJECTED_TABLE, rejected))
-    current = store.read(CONFIG_TABLE) if store.exists(CONFIG_TABLE) else inputs.config_registry
+    current = inputs.config_registry.select("WELL_KEY", "WB_CONFIG_ID")
+    if store.exists(CONFIG_TABLE):
+        current = current.union(store.read(CONFIG_TABLE).select("WELL_KEY", "WB_CONFIG_ID"))
     staged = store.append(BATCHES_TABLE, ops.register(_unseen(store, BATCHES_TABLE, requests), current, as_of))
     _append_numbered(store)
     return staged

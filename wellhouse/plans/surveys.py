@@ -17,7 +17,7 @@ from wellhouse.sources.tables import TableStore
 
 CONFIG_TABLE = "wellbore_config"
 DETAILS_TABLE = "wellbore_config_details"
-HEADER_KEYS = ["WELL_KEY", "WB_CONFIG_ID", "CONFIG_NAME"]
+WRITTEN_BY, SURVEY_IMPORT = "WRITTEN_BY", "survey import"  # marks the import's own headers
 RESPONSES_TABLE = "survey_responses"
 QUARANTINE_TABLE = "survey_quarantine"
 PARSED_TABLE = "survey_parsed"
@@ -79,25 +79,28 @@ def survey_running_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.running_coverage(classified(Inputs(spark, base_dir)))
 
 
-def import_surveys(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF) -> dict[str, DataFrame]:
+def import_surveys(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF,
+                   wells: DataFrame | None = None) -> dict[str, DataFrame]:
     """The survey import: saves the chosen responses, skips wells whose
     stations are already loaded, appends headers and stations, and writes
-    the coverage report.  Returns the frames written by this run.
+    the coverage report.  Returns the frames written by this run.  ``wells``
+    are the survey wells, by default those of the inputs.
 
     Stations mark a well as loaded, so they are written last, and a header
-    is written only once: a stopped import, run again, leaves the tables as
-    one whole run would."""
+    that a stopped import wrote is not written again: its next run leaves the
+    tables as one whole run would.  Headers from other sources don't count."""
     spark = store.spark
     store.replace(RESPONSES_TABLE, ops.latest_responses(inputs.survey_payloads))
     responses = store.read(RESPONSES_TABLE)
-    wells = survey_wells(inputs)
+    wells = survey_wells(inputs) if wells is None else wells
     if store.exists(DETAILS_TABLE):
         wells = wells.join(store.read(DETAILS_TABLE).select("WELL_KEY").distinct(), "WELL_KEY", "left_anti")
     graded = ops.classify(wells, responses).persist()
     try:
-        heads = ops.headers(graded, as_of)
-        if store.exists(CONFIG_TABLE):
-            heads = heads.join(store.read(CONFIG_TABLE), HEADER_KEYS, "left_anti").select(*heads.columns)
+        heads = ops.headers(graded, as_of).withColumn(WRITTEN_BY, F.lit(SURVEY_IMPORT))
+        if store.exists(CONFIG_TABLE) and WRITTEN_BY in store.read(CONFIG_TABLE).columns:
+            written = store.read(CONFIG_TABLE).where(F.col(WRITTEN_BY) == SURVEY_IMPORT).select("WELL_KEY")
+            heads = heads.join(written, "WELL_KEY", "left_anti")
         heads = store.append(CONFIG_TABLE, heads)
         report = store.replace("survey_coverage_report", ops.coverage(graded), staged=False)
         details = store.append(DETAILS_TABLE, ops.stations(graded))

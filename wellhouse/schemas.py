@@ -69,6 +69,11 @@ INPUTS = {
 # increments fill the code that matched their readings.
 PRODUCTION_HISTORY = _struct(("WELL_KEY", S), ("DATE_TIME", DT), *[(m, D) for m in MEASURES], ("ENERTIA_CODE", S))
 
+# Decline-forecast lines keyed to the parent well.
+DECLINE_ANALYSES = _struct(
+    ("WELL_KEY", S), ("SECTION", I), ("SEQUENCE", I), ("QUALIFIER", S), ("KEYWORD", S), ("EXPRESSION", S),
+)
+
 # Wellbore configuration table (header rows).
 WELLBORE_CONFIG = _struct(
     ("WELL_KEY", S), ("WB_CONFIG_ID", DEC), ("DATE_TIME", TS), ("CONFIG_NAME", S),
