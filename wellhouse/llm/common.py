@@ -32,8 +32,9 @@ def text_key(column: str) -> Column:
 
 def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` and ``text_key`` are not among ``rows``."""
-    rows = sent_whole_if_small(rows.select(F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key")).distinct())
-    return docs.join(rows, (text_key("text") == F.col("_text_key")) & docs["doc_id"].eqNullSafe(F.col("_doc_id")), "left_anti")
+    other = "_" * (1 + max(map(len, docs.columns)))  # longer than any name of the documents
+    rows = sent_whole_if_small(rows.select(F.col("doc_id").alias(other), F.col("text_key").alias(f"{other}key")).distinct())
+    return docs.join(rows, (text_key("text") == F.col(f"{other}key")) & F.col("doc_id").eqNullSafe(F.col(other)), "left_anti")
 
 
 def id_remainder(column: str, divisor: int) -> Column:
