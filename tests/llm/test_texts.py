@@ -149,10 +149,12 @@ def test_the_network_beats_word_frequencies_on_held_out_texts(likelihoods):
 
 def test_the_network_trains_on_every_training_document(spark, monkeypatch):
     seen, train = [], language_model.train_model
-    monkeypatch.setattr(language_model, "train_model", lambda docs, *a: seen.append(docs.count()) or train(docs, *a))
+    monkeypatch.setattr(language_model, "train_model", lambda docs, *a: seen.append(
+        [r.text for r in docs.select("text").collect()]) or train(docs, *a))
     docs = spark.range(4000).selectExpr("id as doc_id", "concat('text number ', id) as text")
     score_documents(docs, F.col("doc_id") % 10 == 0)
-    assert seen[-1] == 3600
+    rounds = [text for part in seen[1:] for text in part]  # after the first pass over a sample
+    assert sorted(rounds) == sorted(f"text number {i}" for i in range(4000) if i % 10)
 
 
 def test_short_batches_are_learnt(spark):
