@@ -5,6 +5,10 @@ with other values keeps its template.  Windows of template tokens are matched
 by hash; then the values that stand in the placeholders must correspond: one
 value of the item always became the same value in the document.  Windows with
 too few plain words say little as templates, so they are matched word by word.
+
+Many items may open with the same words.  Such windows never pair items with
+documents: an item must share so many windows that a rarer one is among them.
+Common windows are only counted for the pairs that rarer ones have found.
 """
 from __future__ import annotations
 
@@ -15,7 +19,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wellhouse.llm.common import checkpointed, sent_whole_if_small, table, text_key
@@ -23,6 +27,7 @@ from wellhouse.llm.numbers import Kept
 from wellhouse.llm.shingles import windows
 
 WINDOW, LEAST_WORDS = 8, 5  # tokens in a window, and how many of them must be plain words
+FEW = 8  # places in the benchmark up to which a window is rare
 UNITS = frozenset("""mm cm m km inch inches foot feet yard yards mile miles mg g kg gram grams pound pounds ounce ounces
 ton tons ml l liter liters litre litres gallon gallons second seconds minute minutes hour hours day days week weeks
 month months year years percent degree degrees cent cents dollar dollars euro euros mph kmh""".split())
@@ -152,6 +157,39 @@ def _parts() -> Column:
     return F.array(F.lit(None).cast("long"), first, first - 1)
 
 
+def with_common(items: DataFrame, coverage: float) -> DataFrame:
+    """The items' windows with ``common``: whether the window has more than
+    ``FEW`` places in the benchmark and is one of its item's most frequent.
+
+    An item has fewer common windows than ``coverage`` asks for, so a document
+    that holds enough of the item also holds a window that isn't common."""
+    often = items.groupBy("window").agg(F.count(F.lit(1)).alias("places")).where(F.col("places") > FEW)
+    counted = items.join(sent_whole_if_small(often), "window", "left")
+    rank = F.row_number().over(Window.partitionBy("item_id", "item_key").orderBy(F.desc_nulls_last("places"), "item_place", "window"))
+    all_windows = F.greatest(F.col("item_tokens") - WINDOW + 1, F.lit(1))
+    fewest = F.when(F.col("item_windows") > 0, F.least("item_windows", all_windows)).otherwise(all_windows)
+    enough = F.ceil(fewest * coverage - 1e-9)  # rounding must not ask for one more
+    return counted.withColumn("common", F.col("places").isNotNull() & (rank < enough)).drop("places")
+
+
+def matched_windows(seen: DataFrame, items: DataFrame) -> DataFrame:
+    """Each window of a document with each equal one of the items that share
+    one of their rarer windows with it."""
+    found = seen.join(items.where(~F.col("common")), "window")
+    common = items.where("common")
+    if common.isEmpty():
+        return found
+    found = checkpointed(found)
+    pairs = found.select("doc_id", "text_key", "item_id", "item_key").distinct()
+    wanted = pairs.alias("p").join(common.alias("c"), (F.col("p.item_key") == F.col("c.item_key"))
+                                   & F.col("p.item_id").eqNullSafe(F.col("c.item_id"))).select("p.*", *[
+                                       f"c.{name}" for name in common.columns if name not in pairs.columns])
+    more = wanted.alias("w").join(seen.alias("s"), (F.col("w.window") == F.col("s.window")) & (F.col("w.text_key") == F.col("s.text_key"))
+                                  & F.col("w.doc_id").eqNullSafe(F.col("s.doc_id"))).select("s.*", *[
+                                      f"w.{name}" for name in items.columns if name != "window"])
+    return found.unionByName(more)
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.3, consistency: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark item, verbatim or with other values.
 
@@ -164,14 +202,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.3, c
     are empty, null ids are kept, equal rows give one result, and other
     columns are ignored.
     """
-    items = _window_rows(benchmark, "item_id").select(
+    items = _window_rows(benchmark.select("item_id", "text").distinct(), "item_id").select(
         "item_id", F.col("text_key").alias("item_key"), "window", F.col("place").alias("item_place"),
         F.col("windows").alias("item_windows"), F.col("tokens").alias("item_tokens"),
         F.col("plain").alias("item_plain"), F.col("slots").alias("item_slots"))
-    items = sent_whole_if_small(items)
+    items = sent_whole_if_small(with_common(checkpointed(items), coverage))
     widths = [w for w, in items.select(F.least("item_tokens", F.lit(WINDOW))).distinct().collect()]
-    found = _window_rows(docs, "doc_id", _bitmap(items), widths).join(items, "window")
-    found = checkpointed(found.withColumn("part", F.explode(_parts())))  # read twice below
+    seen = checkpointed(_window_rows(docs, "doc_id", _bitmap(items), widths).join(items.select("window"), "window", "left_semi"))
+    found = checkpointed(matched_windows(seen, items)).withColumn("part", F.explode(_parts()))  # read twice below
     pair = ["doc_id", "text_key", "item_id", "item_key"]
     part = [*pair, "part"]
     by_template = F.count_distinct(F.when(F.col("item_plain"), F.col("item_place"))) / F.nullif(F.first("item_windows"), F.lit(0))
