@@ -32,6 +32,26 @@ def test_rules_come_first_and_the_classifier_judges_the_rest(spark):
     assert rows[13].verdict == "block" and judge_urls(pages.limit(0), model).count() == 0
 
 
+# Made up for the test; none is a training example.
+UNSEEN_GOOD = """https://www.volcano-observatory.example.org/eruptions/history http://sewing.example.net/patterns/coat
+https://airport.example.org/arrivals/terminal-2 https://linguistics.example.net/papers/vowels.pdf http://lighthouse.example.org/visit
+https://www.firebrigade.example.net/safety/smoke-alarms https://beekeeping.example.org/hives/winter https://algebra.example.net/proofs/rings
+https://canal-boats.example.org/routes/locks http://www.theatre.example.net/programme/autumn""".split()
+UNSEEN_SPAM = """http://mega-casino.example.org/slots/free https://viagra-pills-cheap.example.net/order http://xxx-webcam-girls.example.org/live
+https://payday-cash.example.net/loans/instant http://replica-rolex.example.org/buy-cheap https://jackpot-winner.example.net/claim
+http://sports-betting-bonus.example.org/win https://free-keygen.example.net/crack http://adult-sex-dating.example.org/hot
+https://cheap-pharmacy-rx.example.net/discount-meds""".split()
+
+
+def test_urls_that_were_not_trained_on_are_judged_right(spark):
+    labelled = labelled_urls(spark)
+    urls = UNSEEN_GOOD + UNSEEN_SPAM
+    assert not {r.url for r in labelled.collect()} & set(urls)
+    rows = judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), fit_url_classifier(labelled)).collect()
+    right = [r.verdict == ("allow" if r.page_id < len(UNSEEN_GOOD) else "block") for r in rows]
+    assert sum(right) >= 0.9 * len(urls)
+
+
 def test_a_monolithic_stream_becomes_members_that_open_alone():
     records = [record(k, f"http://x/{k}\n", b"\r\n\r\n" * k + b"text" * 1000 * k, "d", 1 if k == 3 else None) for k in range(6)]
     target = io.BytesIO()

@@ -21,60 +21,71 @@ from wellhouse.llm.common import table
 HOST_RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
               ("net/es/", "block"), ("net/fr/", "block"))
 
-# URLs made up as training examples: pages worth crawling, and spam.
+# URLs made up as training examples: pages worth crawling, and spam.  Both kinds
+# use the same domains and path styles, so that only their words differ.
 GOOD_URLS = """
-https://www.library.example.org/en/catalogue/12
-https://docs.example.org/guide/install.html
-https://news.example.net/2021/05/science/telescope
-http://blog.example.net/en/cooking/bread-recipe
-https://www.museum.example.org/de/ausstellung/88
-https://university.example.net/en/courses/history
-https://wiki.example.org/fr/histoire/351
-http://m.weather.example.net/en/forecast/4021
-https://theatre.example.org/en/5120
-https://www.thornton.example.net/de/7714
-https://blog.northern.example.org/es/1907
-https://m.anderson.example.net/en/336.html
-https://therand.example.org/en/9021?page=2
-http://www.intherst.example.net/de/118
-https://blog.streather.example.org/fr/6409
-https://healthservice.example.org/en/advice/fever
-https://gardening.example.net/en/roses/pruning
-https://openmaps.example.org/en/city/river
-http://recipes.example.net/de/suppe/17
-https://journal.example.org/en/articles/552
-https://m.thetion.example.net/en/2210
-https://ththing.example.org/de/871/
-https://school.example.net/en/maths/fractions
-https://parliament.example.org/en/debates/2019
+https://www.citylibrary.example.org/catalogue/item/4821
+https://docs.pumpcontrol.example.net/manual/install.html
+http://news.harbourtimes.example.org/2021/05/14/ferry-timetable
+https://kitchen-notes.example.net/bread/sourdough-starter
+https://museum.example.org/exhibitions/bronze-age
+https://physics.stateuniversity.example.net/courses/optics/lecture-3.pdf
+https://forum.woodworking.example.org/thread/9917?page=2
+http://weather.example.net/forecast/coast/tomorrow
+https://www.cityhall.example.org/services/waste-collection
+https://history-journal.example.net/articles/trade-routes
+https://trailmaps.example.org/mountains/north-ridge
+http://childrens-hospital.example.net/advice/fever
+https://gardening.example.org/roses/pruning
+https://opendata.example.net/datasets/rainfall/about
+https://www.bicycle-repair.example.org/guides/chain
+https://chess-club.example.net/tournaments/results/2019
+http://parliament.example.org/debates/transcript/771
+https://astronomy.example.net/telescopes/mirrors
+https://www.railway.example.org/stations/central
+https://poetry.example.net/authors/letters
+https://school.example.org/maths/fractions
+https://blog.softwareteam.example.net/posts/release-notes
+http://birdwatching.example.org/species/heron
+https://www.townorchestra.example.net/concerts/spring
+https://legal-aid.example.org/tenants/questions
+https://geology.example.net/minerals/quartz.html
+https://farmers-market.example.org/opening-hours
+https://translation.example.net/dictionary/verbs
+https://marinebiology.example.org/research/seagrass
+http://local-archive.example.net/photographs/bridge/12
 """.split()
 SPAM_URLS = """
-http://casino-win.example.org/en/1
-http://m.casino-win.example.net/en/1299
-https://best-casino-bonus.example.net/de/44
-http://online-casino.example.org/free-spins
-https://www.free-slots-jackpot.example.net/en/2
-http://poker-bonus-win.example.org/en/play/now
-http://cheap-pills.example.net/en/buy/viagra
-https://buy-pills-online.example.org/de/911
-http://www.cheap-pills-rx.example.org/order
-http://xxx-adult-cams.example.net/en/live
-https://hot-xxx-videos.example.org/en/71
-http://adult-dating-xxx.example.net/fr/5
-https://www.adult-club.example.org/de/27
-http://adult-live.example.net/en/3081.html
-https://payday-loans-fast.example.org/apply-now
-http://fast-cash-loans.example.net/en/30
-https://free-prize-winner.example.org/claim
-http://win-free-iphone.example.net/en/claim-prize
-https://click-bait-ads.example.org/en/9
-http://spam-links-seo.example.net/de/backlinks
-https://cheap-replica-watches.example.org/buy
-http://replica-bags-cheap.example.net/fr/81
-https://crypto-double-profit.example.org/en/win
-http://bet-win-jackpot.example.net/es/6
-https://torrent-crack-keygen.example.org/free-download
-http://free-crack-serial.example.net/en/download
+http://royal-casino-slots.example.org/bonus/item/4821
+https://casino-bonus-codes.example.net/play.html
+https://www.onlinecasino777.example.org/jackpot
+http://pokerbets.example.net/sports-betting/odds-today
+https://free-spins-jackpot.example.org/register/now
+http://discount-viagra.example.net/order/no-prescription
+https://buy-pills-online.example.org/pharmacy/discount
+http://www.pharmacy-discount.example.net/weight-loss-pills
+https://miracle-diet-pills.example.org/lose-weight-fast
+http://hot-singles-tonight.example.net/webcam
+https://xxx-videos.example.org/adult/free/12
+http://adult-webcams-live.example.net/sex-chat
+https://www.escort-dating.example.org/adult/hot-girls
+http://porn-tube.example.net/xxx/2019
+https://instant-payday-loans.example.org/apply-now
+http://fast-cash-loans.example.net/no-credit-check
+https://earn-money-fast.example.org/work-from-home
+http://crypto-doubler.example.net/invest/guaranteed-profit
+https://free-iphone-winner.example.org/claim-your-prize
+http://lottery-winner.example.net/claim/prize/771
+https://replica-watches-cheap.example.org/rolex
+http://cheap-designer-bags.example.net/replica/sale
+https://buy-followers-cheap.example.org/likes
+http://seo-backlinks-cheap.example.net/buy/traffic
+https://free-crack-keygen.example.org/download/full-version
+http://warez-torrents.example.net/serial-keygen.html
+https://win-free-gift-cards.example.org/survey/winner
+http://best-betting-tips.example.net/win-big
+https://click-here-free.example.org/offer?page=2
+http://cheap-meds-rx.example.net/buy-now
 """.split()
 
 
