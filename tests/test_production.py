@@ -158,7 +158,7 @@ def test_increment_plus_target_equals_rebuild_when_codes_are_parents(spark):
                                F.substring("WELL_KEY", 1, 12).alias("ENERTIA_CODE"),
                                F.lit(None).cast("string").alias("SubLayer"), F.lit(None).cast("string").alias("Formation"))
 
-    clean = Clean(spark, inputs.base_dir)
+    clean = Clean(spark, str(data_root() / "sf0.01"))
     store = _history_store(spark, jobs.history_frame(clean, "2024-07-01"))
     jobs.incremental_load(store, clean, "2024-12-31")
     got = _as_map(jobs.read_history(store).collect())

@@ -193,11 +193,9 @@ def replay_daily_loads(readings: DataFrame, well_keys: DataFrame, first_run, las
 
 def prefix_match_counts(readings: DataFrame, wells: DataFrame, lengths: Sequence[int]) -> DataFrame:
     """Per well: readings matched by its ENERTIA_CODE and distinct keys among
-    them, counted in two aggregation levels (per key, then per well) so that
-    no distinct-expansion of the readings is needed."""
-    matched = match_by_prefix(readings.select("WELL_KEY"), wells, "ENERTIA_CODE", lengths)
-    per_key = matched.groupBy("WELL_KEY", "READING_KEY").agg(F.count(F.lit(1)).alias("_n"))
-    counts = per_key.groupBy("WELL_KEY").agg(
+    them.  Readings are counted per key first, so only the keys are matched."""
+    per_key = readings.groupBy("WELL_KEY").agg(F.count(F.lit(1)).alias("_n"))
+    counts = match_by_prefix(per_key, wells, "ENERTIA_CODE", lengths).groupBy("WELL_KEY").agg(
         F.sum("_n").alias("MATCHED_ROWS"), F.count(F.lit(1)).alias("MATCHED_KEYS"))
     return wells.select("WELL_KEY", "ENERTIA_CODE").join(counts, "WELL_KEY", "left").select(
         "WELL_KEY", "ENERTIA_CODE",
@@ -207,7 +205,7 @@ def prefix_match_counts(readings: DataFrame, wells: DataFrame, lengths: Sequence
 
 def wells_without_production(master: DataFrame, readings: DataFrame, as_of, lengths: Sequence[int]) -> DataFrame:
     """Wells of the master with no settled reading under their parent key."""
-    matched = match_by_prefix(settled_rows(readings, as_of).select("WELL_KEY", "DATE_TIME"),
+    matched = match_by_prefix(settled_rows(readings, as_of).select("WELL_KEY").distinct(),
                               master.select("WELL_KEY"), "WELL_KEY", lengths)
     producing = matched.select("WELL_KEY").distinct()
     return master.join(producing, "WELL_KEY", "left_anti").select("WELL_KEY", "WELL_NAME", "AREA_NAME")
@@ -229,33 +227,48 @@ def orphan_keys(readings: DataFrame, completions: DataFrame) -> DataFrame:
 READING_COLUMNS = ("WELL_KEY", "DATE_TIME", *MEASURES, "RECORDED_AT")
 
 
-def repeated_times(readings: DataFrame) -> DataFrame:
-    """Readings of (WELL_KEY, DATE_TIME) pairs that occur more than once.
-
-    Only the two key columns and a count are shuffled to find the pairs;
-    the full rows of the few repeated pairs are then picked out by a
-    semi-join, so the wide rows of the whole table never cross the network.
-    """
-    pairs = readings.groupBy("WELL_KEY", "DATE_TIME").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
-    return readings.join(pairs.select("WELL_KEY", "DATE_TIME"), ["WELL_KEY", "DATE_TIME"], "left_semi")
-
-
 def duplicate_readings(readings: DataFrame) -> DataFrame:
     """Sets of identical rows (nulls equal) delivered at least twice."""
-    return (repeated_times(readings).groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("COPIES"))
-            .where(F.col("COPIES") > 1))
+    return readings.groupBy(*READING_COLUMNS).agg(F.count(F.lit(1)).alias("COPIES")).where(F.col("COPIES") > 1)
 
 
 def conflicting_readings(readings: DataFrame) -> DataFrame:
-    """Readings of one completion and time that exist in several versions."""
-    distinct_rows = repeated_times(readings).select(*READING_COLUMNS).distinct()
-    out = distinct_rows.groupBy("WELL_KEY", "DATE_TIME").agg(
+    """Readings of one completion and time that exist in several versions.
+    Rows are shuffled once, by completion and time; both steps use that."""
+    together = readings.select(*READING_COLUMNS).repartition("WELL_KEY", "DATE_TIME")
+    out = together.distinct().groupBy("WELL_KEY", "DATE_TIME").agg(
         F.count(F.lit(1)).alias("VERSIONS"),
         F.min("RECORDED_AT").alias("FIRST_RECORDED_AT"), F.max("RECORDED_AT").alias("LAST_RECORDED_AT"),
         F.min("GAS_PRODUCTION_VOLUME").alias("GAS_MIN"), F.max("GAS_PRODUCTION_VOLUME").alias("GAS_MAX"))
     return out.where(F.col("VERSIONS") > 1)
 
 
+def gas_restatement(readings: DataFrame) -> DataFrame:
+    """Gas of each production month as known at the end of each month in which
+    any of its readings was recorded.
+
+    Rows of one completion and time are versions of one reading.  The one
+    recorded last holds, and of several the one with the most gas.  So each
+    version holds from its recording month to the next one of its reading, and
+    these spans are added up before months are compared with each other."""
+    def month(column: str) -> Column:
+        return F.trunc(F.to_date(column), "month")
+
+    reading = ["WELL_KEY", "DATE_TIME"]
+    versions = readings.select(*reading, "RECORDED_AT", "GAS_PRODUCTION_VOLUME").repartition(*reading).groupBy(
+        *reading, month("RECORDED_AT").alias("SINCE")).agg(
+        F.max(F.struct("RECORDED_AT", "GAS_PRODUCTION_VOLUME"))["GAS_PRODUCTION_VOLUME"].alias("GAS"))
+    until = F.lead("SINCE").over(Window.partitionBy(*reading).orderBy("SINCE"))
+    spans = versions.withColumn("UNTIL", until).groupBy(month("DATE_TIME").alias("MONTH"), "SINCE", "UNTIL").agg(
+        F.count(F.lit(1)).alias("READINGS"), F.sum(F.coalesce("GAS", F.lit(0.0))).alias("GAS"))
+    months = spans.select("MONTH", F.col("SINCE").alias("RECORDED_MONTH")).distinct()
+    holds = (F.col("SINCE") <= F.col("RECORDED_MONTH")) & (F.col("UNTIL").isNull() | (F.col("UNTIL") > F.col("RECORDED_MONTH")))
+    known = months.join(spans, "MONTH").where(holds).groupBy("MONTH", "RECORDED_MONTH").agg(
+        F.sum("READINGS").alias("KNOWN_READINGS"), F.sum("GAS").alias("KNOWN_GAS"))
+    final = F.max_by("KNOWN_GAS", "RECORDED_MONTH").over(Window.partitionBy("MONTH"))
+    return known.withColumn("SHARE", F.try_divide("KNOWN_GAS", final))
+
+
 def late_readings(readings: DataFrame, lag_days: int = 2) -> DataFrame:
     """Per completion: readings recorded at or after midnight ``lag_days``
     after their day, too late for the daily load."""
@@ -326,9 +339,9 @@ def gas_rate_quantiles(history: DataFrame, areas: DataFrame, accuracy: int = 100
 
 def approx_producing_completions(readings: DataFrame, completions: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct producing completions per area and month, straight
-    from the readings (HyperLogLog++; relative error about ``rsd``)."""
-    producing = readings.where(F.col("GAS_PRODUCTION_VOLUME") > 0).select("WELL_KEY", "DATE_TIME")
-    areas = completions.select("WELL_KEY", "AREA_NAME")
-    joined = producing.join(areas, "WELL_KEY", "left")
-    return joined.groupBy("AREA_NAME", F.trunc(F.to_date("DATE_TIME"), "month").alias("MONTH")).agg(
+    from the readings (HyperLogLog++; relative error about ``rsd``).  Only one
+    row per completion and month is joined with the areas."""
+    producing = readings.where(F.col("GAS_PRODUCTION_VOLUME") > 0).select(
+        "WELL_KEY", F.trunc(F.to_date("DATE_TIME"), "month").alias("MONTH")).distinct()
+    return producing.join(completions.select("WELL_KEY", "AREA_NAME"), "WELL_KEY", "left").groupBy("AREA_NAME", "MONTH").agg(
         F.approx_count_distinct("WELL_KEY", rsd).alias("PRODUCING_COMPLETIONS"))

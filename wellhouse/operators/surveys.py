@@ -142,9 +142,10 @@ def latest_responses(payloads: DataFrame) -> DataFrame:
 
 def classify(wells: DataFrame, responses: DataFrame) -> DataFrame:
     """STATUS of each well's response: usable, no_data, missing or error;
-    bodies parse with single quotes allowed and bare names not."""
-    r = responses.withColumn("P", parse_body(F.col("body"), bare_names=False)).withColumn("_HAVE", F.lit(True))
-    j = wells.join(r, wells["API14"] == r["api"], "left")
+    bodies parse with single quotes allowed and bare names not.  Only bodies
+    of the given wells are parsed."""
+    r = responses.withColumn("_HAVE", F.lit(True))
+    j = wells.join(r, wells["API14"] == r["api"], "left").withColumn("P", parse_body(F.col("body"), bare_names=False))
     items = F.col("P.ITEMS")
     status = (F.when(~keys.all_digits("API_FM") | F.col("_HAVE").isNull(), F.lit("missing"))
               .when(F.col("http_status").isNull() | (F.col("http_status") != 200), F.lit("error"))

@@ -2,9 +2,10 @@
 with the attribute file and the GIS locations."""
 from __future__ import annotations
 
+from functools import reduce
 from typing import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -252,3 +253,20 @@ def bootstrap_wells(sample: DataFrame) -> DataFrame:
     """One row per sampled parent from its latest sampled completion."""
     chosen = latest_completion(sample)
     return chosen.withColumn("WELL_KEY", F.col("PARENT_KEY")).select(*BOOTSTRAP_WELL_COLUMNS)
+
+
+def source_crosswalk(identifiers: dict[str, DataFrame]) -> DataFrame:
+    """One row per well that any source names, with each source's number of
+    rows for it and SOURCES, how many sources know it.
+
+    ``identifiers`` holds a one-column table of identifiers for each source.
+    A well is the first 12 characters of one without outer blanks, if they are
+    digits; other rows count nowhere."""
+    def named(source: str, rows: DataFrame) -> DataFrame:
+        return rows.select(keys.parent_key(F.trim(F.col(rows.columns[0]))).alias("WELL_KEY"), F.lit(source).alias("_SOURCE"))
+
+    rows = reduce(DataFrame.union, [named(*item) for item in identifiers.items()])
+    counts = rows.where(F.col("WELL_KEY").rlike("^[0-9]{12}$")).groupBy("WELL_KEY").agg(
+        *[F.count_if(F.col("_SOURCE") == source).alias(source) for source in identifiers])
+    known = reduce(Column.__add__, [(F.col(source) > 0).cast("int") for source in identifiers])
+    return counts.withColumn("SOURCES", known)

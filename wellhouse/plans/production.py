@@ -174,6 +174,12 @@ def conflicting_production_readings(spark: SparkSession, base_dir: str) -> DataF
     return ops.conflicting_readings(Inputs(spark, base_dir).completion_production)
 
 
+def monthly_gas_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each production month's gas changed as late and corrected readings
+    arrived; tells when a month is complete enough to forecast from."""
+    return ops.gas_restatement(Inputs(spark, base_dir).completion_production)
+
+
 def late_recorded_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per completion, readings recorded too late for the daily load."""
     return ops.late_readings(Inputs(spark, base_dir).completion_production)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellhouse import DEFAULT_AREAS, schemas
+from wellhouse.functions.keys import id_text
 from wellhouse.operators import wells as ops
+from wellhouse.operators.declines import export_entries, export_lines
 from wellhouse.plans.common import Inputs
 from wellhouse.sources.tables import TableStore
 
@@ -125,3 +127,21 @@ def bootstrap_sample_production(spark: SparkSession, base_dir: str, size: int =
     store.truncate("production_history", rows.schema)
     store.append("production_history", rows, staged=False)
     return store.read("production_history")
+
+
+def well_source_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which source systems know each well and with how many rows, to find
+    wells that some system lacks."""
+    i = Inputs(spark, base_dir)
+    return ops.source_crosswalk({
+        "COMPLETIONS": i.completions.select("WELL_KEY"),
+        "PRODUCTION": i.completion_production.select("WELL_KEY"),
+        "ATTRIBUTES": i.well_attributes.select("WELL_KEY"),
+        "BOTTOM_HOLES": i.bottom_holes.select("API"),
+        "SURFACE_HOLES": i.surface_holes.select(id_text("API")),
+        "PROPERTIES": i.econ_properties.select("ENERTIA_CODE"),
+        "FORECAST_LINES": export_entries(export_lines(i.forecast_exports)).select("API"),
+        "SURVEYS": i.survey_payloads.select("api"),
+        "CONFIG_REQUESTS": i.config_requests.select("WELL_KEY"),
+        "CONFIGS": i.config_registry.select("WELL_KEY"),
+    })
