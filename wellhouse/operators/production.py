@@ -148,15 +148,13 @@ def affected_days(readings: DataFrame, well_keys: DataFrame, target: DataFrame,
 def late_merge_changes(readings: DataFrame, well_keys: DataFrame, affected: DataFrame, as_of,
                        lengths: Sequence[int], first_day=None) -> DataFrame:
     """Full values of the affected well-days (see ``affected_days``), rolled
-    up like the rebuild.  ``first_day`` (the earliest affected day, as a
+    up like the rebuild.  Readings are rolled up before the only join, so no
+    raw reading is shuffled.  ``first_day`` (the earliest affected day, as a
     constant) keeps the wide scan to the recent part of the readings."""
     rows = settled_rows(readings, as_of)
     if first_day is not None:
         rows = rows.where(F.col("DATE_TIME") >= _date(first_day).cast("timestamp_ntz"))
-    matched = match_by_prefix(rows, well_keys, "WELL_KEY", lengths)
-    keyed = matched.withColumn("_D", F.to_date("DATE_TIME")).join(
-        affected.withColumnRenamed("DATE_TIME", "_D"), ["WELL_KEY", "_D"], "left_semi")
-    rolled = daily_rollup(keyed)
+    rolled = daily_rollup(match_by_prefix(rows, well_keys, "WELL_KEY", lengths))
     return rolled.join(affected, ["WELL_KEY", "DATE_TIME"]).select("WELL_KEY", "DATE_TIME", "ACTION", *MEASURES)
 
 
