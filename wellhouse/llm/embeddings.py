@@ -2,9 +2,10 @@
 
 A rotation is learnt that brings the vectors close to the corners of a cube,
 so the signs of the rotated coordinates are balanced codes that keep angles.
-Slices of the codes index hash tables; vectors that meet in a table are
-compared by the exact cosine of the originals.  Longer slices and more tables
-are used for more vectors, so buckets stay small while recall stays the same.
+Slices of the codes index hash tables.  Codes that meet in a table are compared
+first, as two numbers a row; only vectors whose codes are near are fetched, to be
+compared by the exact cosine.  Longer slices and more tables are used for more
+vectors, so buckets stay small while recall stays the same.
 """
 from __future__ import annotations
 
@@ -14,16 +15,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from wellhouse.llm.common import checkpointed, table
+from wellhouse.llm.common import checkpointed, sent_whole_if_small, table
 from wellhouse.llm.components import components
 
 SAMPLE = 10_000  # vectors that the rotations are fitted to, at most
 MISSED = 1e-3  # wanted share of links at the threshold that no table brings together
 CELL = 1024  # members of a bucket in one block; larger buckets are compared block by block
 LOT = 20_000  # rows compared in one call, about
+SPREAD = 6  # standard deviations by which the codes of linked vectors may differ more than expected
 
 
 def learn_rotations(sample: np.ndarray, bits: int, steps: int = 30, seed: int = 7) -> np.ndarray:
@@ -70,6 +72,49 @@ def _unit_vectors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                             "direction": [x for _, x in out]})
 
 
+def _pairs(cell: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """All pairs of places with equal cells, in batches; ``cell`` is sorted."""
+    first = np.arange(len(cell))
+    for step in range(1, len(cell)):
+        first = first[first + step < len(cell)]
+        first = first[cell[first] == cell[first + step]]
+        if not len(first):
+            return
+        yield first, first + step
+
+
+def most_different(bits: int, threshold: float) -> int:
+    """How many of ``bits`` signs differ between linked vectors, at most."""
+    share = math.acos(threshold) / math.pi
+    return math.ceil(bits * share + SPREAD * math.sqrt(bits * share * (1 - share)))
+
+
+def sketches(values: np.ndarray, bits: int) -> np.ndarray:
+    """Two numbers for each row, of as many leading slices as they hold."""
+    each = 63 // bits
+    return np.stack([(part << (np.arange(part.shape[1]) * bits)).sum(1)
+                     for part in (values[:, :each], values[:, each:2 * each])], 1)
+
+
+def near_codes(lot: pd.DataFrame, bits: int, most: int) -> pd.DataFrame:
+    """The members of each cell whose sketch differs from another member's in
+    at most ``most`` bits, unless an earlier slice in the sketches already
+    brought the two together."""
+    lot = lot.sort_values("cell", kind="stable")
+    part, across, which = (lot[c].to_numpy() for c in ("part", "across", "which"))
+    codes = lot[["low", "high"]].to_numpy()
+    each, near = 63 // bits, np.zeros(len(lot), bool)
+    for i, j in _pairs(lot["cell"].to_numpy()):
+        differ = codes[i] ^ codes[j]
+        ok = (np.bitwise_count(differ).sum(1) <= most) & ((part[i] != part[j]) | ~across[i])
+        i, j, differ = i[ok], j[ok], differ[ok]
+        new = np.ones(len(i), bool)
+        for k in range(2 * each):
+            new &= (which[i] <= k) | (differ[:, k // each] >> (k % each * bits) & (1 << bits) - 1 != 0)
+        near[i[new]] = near[j[new]] = True
+    return lot.loc[near, ["place", "which", "part", "across", "cell"]]
+
+
 def compare_lot(lot: pd.DataFrame, threshold: float) -> pd.DataFrame:
     """Links among the members of each cell: per node the rows it links to,
     and a node of the same linked group.
@@ -88,15 +133,9 @@ def compare_lot(lot: pd.DataFrame, threshold: float) -> pd.DataFrame:
     node, name = pd.factorize(lot["node"])
     links, root = np.zeros(len(name), np.int64), np.arange(len(name))
     lefts, rights = [], []
-    first = np.arange(len(lot))
-    for step in range(1, len(lot)):
-        first = first[first + step < len(lot)]
-        first = first[cell[first] == cell[first + step]]
-        if not len(first):
-            break
-        near = np.einsum("ij,ij->i", directions[first], directions[first + step]) >= threshold
-        i = first[near]
-        j = i + step
+    for i, j in _pairs(cell):
+        near = np.einsum("ij,ij->i", directions[i], directions[j]) >= threshold
+        i, j = i[near], j[near]
         ok = ((values[i] == values[j]).argmax(1) == which[i]) & ((part[i] != part[j]) | ~across[i])
         i, j = i[ok], j[ok]
         np.add.at(links, node[i], copies[j])
@@ -161,22 +200,32 @@ def _links(nodes: DataFrame, count: int, dimensions: int, threshold: float) -> D
             for k, own in enumerate(batch["direction"]):
                 x[k, :len(own)] = own
             signs = (x @ directions >= 0).reshape(len(batch), tables, bits)
-            yield batch.assign(values=list(signs @ powers))
+            values = signs @ powers
+            low, high = sketches(values, bits).T
+            yield batch.assign(values=list(values), low=low, high=high)
 
     coded = checkpointed(nodes.mapInPandas(
-        slices, "node binary, direction array<double>, copies long, values array<long>"))
-    met = coded.select("node", F.posexplode("values").alias("which", "value"))
-    sizes = checkpointed(met.groupBy("which", "value").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
-    blocks = F.ceil(F.col("size") / CELL).cast("int")
-    compared = sizes.agg(F.sum(F.col("size") * blocks)).first()[0] or 0  # each row comes once for each block of its bucket
-    met = (met.join(sizes, ["which", "value"]).withColumn("part", F.pmod(F.xxhash64("node"), blocks).cast("int"))
-           .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1))))
-    cells = met.select("node", "which", "part", (F.col("part") != F.col("other")).alias("across"), F.xxhash64(
-        "which", "value", F.least("part", "other"), F.greatest("part", "other")).alias("cell"))
-    lots = 1 + compared // LOT
-    return checkpointed(
-        cells.join(coded, "node").withColumn("lot", F.pmod("cell", F.lit(lots))).groupBy("lot")
-        .applyInPandas(lambda lot: compare_lot(lot, threshold), "a binary, b binary, links long"))
+        slices, "node binary, direction array<double>, copies long, values array<long>, low long, high long")
+        .withColumn("place", F.monotonically_increasing_id()))
+    met = coded.select("place", "low", "high", F.posexplode("values").alias("which", "value"))
+    large = checkpointed(met.groupBy("which", "value").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") > CELL))
+    blocks = F.coalesce(F.ceil(F.col("size") / CELL), F.lit(1)).cast("int")
+    repeated = large.agg(F.sum(F.col("size") * (blocks - 1))).first()[0] or 0  # each row comes once for each block of its bucket
+    cells = (met.join(sent_whole_if_small(large), ["which", "value"], "left")
+             .withColumn("part", F.pmod(F.xxhash64("place"), blocks).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+             .select("place", "low", "high", "which", "part", (F.col("part") != F.col("other")).alias("across"), F.xxhash64(
+                 "which", "value", F.least("part", "other"), F.greatest("part", "other")).alias("cell")))
+    most = most_different(min(tables, 63 // bits * 2) * bits, threshold)
+    near = checkpointed(_in_lots(cells, count * tables + repeated).applyInPandas(
+        lambda lot: near_codes(lot, bits, most), "place long, which int, part int, across boolean, cell long"))
+    return checkpointed(_in_lots(near.join(coded.drop("low", "high"), "place"), near.count()).applyInPandas(
+        lambda lot: compare_lot(lot, threshold), "a binary, b binary, links long"))
+
+
+def _in_lots(cells: DataFrame, rows: int) -> GroupedData:
+    """Whole cells in groups of about ``LOT`` of the ``rows``."""
+    return cells.withColumn("lot", F.pmod("cell", F.lit(1 + rows // LOT))).groupBy("lot")
 
 
 def embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:
