@@ -1,4 +1,5 @@
-"""The production stream against the batch rollup of the same readings."""
+"""Streams over made-up feeds: closed days, replayed batches and late rows."""
+import json
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from wellhouse.operators.production import daily_rollup
 from wellhouse.schemas import INPUTS, MEASURES
 from wellhouse.sources.tables import TableStore
 from wellhouse.streaming.production import accepted_readings, daily_rollup_stream, start_daily_rollup
+from wellhouse.streaming.surveys import start_station_loads
 
 READINGS = INPUTS["completion_production"]
 
@@ -40,3 +42,23 @@ def test_closed_days_leave_the_state_and_every_accepted_reading_counts(spark):
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.count() == 61 and removed >= 55
     assert got.agg(F.max("DATE_TIME")).first()[0] == date(2024, 6, 29)
+
+
+def test_each_survey_is_loaded_once_also_if_a_batch_runs_again(spark):
+    """Made-up responses; the second checkpoint replays the first batch."""
+    body = lambda *depths: json.dumps({"elements": [{"station_md_uscust": d, "station_tvd_uscust": d} for d in depths]})
+    day = lambda n: datetime(2024, 1, n)
+    first = [("1", 200, body(20.0, 10.0), day(2)), ("1", 200, body(5.0), day(3)), ("1", 500, body(1.0), day(1)),
+             ("2", 200, body(7.0), None), ("2", 200, body(8.0), day(4)), ("x", 200, body(9.0), day(1)),
+             ("3", 200, None, day(1)), (None, 200, body(9.0), day(1))]
+    later = [("1", 200, body(1.0), day(9)), ("3", 200, body(3.0, None), day(9))]
+    store = TableStore.for_run(spark, "stream")
+    payloads, feed = INPUTS["survey_payloads"], store.path("feed")
+    want = {("1", 1, 10.0), ("1", 2, 20.0), ("2", 1, 8.0)}
+    for rows, checkpoint, more in ((first, "a", set()), ([], "b", set()), (later, "b", {("3", 1, 3.0), ("3", 2, None)})):
+        spark.createDataFrame(rows, payloads).coalesce(1).write.mode("append").parquet(feed)
+        stream = spark.readStream.schema(payloads).parquet(feed)
+        start_station_loads(stream, store, "stations", store.path(f"_checkpoints/{checkpoint}")).awaitTermination()
+        got = [tuple(r) for r in store.read("stations").select("API", "STATION_NO", "DEVIATION_MD").collect()]
+        want |= more
+        assert len(got) == len(want) and set(got) == want

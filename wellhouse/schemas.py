@@ -87,34 +87,26 @@ WELLBORE_CONFIG_DETAILS = _struct(
     ("DEVIATION_TVD", D), ("SECTION_TYPE", I), ("WB_CONFIG_ID", I),
 )
 
-# Columns of the well table in their declared order; "d" is a double,
-# "t" a timestamp, anything else text of at most 50 characters.
-WELL_INFORMATION_LAYOUT = """
-WELL_KEY WELL_NAME WELLHEAD_LATITUDE:d WELLHEAD_LONGITUDE:d SANDFACE_LATITUDE:d
-SANDFACE_LONGITUDE:d SANDFACE_DLS SANDFACE_NTS API_FM COUNTRY PROVINCE_STATE FIELD_NAME
-FIELD_CODE:d POOL_NAME POOL_CODE:d FORMATION_NAME FORMATION_CODE:d COUNTY_PARRISH AREA_NAME NAD
-KB_ELEVATION:d GROUND_ELEVATION:d CASING_FLANGE_ELEVATION:d WELL_STATUS ENTITY_NO PRIMARY_FLUID:d
-CURRENT_STATUS:d STATUS_DATE:t UNIT UNIT_CODE NUM_OF_FRACS:d WELL_ALIAS BASIN BASIN_CODE BATTERY
-BATTERY_CODE BOTTOM_PERFORATION_MD:d BOTTOM_PERFORATION_TVD:d DISTRICT ENTITY_LOCATION
-GAS_GATHERER LATERAL_CODE LATERAL_NAME LICENSE_DATE:t METER_NUMBER OIL_CONDENSATE_GATHERER
-ONSHORE_OFFSHORE:d ORIGINAL_OPERATOR ORIGINAL_OPERATOR_CODE PLANT_CODE PLANT_NAME PLANT_TYPE
-PLANT_TYPE_DESCRIPTION PLUGBACK_DEPTH_MD:d PLUGBACK_DEPTH_TVD:d RIG_RELEASE_DATE:t SPUD_DATE:t
-TOP_PERFORATION_MD:d TOP_PERFORATION_TVD:d TOTAL_DEPTH_MD:d TOTAL_DEPTH_TVD:d WELL_TYPE:d
-USER_SPECIFIED_CUSTOM_ATTR_1:d USER_SPECIFIED_CUSTOM_ATTR_2:d USER_SPECIFIED_CUSTOM_ATTR_N:d
-"""
+# The well table; its text columns hold at most 50 characters.
 WELL_TEXT_LIMIT = 50
-
-
-def _layout(spec: str) -> StructType:
-    kinds = {"d": D, "t": TS}
-    fields = []
-    for token in spec.split():
-        name, _, kind = token.partition(":")
-        fields.append((name, kinds.get(kind, S)))
-    return _struct(*fields)
-
-
-WELL_INFORMATION = _layout(WELL_INFORMATION_LAYOUT)
+WELL_INFORMATION = _struct(
+    ("WELL_KEY", S), ("WELL_NAME", S), ("WELLHEAD_LATITUDE", D), ("WELLHEAD_LONGITUDE", D),
+    ("SANDFACE_LATITUDE", D), ("SANDFACE_LONGITUDE", D), ("SANDFACE_DLS", S), ("SANDFACE_NTS", S),
+    ("API_FM", S), ("COUNTRY", S), ("PROVINCE_STATE", S), ("FIELD_NAME", S), ("FIELD_CODE", D),
+    ("POOL_NAME", S), ("POOL_CODE", D), ("FORMATION_NAME", S), ("FORMATION_CODE", D), ("COUNTY_PARRISH", S),
+    ("AREA_NAME", S), ("NAD", S), ("KB_ELEVATION", D), ("GROUND_ELEVATION", D),
+    ("CASING_FLANGE_ELEVATION", D), ("WELL_STATUS", S), ("ENTITY_NO", S), ("PRIMARY_FLUID", D),
+    ("CURRENT_STATUS", D), ("STATUS_DATE", TS), ("UNIT", S), ("UNIT_CODE", S), ("NUM_OF_FRACS", D),
+    ("WELL_ALIAS", S), ("BASIN", S), ("BASIN_CODE", S), ("BATTERY", S), ("BATTERY_CODE", S),
+    ("BOTTOM_PERFORATION_MD", D), ("BOTTOM_PERFORATION_TVD", D), ("DISTRICT", S), ("ENTITY_LOCATION", S),
+    ("GAS_GATHERER", S), ("LATERAL_CODE", S), ("LATERAL_NAME", S), ("LICENSE_DATE", TS), ("METER_NUMBER", S),
+    ("OIL_CONDENSATE_GATHERER", S), ("ONSHORE_OFFSHORE", D), ("ORIGINAL_OPERATOR", S),
+    ("ORIGINAL_OPERATOR_CODE", S), ("PLANT_CODE", S), ("PLANT_NAME", S), ("PLANT_TYPE", S),
+    ("PLANT_TYPE_DESCRIPTION", S), ("PLUGBACK_DEPTH_MD", D), ("PLUGBACK_DEPTH_TVD", D),
+    ("RIG_RELEASE_DATE", TS), ("SPUD_DATE", TS), ("TOP_PERFORATION_MD", D), ("TOP_PERFORATION_TVD", D),
+    ("TOTAL_DEPTH_MD", D), ("TOTAL_DEPTH_TVD", D), ("WELL_TYPE", D), ("USER_SPECIFIED_CUSTOM_ATTR_1", D),
+    ("USER_SPECIFIED_CUSTOM_ATTR_2", D), ("USER_SPECIFIED_CUSTOM_ATTR_N", D),
+)
 
 SURVEY_STATION = _struct(("station_md_uscust", D), ("station_tvd_uscust", D))
 SURVEY_ELEMENTS = ArrayType(SURVEY_STATION)
