@@ -227,3 +227,21 @@ def test_retries_stop_at_the_first_good_answer():
 
     assert _get_with_retries(flaky, "u", attempts=3, backoff_s=0) == (200, "{}", None)
     assert len(calls) == 2
+
+
+def test_requests_to_repeat_wait_together(monkeypatch):
+    from wellhouse.sources import survey_service
+    pauses, calls = [], []
+    monkeypatch.setattr(survey_service.time, "sleep", pauses.append)
+
+    def down(url):
+        calls.append(url)
+        if url == "good":
+            return 200, "{}"
+        raise ConnectionError("no route")
+
+    urls = [f"u{i}" for i in range(50)] + ["good"]
+    got = survey_service._get_all_with_retries(down, urls, attempts=3, backoff_s=0.5)
+    assert pauses == [0.5, 1.0]
+    assert [calls.count(u) for u in urls] == [3] * 50 + [1]
+    assert [g[:3] for g in got] == [(None, None, "ConnectionError: no route")] * 50 + [(200, "{}", None)]

@@ -45,21 +45,35 @@ def http_transport(user_env: str = "SURVEY_SERVICE_USER", secret_env: str = "SUR
     return get
 
 
-def _get_with_retries(transport: Transport, url: str, attempts: int, backoff_s: float):
-    """Try a request up to ``attempts`` times while the transport fails or
-    the service answers 5xx; the last answer or error is returned."""
-    status, body, error = None, None, None
+def _get_all_with_retries(transport: Transport, urls: list[str], attempts: int, backoff_s: float) -> list[tuple]:
+    """Status, body, error and time of each request's last answer.  Requests
+    are tried up to ``attempts`` times while the transport fails or the service
+    answers 5xx.  Those to be repeated wait together, not one after another, so
+    a service that is down costs a few pauses however many wells there are."""
+    answers: list[tuple] = [()] * len(urls)
+    todo = list(range(len(urls)))
     for attempt in range(max(1, attempts)):
-        status, body, error = None, None, None
-        try:
-            status, body = transport(url)
-        except Exception as exc:  # the failure is reported as data
-            error = f"{type(exc).__name__}: {exc}"
-        if error is None and (status is None or status < 500):
+        if attempt:
+            time.sleep(backoff_s * (2 ** (attempt - 1)))
+        failed = []
+        for i in todo:
+            status, body, error = None, None, None
+            try:
+                status, body = transport(urls[i])
+            except Exception as exc:  # the failure is reported as data
+                error = f"{type(exc).__name__}: {exc}"
+            answers[i] = status, body, error, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+            if error is not None or (status is not None and status >= 500):
+                failed.append(i)
+        todo = failed
+        if not todo:
             break
-        if attempt + 1 < attempts:
-            time.sleep(backoff_s * (2 ** attempt))
-    return status, body, error
+    return answers
+
+
+def _get_with_retries(transport: Transport, url: str, attempts: int, backoff_s: float):
+    """Status, body and error of one request's last answer."""
+    return _get_all_with_retries(transport, [url], attempts, backoff_s)[0][:3]
 
 
 def fetch_surveys(requests: DataFrame, transport: Transport | None = None, concurrency: int = 8,
@@ -71,10 +85,8 @@ def fetch_surveys(requests: DataFrame, transport: Transport | None = None, concu
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for api, url in zip(pdf["API14"], pdf["REQUEST_URL"]):
-                status, body, error = _get_with_retries(transport, url, attempts, backoff_s)
-                out.append((api, status, body, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None), error))
+            answers = _get_all_with_retries(transport, list(pdf["REQUEST_URL"]), attempts, backoff_s)
+            out = [(api, status, body, at, error) for api, (status, body, error, at) in zip(pdf["API14"], answers)]
             yield pd.DataFrame(out, columns=["api", "http_status", "body", "fetched_at", "error"]).astype(
                 {"http_status": "Int32"})
 
