@@ -42,3 +42,17 @@ def test_an_upsert_reads_only_the_touched_partitions(spark, monkeypatch):
     assert "PartitionFilters: [isnotnull(month" in plans[-1] and "= 202402)" in plans[-1]
     assert {tuple(r) for r in store.read("t").select("k", "month", "v").collect()} == {
         (k, m, 9 if (k, m) == (1, 202402) else 1) for k, m, _ in rows}
+
+
+def test_an_increment_does_not_shuffle_the_readings_to_match_them(spark, inputs, monkeypatch):
+    store = TableStore.for_run(spark, "matched")
+    jobs.load_history(store, jobs.history_frame(inputs, "2024-07-01"))
+    plans, stage = [], store._stage
+    monkeypatch.setattr(store, "_stage", lambda name, df: (plans.append(df._jdf.queryExecution().toString()), stage(name, df))[1])
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, "-1")  # as if Spark took the wells with their marks for a large table
+    try:
+        assert jobs.incremental_load(store, inputs).count() > 0
+    finally:
+        spark.conf.unset(threshold)
+    assert "BroadcastHashJoin [_PREFIX" in plans[0] and "SortMergeJoin [_PREFIX" not in plans[0]

@@ -99,16 +99,20 @@ def high_water_marks(wells: DataFrame, history: DataFrame, as_of) -> DataFrame:
 
 
 def incremental_rows(readings: DataFrame, wells: DataFrame, history: DataFrame, as_of,
-                     lengths: Sequence[int], lowest_mark=None) -> DataFrame:
+                     lengths: Sequence[int], lowest_mark=None, few_wells: bool = False) -> DataFrame:
     """Days each well does not have yet: rows matched by the well's
     ENERTIA_CODE, dated after its mark and settled on ``as_of``.
 
     ``lowest_mark`` (the smallest mark of the wells to load, as a constant)
     lets the scan skip everything on or before it; each well's own mark is
-    still applied after the join.
+    still applied after the join.  With ``few_wells`` the wells are sent to
+    the readings: Spark can't tell the size of wells joined with their marks,
+    and would shuffle all readings instead.
     """
     marks = high_water_marks(wells, history, as_of).where(~F.col("SKIP"))
     todo = wells.select("WELL_KEY", "ENERTIA_CODE").join(marks, "WELL_KEY")
+    if few_wells:
+        todo = F.broadcast(todo)
     rows = settled_rows(readings, as_of)
     if lowest_mark is not None:
         rows = rows.where(F.col("DATE_TIME") >= F.date_add(_date(lowest_mark), 1).cast("timestamp_ntz"))

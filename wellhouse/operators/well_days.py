@@ -78,8 +78,10 @@ def config_in_force(history: DataFrame, configs: DataFrame) -> DataFrame:
 
 def history_differences(clean: DataFrame, restarted: DataFrame, tolerance: float = 1e-9) -> DataFrame:
     """Days, gas and differing days per well of two histories that should be
-    equal, such as one loaded in a single run and one after a stopped run."""
+    equal, such as one loaded in a single run and one after a stopped run.
+    Rows are shuffled as they are, because partial sums of a day are wider."""
     both = clean.withColumn("_CLEAN", F.lit(True)).unionByName(restarted.withColumn("_CLEAN", F.lit(False)))
+    both = both.select("WELL_KEY", "DATE_TIME", *MEASURES, "_CLEAN").repartition("WELL_KEY", "DATE_TIME")
     is_clean = F.col("_CLEAN")
     sides = {"CLEAN": is_clean, "RESTARTED": ~is_clean}
     apart = F.lit(False)

@@ -21,6 +21,7 @@ HISTORY = "production_history"
 LOADED_WELLS = "production_loaded_wells"
 MONTH = "_MONTH"
 HISTORY_KEYS = ["WELL_KEY", "DATE_TIME"]
+FEW_WELLS = 500_000  # so many keys, codes and marks fit into any worker's memory
 STORED_HISTORY = StructType([*PRODUCTION_HISTORY.fields, StructField(MONTH, IntegerType())])
 
 
@@ -102,6 +103,7 @@ def incremental_load(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF, are
     wells = checkpointed(basic_master(inputs, areas).select("WELL_KEY", "ENERTIA_CODE"))
     latest = checkpointed(read_history(store).groupBy("WELL_KEY").agg(F.max("DATE_TIME").alias("DATE_TIME")))
     readings, parts, others = inputs.completion_production, [], wells
+    few_wells = wells.count() <= FEW_WELLS
     if store.exists(LOADED_WELLS):
         loaded = store.read(LOADED_WELLS).withColumnsRenamed({"WELL_KEY": "_KEY", "ENERTIA_CODE": "_CODE"})
         same = (wells["WELL_KEY"] == loaded["_KEY"]) & wells["ENERTIA_CODE"].eqNullSafe(loaded["_CODE"])
@@ -116,7 +118,7 @@ def incremental_load(store: TableStore, inputs: Inputs, as_of=DEFAULT_AS_OF, are
         lowest = ops.high_water_marks(some, latest, as_of).where(~F.col("SKIP")).agg(F.min("MARK")).first()[0]
         if lowest is not None:
             increment = increment.unionByName(ops.incremental_rows(
-                rows, some, latest, as_of, code_lengths(some, "ENERTIA_CODE"), lowest_mark=lowest))
+                rows, some, latest, as_of, code_lengths(some, "ENERTIA_CODE"), lowest, few_wells))
     touched = store.append_new_keys(HISTORY, with_month(increment), HISTORY_KEYS, MONTH, STORED_HISTORY)
     store.replace(LOADED_WELLS, wells.withColumn("AS_OF", F.lit(str(as_of)).cast("date")), staged=False)
     before = latest.withColumnRenamed("DATE_TIME", "_BEFORE")
