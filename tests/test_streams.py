@@ -44,6 +44,27 @@ def test_closed_days_leave_the_state_and_every_accepted_reading_counts(spark):
     assert got.agg(F.max("DATE_TIME")).first()[0] == date(2024, 6, 29)
 
 
+def test_the_state_has_at_most_two_partitions_for_each_core(spark):
+    """One made-up reading, in a session with many shuffle partitions."""
+    day = datetime(2024, 1, 1, 6)
+    store = TableStore.for_run(spark, "stream")
+    feed, wells = store.path("feed"), spark.createDataFrame([("A",)], "WELL_KEY string")
+    spark.createDataFrame([("A1", day, *[1.0] * len(MEASURES), day)], READINGS).write.parquet(feed)
+    partitions, own = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    many = str(5 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(partitions, many)
+    try:
+        stream = daily_rollup_stream(spark.readStream.schema(READINGS).parquet(feed), wells, [1])
+        query = start_daily_rollup(stream, store, "history", store.path("_checkpoint"))
+        query.awaitTermination()
+        assert spark.conf.get(partitions) == many
+    finally:
+        spark.conf.set(partitions, own)
+    state = query.recentProgress[0]["stateOperators"][0]
+    assert state["numShufflePartitions"] <= 2 * spark.sparkContext.defaultParallelism
+    assert store.read("history").count() == 1
+
+
 def test_each_survey_is_loaded_once_also_if_a_batch_runs_again(spark):
     """Made-up responses; the second checkpoint replays the first batch."""
     body = lambda *depths: json.dumps({"elements": [{"station_md_uscust": d, "station_tvd_uscust": d} for d in depths]})

@@ -37,6 +37,17 @@ def test_upsert_rerun_changes_nothing(spark):
     assert _table(store) == first
 
 
+def test_an_upsert_stages_its_own_rows_only_once(spark, monkeypatch):
+    store = TableStore.for_run(spark, "test")
+    jan, feb = ([("w1", dt.date(2020, month, d), 1.0) for d in range(1, 11)] for month in (1, 2))
+    staged, stage = [], store._stage
+    monkeypatch.setattr(store, "_stage", lambda name, df: (staged.append(df.count()), stage(name, df))[1])
+    store.upsert("h", _rows(spark, jan), KEYS, "_M")
+    store.upsert("h", _rows(spark, [("w1", dt.date(2020, 1, 1), 5.0), *feb]), KEYS, "_M")
+    assert staged == [10, 11, 9]  # the last are January's other rows
+    assert _table(store) == sorted([("w1", dt.date(2020, 1, 1), 5.0), *jan[1:], *feb])
+
+
 def test_pending_batch_is_committed_by_the_next_write(spark):
     """A batch staged completely but never committed (a stopped run) is
     committed once by the next upsert."""

@@ -95,12 +95,12 @@ def clustered(df: DataFrame, partition_by: str | None, cluster_by: list[str] | N
     keys) before a partitioned write: each task writes a few contiguous
     partitions instead of a file for every partition it happens to hold,
     and a large partition is still split across tasks.  Files are sorted by
-    the keys, so that a lookup skips most row groups."""
+    the keys, so that a lookup skips most row groups.  No number of tasks is
+    given, so adaptive execution joins small ranges into fewer files."""
     if not partition_by:
         return df
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) for c in [partition_by, *(cluster_by or [])]]
-    return df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
 
 
 class TableStore:
@@ -254,20 +254,21 @@ class TableStore:
 
     def _commit_upsert(self, name: str, stage: str, keys: list[str], partition_by: str,
                        schema: StructType | None) -> list:
-        changes = self.spark.read.parquet(stage)
+        merged = changes = self.spark.read.parquet(stage)
         touched = self._touched(stage, partition_by)
+        redo = None
         if self.holds_files(name):
             kept = (self.read(name, schema).where(F.col(partition_by).isin(touched))
                     .join(changes.select(*keys), keys, "left_anti"))
-            merged = kept.unionByName(changes, allowMissingColumns=True)
-        else:
-            merged = changes
-        # materialise before overwriting partitions of the table being read
-        redo = self._stage(name + "__merge", merged)
-        (clustered(self.spark.read.parquet(redo), partition_by, keys).write.mode("overwrite")
+            # materialise before overwriting partitions of the table being read;
+            # the changes are staged already
+            redo = self._stage(name + "__merge", kept)
+            merged = self.spark.read.schema(kept.schema).parquet(redo).unionByName(changes, allowMissingColumns=True)
+        (clustered(merged, partition_by, keys).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
          .parquet(self.path(name)))
-        self._finish(redo)
+        if redo:
+            self._finish(redo)
         return touched
 
     def recover(self, name: str, keys: list[str], partition_by: str, schema: StructType | None = None) -> None:

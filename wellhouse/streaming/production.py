@@ -12,6 +12,7 @@ from wellhouse.sources.tables import TableStore
 
 HISTORY_KEYS = ["WELL_KEY", "DATE_TIME"]
 SEVERAL_STATEFUL = "spark.sql.streaming.statefulOperator.allowMultiple"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MONTH = "_MONTH"
 
 
@@ -50,7 +51,9 @@ def start_daily_rollup(rollup: DataFrame, store: TableStore, table: str, checkpo
     value of a well-day is idempotent, so a replayed batch changes nothing.
 
     Spark takes the rollup's two watermarks only in queries of one stateful
-    operator.  The query copies that setting when it starts; the session
+    operator.  Each partition of the state writes files of its own in every
+    micro-batch, however few days it holds, so a new query gets at most two
+    for each core.  The query copies both settings when it starts; the session
     keeps its own."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -61,9 +64,11 @@ def start_daily_rollup(rollup: DataFrame, store: TableStore, table: str, checkpo
               .option("checkpointLocation", checkpoint).queryName(f"daily_rollup_{table}"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     session = rollup.sparkSession
-    own = session.conf.get(SEVERAL_STATEFUL)
+    own = {name: session.conf.get(name) for name in (SEVERAL_STATEFUL, SHUFFLE_PARTITIONS)}
     session.conf.set(SEVERAL_STATEFUL, "false")
+    session.conf.set(SHUFFLE_PARTITIONS, min(int(own[SHUFFLE_PARTITIONS]), 2 * session.sparkContext.defaultParallelism))
     try:
         return writer.start()
     finally:
-        session.conf.set(SEVERAL_STATEFUL, own)
+        for name, value in own.items():
+            session.conf.set(name, value)
